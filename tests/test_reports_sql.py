@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dnslens.plans import expected_sql, jobs, sql_names
+from dnslens.plans import expected_sql, jobs, sql_names, storage_jobs
 from tests.compare import duck, duck_rows, same_rows, spark_rows
 from tests.conftest import data_root
 
@@ -18,7 +18,8 @@ ORDERED = {"record_type_stats", "recent_report", "archive_recent_queries", "arch
 @pytest.mark.parametrize("name", sql_names())
 def test_job_matches_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
-    got = spark_rows(getattr(jobs, name)(spark, data_dir))
+    job = getattr(jobs, name, None) or getattr(storage_jobs, name)
+    got = spark_rows(job(spark, data_dir))
     want = duck_rows(duck(data_dir), expected_sql(name))
     assert len(got) == len(want)
     assert same_rows(got, want, ordered=name in ORDERED)
