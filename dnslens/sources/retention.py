@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import as_timestamp, utc_day, utc_month
@@ -57,7 +58,8 @@ def expire_archive(spark: SparkSession, path: str, out_path: str, days=90, as_of
 
 
 # The store's write log, partitioned by the UTC day of flushed_at.
-LOG_STORE_SCHEMA = EVENT_LOG.add("day", "date").add("batch", "string")
+LOG_STORE_SCHEMA = T.StructType(EVENT_LOG.fields + [
+    T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
 
 
 def store_write_log(log: DataFrame, path: str, batch: str = "initial") -> None:

@@ -64,7 +64,8 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
     make_dirs(spark, path)
     staged = df.withColumn("batch", F.lit(label))
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
-    staged = staged.repartitionByRange(*order).sortWithinPartitions(*order)
+    if order:
+        staged = staged.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = (staged.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols, "batch"))
