@@ -125,11 +125,17 @@ def _expiring_fn(ttl_us: int):
             else:
                 count += 1
                 last_us = max(last_us, int(t))
-        state.update((int(count), int(last_us)))
-        state.setTimeoutTimestamp(int((last_us + ttl_us) // 1000) + 1)
-        yield pd.DataFrame({"dimension": [dimension], "key": [k], "count": [int(count)],
+        expiry_ms = int((last_us + ttl_us) // 1000) + 1
+        expired = expiry_ms <= state.getCurrentWatermarkMs()
+        if expired:
+            # Rows this late belong to a life the watermark has already closed.
+            state.remove()
+        else:
+            state.update((int(count), int(last_us)))
+            state.setTimeoutTimestamp(expiry_ms)
+        yield pd.DataFrame({"dimension": [dimension], "key": [k], "count": [0 if expired else int(count)],
                             "last_seen": [pd.Timestamp(last_us, unit="us", tz="UTC")],
-                            "expired": [False], "updated_at": [pd.Timestamp.now(tz="UTC")]})
+                            "expired": [expired], "updated_at": [pd.Timestamp.now(tz="UTC")]})
     return fn
 
 
