@@ -21,6 +21,7 @@ from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import as_timestamp, utc_day, utc_month
 from dnslens.sources.archive import ARCHIVE_SCHEMA
 from dnslens.sources.flat_archive import FLAT_STORE_SCHEMA
+from dnslens.sources.store import micros_timestamps
 from dnslens.schemas import EVENT_LOG, FLAT_COLUMNS
 
 
@@ -33,8 +34,9 @@ def _month_of(dt) -> int:
 
 
 def _snapshot(kept: DataFrame, out_path: str, partition_col: str, sort_cols: list[str]) -> None:
-    (kept.repartitionByRange(partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
-     .write.mode("errorifexists").partitionBy(partition_col, "batch").parquet(out_path))
+    with micros_timestamps(kept.sparkSession):
+        (kept.repartitionByRange(partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
+         .write.mode("errorifexists").partitionBy(partition_col, "batch").parquet(out_path))
 
 
 def expire_flat_archive(spark: SparkSession, path: str, out_path: str, days=90, as_of=None) -> DataFrame:
@@ -66,8 +68,9 @@ def store_write_log(log: DataFrame, path: str, batch: str = "initial") -> None:
     """Store write-log rows (write_seq, entry_key, flushed_at, doc) partitioned by day."""
     rows = log.select("write_seq", "entry_key", "flushed_at", "doc",
                       utc_day(F.col("flushed_at")).alias("day")).withColumn("batch", F.lit(batch))
-    (rows.repartitionByRange("day", "write_seq").sortWithinPartitions("day", "write_seq")
-     .write.mode("errorifexists").partitionBy("day", "batch").parquet(path))
+    with micros_timestamps(log.sparkSession):
+        (rows.repartitionByRange("day", "write_seq").sortWithinPartitions("day", "write_seq")
+         .write.mode("errorifexists").partitionBy("day", "batch").parquet(path))
 
 
 def expire_write_log(spark: SparkSession, path: str, out_path: str, days=7, as_of=None) -> DataFrame:

@@ -10,6 +10,7 @@ retried or replayed batch lands in the same place instead of adding copies.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,6 +22,25 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, p
 
 
+@contextmanager
+def micros_timestamps(spark: SparkSession):
+    """Write Parquet timestamps as microseconds while inside the block.
+
+    They carry min/max statistics (INT96 has none), so time filters skip row
+    groups; the session's own setting is restored afterwards.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -71,4 +91,5 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
               .partitionBy(*partition_cols, "batch"))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.format(fmt).save(path)
+    with micros_timestamps(spark):
+        writer.format(fmt).save(path)
