@@ -66,3 +66,28 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def pct(num: Column, den: Column) -> Column:
     """100 * num / den, unrounded, 0.0 when den is 0."""
     return F.coalesce(F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double")), F.lit(0.0))
+
+
+def utc_iso(ts: Column, always_fraction: bool = True) -> Column:
+    """ISO-8601 UTC text 'yyyy-MM-ddTHH:mm:ss[.ffffff]' of a timestamp.
+
+    Built from epoch microseconds, so the text does not depend on the session
+    time zone. Without ``always_fraction`` the fraction is left out when the
+    microseconds are zero.
+    """
+    micros = F.unix_micros(ts)
+    day_us = F.lit(86_400_000_000)
+    of_day = F.pmod(micros, day_us)
+    secs = F.floor(of_day / F.lit(1_000_000))
+    frac = F.pmod(micros, F.lit(1_000_000))
+
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+
+    base = F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"),
+                    two(F.floor(secs / 3600)), F.lit(":"), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)),
+                    F.lit(":"), two(F.pmod(secs, F.lit(60))))
+    with_frac = F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
+    if always_fraction:
+        return with_frac
+    return F.when(frac == 0, base).otherwise(with_frac)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from dnslens.functions.timecols import from_collected
+from dnslens.functions.timecols import from_collected, utc_iso
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS
 
@@ -54,11 +54,8 @@ def recent_queries(ev: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def iso_text(ts: Column) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss' plus '.ffffff' unless the microseconds are zero (UTC session)."""
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(micros == 0, base).otherwise(
-        F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+    """'yyyy-MM-ddTHH:mm:ss' in UTC, plus '.ffffff' unless the microseconds are zero."""
+    return utc_iso(ts, always_fraction=False)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from dnslens.functions.timecols import utc_day
 from dnslens.operators.packets import capture_stats, filter_traffic, to_events
 from dnslens.sources import archive, event_log
 from dnslens.sources.frames import decode_packets
@@ -31,7 +32,7 @@ def capture_to_archive(frames: DataFrame, root: str, port_match: str = "dst", po
     quarantine = src.join(bad, "packet_id").select(
         "packet_id", "ts", "interface", "link_type", F.octet_length("frame").cast("int").alias("frame_length"),
         "decode_error", "frame")
-    write_batch(quarantine.withColumn("day", F.to_date("ts")), f"{root}/quarantine", ["day"], label, "parquet")
+    write_batch(quarantine.withColumn("day", utc_day(F.col("ts"))), f"{root}/quarantine", ["day"], label, "parquet")
     selected = filter_traffic(decoded, port, protocol, host, interface)
     events = to_events(selected, port_match)
     archive.write_archive(events, f"{root}/archive", label)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from dnslens.functions.timecols import utc_day
+from dnslens.functions.timecols import utc_day, utc_iso
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENT_DOC
 from dnslens.sources.store import batch_label, write_batch
@@ -21,8 +21,6 @@ REQUIRED_FIELDS = ("timestamp", "src_ip", "dst_ip", "protocol", "domain", "recor
 
 LOG_COLUMNS = ["entry_key", "flushed_at"] + EVENT_COLUMNS
 
-# Written timestamps carry six fraction digits, in UTC.
-DOC_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -92,9 +90,8 @@ def event_log_skips(log: DataFrame) -> DataFrame:
 
 def to_documents(ev: DataFrame) -> DataFrame:
     """Events as JSON document text (every field, nulls explicit) plus their UTC day."""
-    fields = [F.col("ts").alias("timestamp")] + [F.col(c) for c in EVENT_COLUMNS if c != "ts"]
-    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false",
-                                        "timestampFormat": DOC_TIMESTAMP_FORMAT})
+    fields = [utc_iso(F.col("ts")).alias("timestamp")] + [F.col(c) for c in EVENT_COLUMNS if c != "ts"]
+    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return ev.select("packet_id", utc_day(F.col("ts")).alias("day"), doc.alias("doc"))
 
 
