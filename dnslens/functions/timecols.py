@@ -91,3 +91,9 @@ def utc_iso(ts: Column, always_fraction: bool = True) -> Column:
     if always_fraction:
         return with_frac
     return F.when(frac == 0, base).otherwise(with_frac)
+
+
+def micros_bucket(ts: Column, width_us: int) -> Column:
+    """Index of the ``width_us``-wide interval (aligned to the epoch) holding ts, exact in integers."""
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")

@@ -20,7 +20,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dnslens.functions.durations import to_micros, to_timedelta
-from dnslens.functions.timecols import as_timestamp, from_collected, pct
+from dnslens.functions.timecols import as_timestamp, from_collected, micros_bucket, pct
 from dnslens.operators.events import distinct_events
 from dnslens.operators.reports import DIMENSIONS, top_by
 
@@ -47,8 +47,8 @@ def expiring_counts(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
     """
     as_of = as_timestamp(as_of)
     ttl_us = to_micros(ttl)
-    rows = dimension_rows(distinct_events(_until(ev, as_of)))
-    bucket = F.floor(F.unix_micros("ts") / F.lit(ttl_us)).alias("b")
+    rows = dimension_rows(distinct_events(_until(ev, as_of), ["ts", "src_ip", "domain", "record_type", "protocol"]))
+    bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
     buckets = rows.groupBy("dimension", "key", bucket).agg(
         F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"))
     by_key = Window.partitionBy("dimension", "key")
@@ -73,7 +73,7 @@ def generation_start(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None):
     """
     ttl_us = to_micros(ttl)
     src = ev if as_of is None else _until(ev, as_of)
-    bucket = F.floor(F.unix_micros("ts") / F.lit(ttl_us)).alias("b")
+    bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
     buckets = src.groupBy(bucket).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     prev_hi = F.lag("hi").over(Window.orderBy("b"))
     gap = F.unix_micros("lo") - F.unix_micros(prev_hi)

@@ -8,15 +8,18 @@ from dnslens.functions.timecols import in_period
 from dnslens.schemas import ANSWERS, EVENT_COLUMNS, QUERIES
 
 
-def distinct_events(ev: DataFrame) -> DataFrame:
-    """One row per packet_id.
-
-    Rows that share a packet_id are re-deliveries of one event with equal
-    values, so any one of them represents it. Planned as a hash aggregate on
-    packet_id: a partial aggregate on each map task, one shuffle keyed by
-    packet_id (uniform, so hot domains or clients do not skew it).
+def distinct_events(ev: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per packet_id, keeping ``cols`` (default: every column).
+
+    Rows that share a packet_id are re-deliveries with equal values, so
+    de-duplicating (packet_id, cols) as whole rows is the same as keeping one
+    row per packet_id. Planned as a hash aggregate keyed by those columns:
+    partial aggregation on each map task, then one shuffle whose hash includes
+    packet_id, so hot domains or clients do not skew it. (Keeping the first
+    row per packet_id instead would need a sort-based aggregate.)
     """
-    return ev.dropDuplicates(["packet_id"])
+    keep = list(ev.columns) if cols is None else ["packet_id"] + [c for c in cols if c != "packet_id"]
+    return ev.select(*keep).distinct()
 
 
 def lookback(ev: DataFrame, hours: float | None = 24, as_of=None, ts_col: str = "ts") -> DataFrame:
@@ -32,9 +35,11 @@ def lookback(ev: DataFrame, hours: float | None = 24, as_of=None, ts_col: str =
     return ev.filter(in_period(F.col(ts_col), hours, as_of))
 
 
-def events_in_period(ev: DataFrame, hours: float | None = None, as_of=None) -> DataFrame:
-    """The distinct events of a period: lookback first (pushed down), then re-delivery removal."""
-    return distinct_events(lookback(ev, hours, as_of))
+def events_in_period(ev: DataFrame, hours: float | None = None, as_of=None,
+                     cols: list[str] | None = None) -> DataFrame:
+    """The distinct events of a period: lookback first (pushed down), then
+    re-delivery removal over the columns a report needs."""
+    return distinct_events(lookback(ev, hours, as_of), cols)
 
 
 def _whole_second(ts):
@@ -45,7 +50,7 @@ def _whole_second(ts):
 def to_flat_rows(ev: DataFrame, dedupe: bool = True) -> DataFrame:
     """The fourteen-column flat layout: whole-second UTC time, 0/1 flags,
     missing codes as 0, question and answer arrays as JSON array text."""
-    src = distinct_events(ev) if dedupe else ev
+    src = distinct_events(ev.select(*EVENT_COLUMNS)) if dedupe else ev
     return src.select(
         _whole_second(F.col("ts")).alias("timestamp"),
         "src_ip", "dst_ip", "protocol",

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from dnslens.functions.durations import to_micros
+from dnslens.functions.timecols import micros_bucket
 from dnslens.operators.events import distinct_events
 from dnslens.operators.ordering import running_totals
 
 
 def interval_counts(events: DataFrame, interval_us: int) -> DataFrame:
     """Events and TCP events per aligned interval index."""
-    idx = F.floor(F.unix_micros("ts") / F.lit(interval_us)).alias("idx")
+    idx = micros_bucket(F.col("ts"), interval_us).alias("idx")
     return events.groupBy(idx).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.coalesce(F.col("protocol") == "TCP", F.lit(False))).alias("tcp"))
@@ -31,7 +32,7 @@ def traffic_rate(ev: DataFrame, interval="10 seconds") -> DataFrame:
     if us <= 0:
         raise ValueError("interval must be positive")
     spark = ev.sparkSession
-    per = interval_counts(distinct_events(ev), us)
+    per = interval_counts(distinct_events(ev, ["ts", "protocol"]), us)
     bounds = per.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, events bigint, "

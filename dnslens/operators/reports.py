@@ -36,7 +36,7 @@ def _check_limit(limit: int) -> int:
 
 def counts_by(ev: DataFrame, col: str, out: str | None = None, hours=None, as_of=None) -> DataFrame:
     """Events per distinct value of ``col`` → (out, count)."""
-    return (events_in_period(ev, hours, as_of)
+    return (events_in_period(ev, hours, as_of, [col])
             .groupBy(F.col(col).alias(out or col))
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -126,7 +126,7 @@ def _is_tcp():
 
 def overview(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
     """Headline row: unique_clients, unique_domains, total_queries, tcp_pct."""
-    agg = events_in_period(ev, hours, as_of).agg(
+    agg = events_in_period(ev, hours, as_of, ["src_ip", "domain", "protocol"]).agg(
         F.count_distinct("src_ip").alias("unique_clients"),
         F.count_distinct("domain").alias("unique_domains"),
         F.count(F.lit(1)).alias("total_queries"),
@@ -140,7 +140,7 @@ def protocol_split(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
 
     No rows when there are no events.
     """
-    agg = events_in_period(ev, hours, as_of).agg(
+    agg = events_in_period(ev, hours, as_of, ["protocol"]).agg(
         F.count_if(_is_tcp()).alias("tcp"), F.count(F.lit(1)).alias("total"))
     rows = agg.filter(F.col("total") > 0).selectExpr(
         "total", "stack(2, 'TCP', tcp, 'UDP', total - tcp) AS (protocol, count)")
@@ -148,7 +148,7 @@ def protocol_split(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
 
 
 def _summary(ev: DataFrame, col: str, n_name: str, mean_name: str, hours, as_of) -> DataFrame:
-    agg = events_in_period(ev, hours, as_of).agg(
+    agg = events_in_period(ev, hours, as_of, [col]).agg(
         F.count_distinct(col).alias(n_name), F.count(F.lit(1)).alias("total_queries"))
     return agg.select(n_name, "total_queries",
                       safe_ratio(F.col("total_queries"), F.col(n_name)).alias(mean_name))
@@ -169,27 +169,38 @@ def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts") -> D
     unique_clients, unique_domains, tcp_count, udp_count, tcp_pct.
 
     ``events`` must already hold one row per event. The widest period is
-    filtered at the scan; then a single aggregate computes every period with
-    conditional counts, and a stack turns its one row into one row per
-    period, so empty periods get zeros without a join.
+    filtered at the scan. A client (or domain) is in a period exactly when its
+    latest time in the widest period is, so one aggregate of max(time) per
+    member replaces a distinct count per period. Event rows and member rows
+    then meet in one final single-row aggregate of conditional counts, and a
+    stack turns it into one row per period, so empty periods get zeros
+    without a join.
     """
     periods = sorted({int(h) for h in periods})
     if not periods:
         raise ValueError("at least one period is required")
     scoped = lookback(events, max(periods), as_of, ts_col)
+    t = F.col(ts_col)
+    members = scoped.select(t.alias("t"), F.explode(F.array(
+        F.struct(F.lit("client").alias("kind"), F.col("src_ip").alias("key")),
+        F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("key")))).alias("m")
+    ).groupBy("m.kind", "m.key").agg(F.max("t").alias("t")).select(
+        "kind", "t", F.lit(False).alias("tcp"))
+    event_rows = scoped.select(F.lit("event").alias("kind"), t.alias("t"), _is_tcp().alias("tcp"))
+    rows = event_rows.unionByName(members)
     aggs = []
     for h in periods:
-        inside = in_period(F.col(ts_col), h, as_of)
+        inside = in_period(F.col("t"), h, as_of)
         aggs += [
-            F.count_if(inside).alias(f"t{h}"),
-            F.count_distinct(F.when(inside, F.col("src_ip"))).alias(f"c{h}"),
-            F.count_distinct(F.when(inside, F.col("domain"))).alias(f"d{h}"),
-            F.count_if(inside & _is_tcp()).alias(f"p{h}"),
+            F.count_if(inside & (F.col("kind") == "event")).alias(f"t{h}"),
+            F.count_if(inside & (F.col("kind") == "client")).alias(f"c{h}"),
+            F.count_if(inside & (F.col("kind") == "domain")).alias(f"d{h}"),
+            F.count_if(inside & (F.col("kind") == "event") & F.col("tcp")).alias(f"p{h}"),
         ]
     stack = ", ".join(f"{h}, t{h}, c{h}, d{h}, p{h}" for h in periods)
-    rows = scoped.agg(*aggs).selectExpr(
+    out = rows.agg(*aggs).selectExpr(
         f"stack({len(periods)}, {stack}) AS (hours, total_queries, unique_clients, unique_domains, tcp_count)")
-    return rows.select(
+    return out.select(
         F.col("hours").cast("int").alias("hours"), "total_queries", "unique_clients", "unique_domains",
         "tcp_count", (F.col("total_queries") - F.col("tcp_count")).alias("udp_count"),
         pct(F.col("tcp_count"), F.col("total_queries")).alias("tcp_pct"))
@@ -198,7 +209,7 @@ def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts") -> D
 def period_stats(ev: DataFrame, periods=DEFAULT_PERIODS, as_of=None) -> DataFrame:
     """Traffic summary for each lookback period (1, 6, 24 and 48 hours by default)."""
     scoped = lookback(ev, max(int(h) for h in periods), as_of)
-    return period_summaries(distinct_events(scoped), periods, as_of)
+    return period_summaries(distinct_events(scoped, ["ts", "src_ip", "domain", "protocol"]), periods, as_of)
 
 
 def type_mix(events: DataFrame) -> DataFrame:
@@ -214,7 +225,7 @@ def type_mix(events: DataFrame) -> DataFrame:
 
 def period_record_types(ev: DataFrame, hours: float = 24, as_of=None) -> DataFrame:
     """Record type mix of one lookback period → record_type, count, pct."""
-    return type_mix(events_in_period(ev, hours, as_of))
+    return type_mix(events_in_period(ev, hours, as_of, ["record_type"]))
 
 
 def distinct_members(ev: DataFrame, hours=None, as_of=None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dnslens.functions.durations import spark_interval, to_micros
-from dnslens.functions.timecols import from_collected
+from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows
 from dnslens.sources.store import stream_label, write_batch
 from dnslens.streaming.common import latest_by_label, start
@@ -60,7 +60,7 @@ def running_uniques(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_T
     generation (after the last gap longer than ttl), see ``read_running_uniques``.
     """
     ttl_us = to_micros(ttl)
-    bucket = F.floor(F.unix_micros("ts") / F.lit(ttl_us)).cast("string")
+    bucket = micros_bucket(F.col("ts"), ttl_us).cast("string")
     rows = events.select("ts", F.explode(F.array(
         F.struct(F.lit("client").alias("dimension"), F.col("src_ip").alias("key")),
         F.struct(F.lit("domain").alias("dimension"), F.col("domain").alias("key")),

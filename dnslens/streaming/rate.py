@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dnslens.functions.durations import spark_interval, to_micros
+from dnslens.functions.timecols import micros_bucket
 from dnslens.operators.ordering import running_totals
 from dnslens.sources.store import stream_label, write_batch
 from dnslens.streaming.common import start
@@ -42,7 +43,7 @@ def read_stream_traffic_rate(spark: SparkSession, path: str, interval="10 second
     us = to_micros(interval)
     stored = spark.read.schema(
         "window_start timestamp, window_end timestamp, events long, tcp long, batch string").parquet(path)
-    per = stored.groupBy(F.floor(F.unix_micros("window_start") / F.lit(us)).alias("idx")).agg(
+    per = stored.groupBy(micros_bucket(F.col("window_start"), us).alias("idx")).agg(
         F.max("events").alias("events"), F.max("tcp").alias("tcp"))
     bounds = per.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()
     if bounds["lo"] is None:
