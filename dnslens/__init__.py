@@ -11,3 +11,18 @@ compose with ``DataFrame.transform`` and run unchanged on any cluster size.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialize dnslens functions by value, so Python workers can run the
+    executor-side helpers (frame decoding, capture splitting, keyed state)
+    even where the package is not installed."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
