@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,35 +108,45 @@ _EXPIRING_STATE = "count long, last_us long"
 
 
 def _expiring_fn(ttl_us: int):
+    def row(dimension, k, count, last_us, expired):
+        return pd.DataFrame({"dimension": [dimension], "key": [k], "count": [count],
+                             "last_seen": [pd.Timestamp(last_us, unit="us", tz="UTC")],
+                             "expired": [expired], "updated_at": [pd.Timestamp.now(tz="UTC")]})
+
     def fn(key, pdfs, state: GroupState):
         dimension, k = key
         if state.hasTimedOut:
-            count, last_us = state.get
+            _, last_us = state.get
             state.remove()
-            yield pd.DataFrame({"dimension": [dimension], "key": [k], "count": [0],
-                                "last_seen": [pd.Timestamp(last_us, unit="us", tz="UTC")],
-                                "expired": [True], "updated_at": [pd.Timestamp.now(tz="UTC")]})
+            yield row(dimension, k, 0, last_us, True)
             return
-        micros = pd.concat([p["ts"] for p in pdfs]).astype("int64") // 1000
-        micros = micros.sort_values().to_numpy()
-        count, last_us = state.get if state.exists else (0, None)
-        for t in micros:
-            if last_us is None or t - last_us > ttl_us:
-                count, last_us = 1, int(t)
-            else:
-                count += 1
-                last_us = max(last_us, int(t))
-        expiry_ms = int((last_us + ttl_us) // 1000) + 1
+        parts = [p["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64) for p in pdfs]
+        t = np.sort(parts[0] if len(parts) == 1 else np.concatenate(parts))
+        if state.exists:
+            count, last_us = state.get
+            # Each event is compared with the latest time before it (late rows never move it back).
+            prev = np.maximum.accumulate(np.concatenate(([last_us], t)))[:-1]
+            new_life = (t - prev) > ttl_us
+        else:
+            count = 0
+            prev = np.concatenate(([t[0]], np.maximum.accumulate(t)[:-1]))
+            new_life = (t - prev) > ttl_us
+            new_life[0] = True
+        starts = np.flatnonzero(new_life)
+        if len(starts):
+            count = len(t) - int(starts[-1])
+        else:
+            count = int(count) + len(t)
+        last_us = int(max(t[-1], prev[-1]))
+        expiry_ms = (last_us + ttl_us) // 1000 + 1
         expired = expiry_ms <= state.getCurrentWatermarkMs()
         if expired:
             # Rows this late belong to a life the watermark has already closed.
             state.remove()
         else:
-            state.update((int(count), int(last_us)))
-            state.setTimeoutTimestamp(expiry_ms)
-        yield pd.DataFrame({"dimension": [dimension], "key": [k], "count": [0 if expired else int(count)],
-                            "last_seen": [pd.Timestamp(last_us, unit="us", tz="UTC")],
-                            "expired": [expired], "updated_at": [pd.Timestamp.now(tz="UTC")]})
+            state.update((int(count), last_us))
+            state.setTimeoutTimestamp(int(expiry_ms))
+        yield row(dimension, k, 0 if expired else int(count), last_us, bool(expired))
     return fn
 
 
