@@ -15,7 +15,7 @@ from dnslens.functions.timecols import period_bounds, utc_month, in_period, as_t
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import batch_label, exists, make_dirs, write_batch
+from dnslens.sources.store import exists, label_and_summary, make_dirs, write_batch
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -47,12 +47,14 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> None:
     """
     spark = ev.sparkSession
     make_dirs(spark, path)
-    events = with_month(distinct_events(ev.select(*EVENT_COLUMNS)))
-    label = batch or batch_label(ev.select(*EVENT_COLUMNS))
-    span = events.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                      F.collect_set("month").alias("months")).first()
+    src = ev.select(*EVENT_COLUMNS)
+    # Copies share ts, so the span and months of the input are those of its events.
+    label, span = label_and_summary(
+        src, batch, F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+        F.collect_set(utc_month(F.col("ts"))).alias("months"))
     if span["lo"] is None:
         return
+    events = with_month(distinct_events(src))
     keys = _stored_keys(spark, path, sorted(span["months"]), label, span["lo"], span["hi"])
     fresh = events.join(keys, "packet_id", "left_anti")
     write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from dnslens.functions.timecols import utc_day, utc_iso
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENT_DOC
-from dnslens.sources.store import batch_label, write_batch
+from dnslens.sources.store import label_and_summary, write_batch
 
 REQUIRED_FIELDS = ("timestamp", "src_ip", "dst_ip", "protocol", "domain", "record_type",
                    "is_query", "is_response")
@@ -103,11 +103,12 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     same input again changes nothing.
     """
     spark = ev.sparkSession
-    docs = to_documents(distinct_events(ev))
-    label = batch or batch_label(ev)
-    days = [r["day"] for r in docs.select("day").distinct().collect()]
+    src = ev.select(*EVENT_COLUMNS)
+    label, summary = label_and_summary(src, batch, F.collect_set(utc_day(F.col("ts"))).alias("days"))
+    days = sorted(summary["days"])
     if not days:
         return
+    docs = to_documents(distinct_events(src))
     stored = read_event_log_store(spark, path, with_batch=True)
     if stored is not None:
         seen = stored.filter(F.col("day").isin(days) & (F.col("batch") != label)).select("packet_id")

@@ -51,20 +51,36 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def _fingerprint_aggs(df: DataFrame) -> list:
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return [F.count(F.lit(1)).alias("_n"), F.bit_xor(h).alias("_x"),
+            F.sum(F.pmod(h, F.lit(2_147_483_647)).cast("decimal(38,0)")).alias("_s")]
+
+
+def _label_of(row) -> str:
+    digest = hashlib.sha1(f"{row['_n']}:{row['_x']}:{row['_s']}".encode()).hexdigest()[:16]
+    return f"w{digest}"
+
+
 def batch_label(df: DataFrame) -> str:
     """A content fingerprint of a DataFrame, independent of row order and partitioning.
 
     Computed with one aggregate (row count, xor and modular sum of row hashes),
     so equal inputs get equal labels and their writes overwrite each other.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(h).alias("x"),
-        F.sum(F.pmod(h, F.lit(2_147_483_647)).cast("decimal(38,0)")).alias("s"),
-    ).first()
-    digest = hashlib.sha1(f"{row['n']}:{row['x']}:{row['s']}".encode()).hexdigest()[:16]
-    return f"w{digest}"
+    return _label_of(df.agg(*_fingerprint_aggs(df)).first())
+
+
+def label_and_summary(df: DataFrame, label: str | None, *aggs):
+    """(batch label, row of ``aggs``) from a single pass over ``df``.
+
+    The label is ``label`` when given, else the content fingerprint, computed
+    in the same aggregate as the summary.
+    """
+    if label is not None:
+        return label, df.agg(*aggs).first()
+    row = df.agg(*aggs, *_fingerprint_aggs(df)).first()
+    return _label_of(row), row
 
 
 def stream_label(batch_id: int) -> str:
