@@ -109,9 +109,12 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     if not days:
         return
     docs = to_documents(distinct_events(src))
-    stored = read_event_log_store(spark, path, with_batch=True)
-    if stored is not None:
-        seen = stored.filter(F.col("day").isin(days) & (F.col("batch") != label)).select("packet_id")
+    from dnslens.sources.store import exists
+    if exists(spark, path):
+        raw = spark.read.schema("value string, day date, batch string").text(path)
+        # Only packet_id is needed to skip stored events: parse just that field.
+        seen = raw.filter(F.col("day").isin(days) & (F.col("batch") != label)).select(
+            F.from_json("value", "packet_id long")["packet_id"].alias("packet_id"))
         docs = docs.join(seen, "packet_id", "left_anti")
     write_batch(docs.select("doc", "day"), path, ["day"], label, "text")
 

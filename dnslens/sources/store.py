@@ -92,15 +92,22 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
                 sort_cols: list[str] | None = None, options: dict | None = None) -> None:
     """Write ``df`` as batch ``label`` of a partitioned store.
 
-    Rows are range-partitioned on the partition and sort columns, so each
-    task writes a contiguous, sorted slice into few partitions (large files,
-    tight min/max statistics) instead of a small file per task and partition.
+    Rows are range-partitioned on the partition and sort columns (or a row
+    hash when there are no sort columns), so each task writes a contiguous
+    slice into few partitions (large files, tight min/max statistics) instead
+    of a small file per task and partition, and no partition value is
+    written by a single task.
     """
     spark = df.sparkSession
     make_dirs(spark, path)
     staged = df.withColumn("batch", F.lit(label))
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
-    if order:
+    if partition_cols and not sort_cols:
+        # A deterministic row hash splits a large partition value across tasks
+        # (the same rows land in the same task if a stage is retried).
+        staged = staged.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
+        staged = staged.repartitionByRange(*partition_cols, "_spread").drop("_spread")
+    elif order:
         staged = staged.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = (staged.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
