@@ -150,3 +150,88 @@ def test_read_captures_job_equals_frames(spark):
     assert decode_packets(frames).filter(F.col("decode_error").isNull()).count() > 0
     with pytest.raises(ValueError):
         split_pcap(b"not a pcap file at all, just text")
+
+
+def encode_name(name):
+    if name == b".":
+        return b"\x00"
+    if not name.endswith(b"."):
+        return None
+    labels = name[:-1].split(b".")
+    if any(not lab or len(lab) > 63 for lab in labels):
+        return None
+    return b"".join(bytes([len(lab)]) + lab for lab in labels) + b"\x00"
+
+
+def encode_rdata(type_code, data):
+    import ipaddress
+    if data is None:
+        return b""
+    if type_code == 1:
+        return ipaddress.IPv4Address(data.decode()).packed
+    if type_code == 28:
+        return ipaddress.IPv6Address(data.decode()).packed
+    if type_code in (2, 5, 12):
+        return encode_name(data)
+    return None
+
+
+def encode_packet(r):
+    """Wire bytes of one decoded packet row, or None when the row cannot be re-encoded exactly."""
+    import ipaddress
+    if None in (r.qr, r.opcode, r.rcode, r.dns_id, r.ancount, r.src_port, r.dst_port, r.src_ip, r.dst_ip):
+        return None
+    flags = (r.qr << 15) | (r.opcode << 11) | r.rcode
+    qs, ans = r.questions or [], r.answer_rrs or []
+    msg = [struct.pack("!HHHHHH", r.dns_id, flags, len(qs), r.ancount, 0, 0)]
+    for q in qs:
+        n = encode_name(bytes(q.name))
+        if n is None:
+            return None
+        msg.append(n + struct.pack("!HH", q.type_code, 1))
+    for a in ans:
+        n = encode_name(bytes(a.name))
+        rd = encode_rdata(a.type_code, None if a.data is None else bytes(a.data))
+        if n is None or rd is None or (a.data is None and a.type_code in (1, 28, 2, 5, 12)):
+            return None
+        msg.append(n + struct.pack("!HHIH", a.type_code, 1, 60, len(rd)) + rd)
+    if r.ancount != len(ans):
+        return None
+    dns = b"".join(msg)
+    if r.transport == "TCP":
+        l4 = tcp(r.src_port, r.dst_port, struct.pack("!H", len(dns)) + dns)
+        proto = 6
+    else:
+        l4 = udp(r.src_port, r.dst_port, dns)
+        proto = 17
+    if r.ip_version == 4:
+        ip = ipv4(proto, l4, ipaddress.IPv4Address(r.src_ip).packed, ipaddress.IPv4Address(r.dst_ip).packed)
+        return ETH + ip
+    ip6 = struct.pack("!IHBB16s16s", 6 << 28, len(l4), proto, 64, ipaddress.IPv6Address(r.src_ip).packed,
+                      ipaddress.IPv6Address(r.dst_ip).packed) + l4
+    return ETH[:12] + bytes.fromhex("86dd") + ip6
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decode_round_trips_packet_rows(spark, folder):
+    from tests.conftest import data_root
+    src = spark.read.parquet(os.path.join(data_root(), folder, "dns_packets.parquet"))
+    rows = [r for r in src.collect() if r.decode_error is None and r.has_dns
+            and r.transport in ("UDP", "TCP") and r.ip_version in (4, 6)]
+    frames, originals = [], {}
+    for r in rows:
+        try:
+            wire = encode_packet(r)
+        except ValueError:
+            wire = None
+        if wire is not None:
+            frames.append((r.packet_id, r.ts, r.interface, 1, bytearray(wire)))
+            originals[r.packet_id] = r
+    assert len(frames) > 0.5 * len(rows)
+    decoded = {r.packet_id: r for r in decode_packets(spark.createDataFrame(frames, FRAMES)).collect()}
+    fields = ["ip_version", "src_ip", "dst_ip", "transport", "src_port", "dst_port", "has_dns", "dns_id", "qr",
+              "opcode", "rcode", "ancount", "questions", "answer_rrs", "decode_error"]
+    for pid, want in originals.items():
+        got = decoded[pid]
+        for f in fields:
+            assert got[f] == want[f], (pid, f, got[f], want[f])
