@@ -182,7 +182,9 @@ def encode_packet(r):
     if None in (r.qr, r.opcode, r.rcode, r.dns_id, r.ancount, r.src_port, r.dst_port, r.src_ip, r.dst_ip):
         return None
     flags = (r.qr << 15) | (r.opcode << 11) | r.rcode
-    qs, ans = r.questions or [], r.answer_rrs or []
+    if r.questions is None or r.answer_rrs is None:
+        return None
+    qs, ans = r.questions, r.answer_rrs
     msg = [struct.pack("!HHHHHH", r.dns_id, flags, len(qs), r.ancount, 0, 0)]
     for q in qs:
         n = encode_name(bytes(q.name))
