@@ -18,7 +18,8 @@ import ipaddress
 import struct
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame, functions as F
 
 from dnslens.schemas import PACKETS
 
@@ -196,7 +197,111 @@ def decode_frame(link_type: int, frame: bytes) -> dict:
         return blank
 
 
-_PACKET_ARROW = pa.schema([
+# ---------------------------------------------------------------- the distributed job
+#
+# Link, IP and transport headers are read with built-in byte expressions on
+# the JVM (codegen, no Python). Only the DNS payloads of frames on port 53 or
+# 5353 (and the 32 address bytes of IPv6 frames, for RFC 5952 text) go to the
+# Python helper, inside mapInArrow; every other frame passes through Arrow
+# untouched.
+
+def _u8(hexed, off):
+    return F.conv(hexed.substr(off * 2 + 1, F.lit(2)), 16, 10).cast("int")
+
+
+def _u16(hexed, off):
+    return F.conv(hexed.substr(off * 2 + 1, F.lit(4)), 16, 10).cast("int")
+
+
+def _transport_name(proto):
+    expr = None
+    for code, name in TRANSPORTS.items():
+        expr = F.when(proto == code, F.lit(name)) if expr is None else expr.when(proto == code, F.lit(name))
+    return expr.otherwise(F.lit("OTHER"))
+
+
+def header_columns(frames: DataFrame) -> DataFrame:
+    """Native decode of link, network and transport headers.
+
+    Adds ip_version, src_ip/dst_ip (IPv4 text; IPv6 as raw bytes in
+    _v6src/_v6dst), transport, ports, _payload (the DNS message bytes, TCP
+    length prefix removed, for frames on a DNS port) and _header_error.
+    """
+    h = F.hex(F.col("frame"))
+    n = F.octet_length(F.col("frame"))
+    link = F.col("link_type")
+    eth_type = _u16(h, F.lit(12))
+    vlan = (link == LINK_ETHERNET) & (eth_type == ETH_VLAN)
+    l3 = (F.when(link == LINK_ETHERNET, F.when(vlan, F.lit(18)).otherwise(F.lit(14)))
+          .when(link == LINK_LINUX_SLL, F.lit(16)))
+    ethertype = (F.when(link == LINK_ETHERNET, F.when(vlan, _u16(h, F.lit(16))).otherwise(eth_type))
+                 .when(link == LINK_LINUX_SLL, _u16(h, F.lit(14))))
+    link_short = ((link == LINK_ETHERNET) & (n < 14)) | (vlan & (n < 18)) | ((link == LINK_LINUX_SLL) & (n < 16))
+    stage1 = frames.select(
+        "packet_id", "ts", "interface", "link_type", "frame", h.alias("_h"), n.alias("_n"),
+        F.when(link_short, F.lit(None)).otherwise(l3).alias("_l3"),
+        F.when(link_short, F.lit(None)).otherwise(ethertype).alias("_et"),
+        link_short.alias("_link_short"))
+
+    h, n, l3, et = F.col("_h"), F.col("_n"), F.col("_l3"), F.col("_et")
+    is4, is6 = et == ETH_IPV4, et == ETH_IPV6
+    ihl = F.pmod(_u8(h, l3), F.lit(16)) * 4
+    total4 = _u16(h, l3 + 2)
+    plen6 = _u16(h, l3 + 4)
+    ip_short = (F.when(is4, (n < l3 + 20) | (ihl < 20) | (n < l3 + F.greatest(ihl, total4)))
+                .when(is6, (n < l3 + 40) | (n < l3 + 40 + plen6)).otherwise(F.lit(False)))
+
+    def quad(off):
+        return F.concat_ws(".", *[_u8(h, off + i).cast("string") for i in range(4)])
+
+    stage2 = stage1.select(
+        "*",
+        F.when(is4, F.lit(4)).when(is6, F.lit(6)).alias("ip_version"),
+        F.when(is4, _u8(h, l3 + 9)).when(is6, _u8(h, l3 + 6)).alias("_proto"),
+        F.when(is4, quad(l3 + 12)).alias("_v4src"), F.when(is4, quad(l3 + 16)).alias("_v4dst"),
+        F.when(is6, F.col("frame").substr(l3 + 9, F.lit(16))).alias("_v6src"),
+        F.when(is6, F.col("frame").substr(l3 + 25, F.lit(16))).alias("_v6dst"),
+        F.when(is4, l3 + ihl).when(is6, l3 + 40).alias("_l4"),
+        F.when(is4, l3 + total4).when(is6, l3 + 40 + plen6).alias("_l4end"),
+        F.coalesce(ip_short, F.lit(False)).alias("_ip_short"))
+
+    proto, l4, l4end = F.col("_proto"), F.col("_l4"), F.col("_l4end")
+    seglen = l4end - l4
+    udp, tcp = proto == 17, proto == 6
+    ulen = _u16(h, l4 + 4)
+    data_off = F.floor(_u8(h, l4 + 12) / 16).cast("int") * 4
+    l4_short = (F.when(udp, (seglen < 8) | (ulen > seglen))
+                .when(tcp, (seglen < 20) | (data_off > seglen)).otherwise(F.lit(False)))
+    pay_start = F.when(udp, l4 + 8).when(tcp, l4 + data_off)
+    pay_end = F.when(udp, l4 + F.greatest(ulen, F.lit(8))).when(tcp, l4end)
+    stage3 = stage2.select(
+        "*",
+        F.when(udp | tcp, _u16(h, l4)).alias("src_port"),
+        F.when(udp | tcp, _u16(h, l4 + 2)).alias("dst_port"),
+        F.coalesce(l4_short, F.lit(False)).alias("_l4_short"),
+        pay_start.alias("_ps"), (pay_end - pay_start).alias("_pl"))
+
+    ps, pl = F.col("_ps"), F.col("_pl")
+    dns_port = F.col("src_port").isin(*DNS_PORTS) | F.col("dst_port").isin(*DNS_PORTS)
+    mlen = _u16(h, ps)
+    tcp_short = tcp & (pl > 0) & ((pl < 2) | (pl < mlen + 2))
+    payload = (F.when(tcp, F.col("frame").substr(ps + 3, mlen))
+               .otherwise(F.col("frame").substr(ps + 1, pl)))
+    scanned = ~F.col("_link_short") & ~F.col("_ip_short") & ~F.col("_l4_short")
+    with_dns = F.coalesce(scanned & (udp | tcp) & dns_port & (pl > 0), F.lit(False))
+    short = F.col("_link_short") | F.col("_ip_short") | F.col("_l4_short") | F.coalesce(
+        with_dns & tcp_short, F.lit(False))
+    return stage3.select(
+        "packet_id", "ts", "interface", "ip_version",
+        F.col("_v4src").alias("src_ip"), F.col("_v4dst").alias("dst_ip"), "_v6src", "_v6dst",
+        F.when(F.col("ip_version").isNotNull(), _transport_name(proto)).alias("transport"),
+        "src_port", "dst_port",
+        F.when(with_dns & ~short, payload).alias("_payload"),
+        F.when(short, F.lit("truncated: frame shorter than its headers declare")).alias("_header_error"))
+
+
+_DNS_FIELDS = ["dns_id", "qr", "opcode", "rcode", "ancount", "questions", "answer_rrs"]
+_OUT_ARROW = pa.schema([
     pa.field("packet_id", pa.int64()), pa.field("ts", pa.timestamp("us", tz="UTC")),
     pa.field("interface", pa.string()), pa.field("ip_version", pa.int32()),
     pa.field("src_ip", pa.string()), pa.field("dst_ip", pa.string()),
@@ -210,33 +315,62 @@ _PACKET_ARROW = pa.schema([
     pa.field("decode_error", pa.string()),
 ])
 
-_DECODED = [f.name for f in _PACKET_ARROW][3:]
 
-
-def _decode_batches(batches):
+def _dns_batches(batches):
     for batch in batches:
-        links = batch.column("link_type").to_pylist()
-        frames = batch.column("frame").to_pylist()
-        cols = {k: [] for k in _DECODED}
-        for link, frame in zip(links, frames):
-            row = decode_frame(link, frame or b"")
-            for k in _DECODED:
-                cols[k].append(row[k])
-        arrays = [batch.column("packet_id"), batch.column("ts").cast(pa.timestamp("us", tz="UTC")),
-                  batch.column("interface")]
-        arrays += [pa.array(cols[k], type=_PACKET_ARROW.field(k).type) for k in _DECODED]
-        yield pa.RecordBatch.from_arrays(arrays, schema=_PACKET_ARROW)
+        size = batch.num_rows
+        payloads = batch.column("_payload").to_pylist()
+        v6src = batch.column("_v6src").to_pylist()
+        v6dst = batch.column("_v6dst").to_pylist()
+        header_err = batch.column("_header_error").to_pylist()
+        src = batch.column("src_ip").to_pylist()
+        dst = batch.column("dst_ip").to_pylist()
+        cols = {k: [None] * size for k in _DNS_FIELDS}
+        has_dns = [False] * size
+        errors = list(header_err)
+        for i in range(size):
+            if v6src[i] is not None and errors[i] is None:
+                src[i] = str(ipaddress.IPv6Address(bytes(v6src[i])))
+                dst[i] = str(ipaddress.IPv6Address(bytes(v6dst[i])))
+            if not payloads[i] or errors[i] is not None:
+                continue
+            try:
+                parsed = parse_dns(bytes(payloads[i]))
+            except (Truncated, PointerLoop, struct.error, ValueError) as exc:
+                kind = "compression loop" if isinstance(exc, PointerLoop) else "truncated"
+                errors[i] = f"{kind}: {exc}"
+                continue
+            for k in _DNS_FIELDS:
+                cols[k][i] = parsed[k]
+            has_dns[i] = True
+        failed = pa.array([e is not None for e in errors])
+        ok = pa.compute.invert(failed)
+
+        def keep(arr):
+            return pa.compute.if_else(ok, arr, pa.nulls(size, arr.type))
+
+        arrays = [
+            batch.column("packet_id"), batch.column("ts").cast(pa.timestamp("us", tz="UTC")),
+            batch.column("interface"), keep(batch.column("ip_version")),
+            keep(pa.array(src, pa.string())), keep(pa.array(dst, pa.string())),
+            keep(batch.column("transport")), keep(batch.column("src_port")), keep(batch.column("dst_port")),
+            keep(pa.array(has_dns, pa.bool_())),
+        ] + [keep(pa.array(cols[k], type=_OUT_ARROW.field(k).type)) for k in _DNS_FIELDS] + [
+            pa.array(errors, pa.string())]
+        yield pa.RecordBatch.from_arrays(arrays, schema=_OUT_ARROW)
 
 
 def decode_packets(frames: DataFrame) -> DataFrame:
-    """One packet row per frame (packets schema), never failing on a bad frame."""
-    src = frames.select("packet_id", "ts", "interface", "link_type", "frame")
-    return src.mapInArrow(_decode_batches, PACKETS)
+    """One packet row per frame (packets schema), never failing on a bad frame.
+
+    Equivalent to ``decode_frame`` on every frame: headers are decoded with
+    Spark expressions and the Python helper parses DNS payloads only.
+    """
+    return header_columns(frames).mapInArrow(_dns_batches, PACKETS)
 
 
 def decode_failures(frames: DataFrame) -> DataFrame:
     """Frames that cannot be decoded, with frame_length and the reason."""
-    from pyspark.sql import functions as F
     decoded = decode_packets(frames).filter(F.col("decode_error").isNotNull()).select(
         "packet_id", "decode_error")
     meta = frames.select("packet_id", "ts", "interface", "link_type",

@@ -237,3 +237,18 @@ def test_decode_round_trips_packet_rows(spark, folder):
         got = decoded[pid]
         for f in fields:
             assert got[f] == want[f], (pid, f, got[f], want[f])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_distributed_decode_equals_frame_decoder(spark, folder):
+    from tests.conftest import data_root
+    frames = spark.read.parquet(os.path.join(data_root(), folder, "capture_frames.parquet"))
+    want = {r.packet_id: decode_frame(r.link_type, bytes(r.frame)) for r in frames.collect()}
+    got = {r.packet_id: r.asDict(recursive=True) for r in decode_packets(frames).collect()}
+    assert set(got) == set(want)
+    for pid, w in want.items():
+        g = got[pid]
+        assert (g["decode_error"] is None) == (w["decode_error"] is None), (pid, g["decode_error"], w["decode_error"])
+        for k, v in w.items():
+            if k != "decode_error":
+                assert g[k] == v, (pid, k, g[k], v)
