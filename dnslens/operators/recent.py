@@ -19,10 +19,12 @@ def newest_events(ev: DataFrame, limit: int = 100, ts_col: str = "ts", id_col: s
     """The ``limit`` newest distinct events by (ts, packet_id) descending.
 
     Removing re-deliveries from the whole table would shuffle every row just
-    to keep a short list. Instead the cutoff key is found from top-k scans
-    (TakeOrderedAndProject, no full shuffle): the newest ``m`` raw rows hold
-    at least ``limit`` distinct events unless every event has more than
-    m/limit copies, in which case ``m`` doubles. Only rows at or above the
+    to keep a short list. Instead the cutoff key is found with top-k scans
+    (TakeOrderedAndProject: each task keeps its own ``limit`` newest rows, no
+    shuffle of the table): a scan returns at most ``limit`` keys, and the
+    next scan looks only below the oldest key seen, so the copies of an event
+    are passed over as a block however many there are. Each scan finds at
+    least one new event and usually all of them. Only rows at or above the
     cutoff are then de-duplicated.
     """
     limit = _check_limit(limit)
@@ -30,24 +32,29 @@ def newest_events(ev: DataFrame, limit: int = 100, ts_col: str = "ts", id_col: s
         return ev.limit(0)
     order = [F.desc(ts_col), F.desc(id_col)]
     keys = ev.select(ts_col, id_col)
-    m = 2 * limit
-    while True:
-        top_raw = keys.orderBy(*order).limit(m)
-        firsts = top_raw.distinct().orderBy(*order).limit(limit)
-        row = firsts.agg(F.count(F.lit(1)).alias("d"),
-                         F.min(F.struct(ts_col, id_col)).alias("cut")).first()
-        raw_n = top_raw.count() if row["d"] < limit else m
-        if row["d"] >= limit or raw_n < m:
+    found: set = set()
+    below = None
+    while len(found) < limit:
+        scope = keys if below is None else keys.filter(_key_below(ts_col, id_col, *below))
+        batch = [(r[0], r[1]) for r in scope.orderBy(*order).limit(limit).collect()]
+        found.update(batch)
+        if len(batch) < limit:
             break
-        m *= 2
-    if row["d"] == 0:
+        below = min(batch)
+    if not found:
         return ev.limit(0)
-    c_ts, c_id = from_collected(row["cut"][0]), row["cut"][1]
+    c_ts, c_id = sorted(found, reverse=True)[:limit][-1]
+    c_ts = from_collected(c_ts)
     at_or_above = (F.col(ts_col) >= F.lit(c_ts)) & (
         (F.col(ts_col) > F.lit(c_ts)) | (F.col(id_col) >= F.lit(c_id)))
     return distinct_events(ev.filter(at_or_above)).orderBy(*order).limit(limit)
 
 
+def _key_below(ts_col: str, id_col: str, ts, pid) -> Column:
+    t = F.lit(from_collected(ts))
+    return (F.col(ts_col) <= t) & ((F.col(ts_col) < t) | (F.col(id_col) < F.lit(pid)))
+
+
 def recent_queries(ev: DataFrame, limit: int = 100) -> DataFrame:
     """The newest events, whole, ordered by ts then packet_id descending."""
     return newest_events(ev, limit).select(*EVENT_COLUMNS)

@@ -39,3 +39,18 @@ def test_periods_are_zero_filled(empty):
     rows = reports.period_stats(empty, as_of=AS_OF).collect()
     assert [r.hours for r in rows] == [1, 6, 24, 48]
     assert all(tuple(r)[1:] == (0, 0, 0, 0, 0, 0.0) for r in rows)
+
+
+def test_newest_events_pass_over_heavy_copies(spark):
+    from datetime import timedelta
+    from dnslens.operators.recent import newest_events
+    # Rows below are made up for the test: one event repeated many times at the newest instant.
+    base = datetime(2025, 12, 1, tzinfo=timezone.utc)
+    rows = [(999, base + timedelta(days=1), "10.0.0.9", "192.0.2.53", "UDP", True, False, "hot.example", "A", 1,
+             1, 0, None, [("hot.example", "A", 1)], [])] * 500
+    rows += [(i, base + timedelta(minutes=i), "10.0.0.1", "192.0.2.53", "UDP", True, False, f"d{i}.example", "A",
+              1, 1, 0, None, [(f"d{i}.example", "A", 1)], []) for i in range(30)]
+    df = spark.createDataFrame(rows, EVENTS).repartition(7)
+    got = [r.packet_id for r in newest_events(df, 10).collect()]
+    assert got == [999] + list(range(29, 20, -1))
+    assert [r.packet_id for r in newest_events(df, 100).collect()] == [999] + list(range(29, -1, -1))
