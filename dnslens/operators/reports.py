@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from dnslens.functions.timecols import in_period, pct, period_bounds, safe_ratio
+from dnslens.functions.timecols import in_period, pct, safe_ratio
 from dnslens.operators.events import distinct_events, events_in_period, lookback
 from dnslens.operators.ordering import number_rows
 
@@ -241,5 +241,5 @@ __all__ = [
     "unique_domains", "top_clients", "top_domains", "top_record_types", "ranked_clients",
     "ranked_domains", "overview", "protocol_split", "client_summary", "domain_summary",
     "period_stats", "period_summaries", "period_record_types", "type_mix", "distinct_members",
-    "counts_by", "top_by", "ranked", "period_bounds",
+    "counts_by", "top_by", "ranked",
 ]

@@ -18,7 +18,7 @@ import ipaddress
 import struct
 
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from dnslens.schemas import PACKETS
@@ -344,10 +344,10 @@ def _dns_batches(batches):
                 cols[k][i] = parsed[k]
             has_dns[i] = True
         failed = pa.array([e is not None for e in errors])
-        ok = pa.compute.invert(failed)
+        ok = pc.invert(failed)
 
         def keep(arr):
-            return pa.compute.if_else(ok, arr, pa.nulls(size, arr.type))
+            return pc.if_else(ok, arr, pa.nulls(size, arr.type))
 
         arrays = [
             batch.column("packet_id"), batch.column("ts").cast(pa.timestamp("us", tz="UTC")),

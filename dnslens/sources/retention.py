@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from dnslens.functions.durations import to_timedelta
-from dnslens.functions.timecols import as_timestamp, utc_day, utc_month
+from dnslens.functions.timecols import as_timestamp, utc_day
 from dnslens.sources.archive import ARCHIVE_SCHEMA
 from dnslens.sources.flat_archive import FLAT_STORE_SCHEMA
 from dnslens.sources.store import micros_timestamps
@@ -83,6 +83,3 @@ def expire_write_log(spark: SparkSession, path: str, out_path: str, days=7, as_o
     return spark.read.schema(LOG_STORE_SCHEMA).parquet(out_path).select(
         "write_seq", "entry_key", "flushed_at", "doc")
 
-
-__all__ = ["expire_flat_archive", "expire_archive", "expire_write_log", "store_write_log",
-           "retention_cutoff", "utc_month"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -181,6 +179,3 @@ def read_expiring_counts(spark: SparkSession, path: str) -> DataFrame:
     latest = latest_by_label(table, ["dimension", "key"], ["count", "last_seen", "expired"])
     return latest.filter(~F.col("expired")).select("dimension", "key", "count", "last_seen")
 
-
-__all__ = ["running_counts", "read_running_counts", "running_uniques", "read_running_uniques",
-           "stream_expiring_counts", "read_expiring_counts", "datetime", "timezone"]
