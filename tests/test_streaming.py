@@ -146,3 +146,44 @@ def test_stream_rate_windows_match_batch_counts(spark, tmp_dir, odd_events):
 
 def test_feed_columns(spark, tmp_dir, odd_events):
     assert newest_events(odd_events, 5).columns == EVENT_COLUMNS
+
+
+def test_refresh_on_trigger_writes_every_report(spark, tmp_dir):
+    from dnslens.plans.refresh import refresh_on_trigger, report_tables
+    out = os.path.join(tmp_dir, "reports")
+    run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
+                      lambda s, c: refresh_on_trigger(s, os.path.join(tmp_dir, "archive"), out, c, AVAILABLE_NOW))
+    snapshots = sorted(os.listdir(out))
+    assert snapshots and all(n.startswith("as_of=") for n in snapshots)
+    names = set(os.listdir(os.path.join(out, snapshots[-1])))
+    assert {"overview", "ranked_domains", "recent_report", "period_stats", "dataset_diagnostics"} <= names
+    latest = spark.read.parquet(os.path.join(out, snapshots[-1], "overview")).first()
+    stored = archive.read_archive(spark, os.path.join(tmp_dir, "archive"))
+    assert latest.total_queries == stored.count()
+    assert len(report_tables(stored, None)) == len(names)
+
+
+def test_capture_pickup_survives_restart(spark, tmp_dir):
+    from dnslens.streaming.captures import read_stream_frames, stream_read_captures
+    from tests.test_decode import pcap
+    root = os.path.join(tmp_dir, "captures")
+    os.makedirs(os.path.join(root, "eth0"))
+    out = os.path.join(tmp_dir, "frames")
+    ckpt = os.path.join(tmp_dir, "ckpt")
+    # Frames below are made up for the test.
+    for i in range(3):
+        with open(os.path.join(root, "eth0", f"a{i}.pcap"), "wb") as fh:
+            fh.write(pcap(1, [(1_766_000_000_000_000 + i * 1000 + j, bytes([i, j]) * 10) for j in range(4)]))
+    drain(stream_read_captures(spark, root, out, ckpt, max_files_per_trigger=2, trigger=AVAILABLE_NOW))
+    first = {r.frame: r.packet_id for r in read_stream_frames(spark, out).collect()}
+    for i in range(3, 5):
+        with open(os.path.join(root, f"b{i}.pcap"), "wb") as fh:
+            fh.write(pcap(113, [(1_766_000_100_000_000 + j, bytes([i, j]) * 12) for j in range(3)]))
+    drain(stream_read_captures(spark, root, out, ckpt, max_files_per_trigger=2, trigger=AVAILABLE_NOW))
+    undo_last_commit(ckpt)
+    drain(stream_read_captures(spark, root, out, ckpt, max_files_per_trigger=2, trigger=AVAILABLE_NOW))
+    rows = read_stream_frames(spark, out).collect()
+    assert len(rows) == 3 * 4 + 2 * 3
+    assert len({r.packet_id for r in rows}) == len(rows)
+    assert all(first[r.frame] == r.packet_id for r in rows if r.frame in first)
+    assert {r.interface for r in rows} == {"eth0", None}
