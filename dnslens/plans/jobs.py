@@ -30,50 +30,62 @@ def _log(spark, data_dir):
 # Reports over typed events.
 
 def client_counts(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events per client (source address), each packet_id once; hours=None covers every row."""
     return reports.client_counts(_events(spark, data_dir), hours, as_of)
 
 
 def domain_counts(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events per requested name, case-sensitive, the root name '' included."""
     return reports.domain_counts(_events(spark, data_dir), hours, as_of)
 
 
 def record_type_stats(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events per record type name, largest first (ties by name)."""
     return reports.record_type_stats(_events(spark, data_dir), hours, as_of)
 
 
 def protocol_stats(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events per observed transport protocol."""
     return reports.protocol_stats(_events(spark, data_dir), hours, as_of)
 
 
 def unique_clients(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact number of distinct source addresses in the period."""
     return reports.unique_clients(_events(spark, data_dir), hours, as_of)
 
 
 def unique_domains(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact number of distinct names in the period ('' counts as one)."""
     return reports.unique_domains(_events(spark, data_dir), hours, as_of)
 
 
 def overview(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Dashboard headline row: unique clients, unique domains, total events and TCP share."""
     return reports.overview(_events(spark, data_dir), hours, as_of)
 
 
 def protocol_split(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """TCP versus UDP (anything not TCP) with shares; both rows even when one is zero."""
     return reports.protocol_split(_events(spark, data_dir), hours, as_of)
 
 
 def client_summary(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Number of clients, total events and mean events per client."""
     return reports.client_summary(_events(spark, data_dir), hours, as_of)
 
 
 def domain_summary(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Number of domains, total events and mean events per domain."""
     return reports.domain_summary(_events(spark, data_dir), hours, as_of)
 
 
 def top_clients(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The busiest clients (default ten), ties settled by address."""
     return reports.top_clients(_events(spark, data_dir), limit, hours, as_of)
 
 
 def top_domains(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The most requested names (default ten), ties settled by name."""
     return reports.top_domains(_events(spark, data_dir), limit, hours, as_of)
 
 
@@ -83,47 +95,58 @@ def top_domains_last_day(spark: SparkSession, data_dir: str, limit=10, as_of=DEF
 
 
 def top_record_types(spark: SparkSession, data_dir: str, limit=5) -> DataFrame:
+    """The most frequent record types (default five)."""
     return reports.top_record_types(_events(spark, data_dir), limit)
 
 
 def ranked_clients(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every client numbered from 1, busiest first, without a single-task window."""
     return reports.ranked_clients(_events(spark, data_dir), hours, as_of)
 
 
 def ranked_domains(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every domain numbered from 1, busiest first, without a single-task window."""
     return reports.ranked_domains(_events(spark, data_dir), hours, as_of)
 
 
 def period_stats(spark: SparkSession, data_dir: str, periods=reports.DEFAULT_PERIODS,
                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Totals, distinct clients and domains and the TCP/UDP split for each dashboard period (1, 6, 24, 48 h), empty periods included."""
     return reports.period_stats(_events(spark, data_dir), periods, as_of)
 
 
 def period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Record type mix of one lookback period with each type's share."""
     return reports.period_record_types(_events(spark, data_dir), hours, as_of)
 
 
 def distinct_members(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The distinct clients and domains of a period as (dimension, key) rows."""
     return reports.distinct_members(_events(spark, data_dir), hours, as_of)
 
 
 def lookback(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The rows of the last N hours before as_of (both ends inclusive), unchanged."""
     return events.lookback(_events(spark, data_dir), hours, as_of)
 
 
 def to_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events in the fourteen-column flat archive layout, one row per packet_id."""
     return events.to_flat_rows(_events(spark, data_dir))
 
 
 def recent_queries(spark: SparkSession, data_dir: str, limit=100) -> DataFrame:
+    """The newest events, whole (default 100)."""
     return recent.recent_queries(_events(spark, data_dir), limit)
 
 
 def recent_report(spark: SparkSession, data_dir: str, limit=50) -> DataFrame:
+    """The dashboard's recent-events table as display text (default 50 rows)."""
     return recent.recent_report(_events(spark, data_dir), limit)
 
 
 def traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds") -> DataFrame:
+    """Events per fixed interval with rate and cumulative totals, idle intervals as 0."""
     return rate.traffic_rate(_events(spark, data_dir), interval)
 
 
@@ -131,30 +154,36 @@ def traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds") -> D
 
 def expiring_counts(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Live counters: lifetime counts per client, domain, type and protocol that restart after ttl of idleness."""
     return counters.expiring_counts(_events(spark, data_dir), ttl, as_of)
 
 
 def live_top_clients(spark: SparkSession, data_dir: str, limit=10, ttl=counters.DEFAULT_TTL,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Busiest clients among the live counters."""
     return counters.live_top_clients(_events(spark, data_dir), limit, ttl, as_of)
 
 
 def live_top_domains(spark: SparkSession, data_dir: str, limit=10, ttl=counters.DEFAULT_TTL,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Busiest domains among the live counters."""
     return counters.live_top_domains(_events(spark, data_dir), limit, ttl, as_of)
 
 
 def live_record_types(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Live record type counters, largest first."""
     return counters.live_record_types(_events(spark, data_dir), ttl, as_of)
 
 
 def live_overview(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
                   as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Headline row as the running store computes it: membership sets and live protocol counters."""
     return counters.live_overview(_events(spark, data_dir), ttl, as_of)
 
 
 def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One-row profile of the running store (live keys, recent events, sets, key total, has_data)."""
     return counters.dataset_diagnostics(_events(spark, data_dir), as_of)
 
 
@@ -162,90 +191,110 @@ def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 def filter_traffic(spark: SparkSession, data_dir: str, port=53, protocol=None, host=None,
                    interface=None) -> DataFrame:
+    """Packets selected as a capture filter would (port, protocol, host, interface)."""
     return packets.filter_traffic(_packets(spark, data_dir), port, protocol, host, interface)
 
 
 def admit_dns(spark: SparkSession, data_dir: str, port_match="dst") -> DataFrame:
+    """Packets that become DNS events (IPv4, TCP/UDP, DNS to port 53, a question or an answer)."""
     return packets.admit_dns(_packets(spark, data_dir), port_match)
 
 
 def reject_reasons(spark: SparkSession, data_dir: str, port_match="dst") -> DataFrame:
+    """Packets per first failed admission rule, seven rows, to show what ingest drops."""
     return packets.reject_reasons(_packets(spark, data_dir), port_match)
 
 
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question record of each decoded DNS packet (queries only)."""
     return packets.extract_questions(_packets(spark, data_dir))
 
 
 def extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer records of each decoded DNS response, in wire order up to the declared count."""
     return packets.extract_answers(_packets(spark, data_dir))
 
 
 def to_events(spark: SparkSession, data_dir: str, port_match="dst") -> DataFrame:
+    """Admitted packets as typed DNS events."""
     return packets.to_events(_packets(spark, data_dir), port_match)
 
 
 def capture_stats(spark: SparkSession, data_dir: str, port_match="dst") -> DataFrame:
+    """Packets seen, events admitted, their TCP/UDP split and decode errors."""
     return packets.capture_stats(_packets(spark, data_dir), port_match)
 
 
 # The flat archive layout.
 
 def read_flat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat archive rows back as typed events (repeated rows kept)."""
     return events.from_flat_rows(_flat(spark, data_dir))
 
 
 def archive_top_clients(spark: SparkSession, data_dir: str, limit=10, hours=24,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Busiest clients of the last 24 hours from the flat archive (every stored row counts)."""
     return ar.archive_top_clients(_flat(spark, data_dir), limit, hours, as_of)
 
 
 def archive_top_domains(spark: SparkSession, data_dir: str, limit=10, hours=24,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Busiest domains of the last 24 hours from the flat archive."""
     return ar.archive_top_domains(_flat(spark, data_dir), limit, hours, as_of)
 
 
 def archive_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Record type counts of the last 24 hours from the flat archive, largest first."""
     return ar.archive_record_types(_flat(spark, data_dir), hours, as_of)
 
 
 def archive_protocols(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Protocol counts of the last 24 hours from the flat archive, largest first."""
     return ar.archive_protocols(_flat(spark, data_dir), hours, as_of)
 
 
 def archive_unique_clients(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct clients of the last 24 hours from the flat archive."""
     return ar.archive_unique_clients(_flat(spark, data_dir), hours, as_of)
 
 
 def archive_unique_domains(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct domains of the last 24 hours from the flat archive."""
     return ar.archive_unique_domains(_flat(spark, data_dir), hours, as_of)
 
 
 def archive_recent_queries(spark: SparkSession, data_dir: str, limit=100) -> DataFrame:
+    """The newest stored flat rows with time, client, domain, type, protocol and direction."""
     return ar.archive_recent_queries(_flat(spark, data_dir), limit)
 
 
 # The event log's write history.
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid current stored documents as typed events (latest write per key)."""
     return elog.read_event_log(_log(spark, data_dir))
 
 
 def event_log_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stored documents skipped by reading, per reason."""
     return elog.event_log_skips(_log(spark, data_dir))
 
 
 def log_period_stats(spark: SparkSession, data_dir: str, periods=reports.DEFAULT_PERIODS,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Period summaries of the stored documents, selected by flush time."""
     from dnslens.operators import log_reports
     return log_reports.log_period_stats(_log(spark, data_dir), periods, as_of)
 
 
 def log_period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Record type mix of the documents flushed in one period."""
     from dnslens.operators import log_reports
     return log_reports.log_period_record_types(_log(spark, data_dir), hours, as_of)
 
 
 def log_recent_queries(spark: SparkSession, data_dir: str, limit=100) -> DataFrame:
+    """The newest valid stored documents, as the recent list serves them."""
     from dnslens.operators import log_reports
     return log_reports.log_recent_queries(_log(spark, data_dir), limit)

@@ -79,10 +79,12 @@ def export_domain_csv(spark: SparkSession, data_dir: str, hours=None, as_of=DEFA
 
 
 def decode_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured frames decoded into packet headers and DNS sections, one row per frame."""
     return _decode_packets(read_table(spark, data_dir, "capture_frames"))
 
 
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames that cannot be decoded, with their length and reason, for inspection."""
     return _decode_failures(read_table(spark, data_dir, "capture_frames"))
 
 

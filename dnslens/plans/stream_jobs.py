@@ -22,6 +22,7 @@ def _drain(query) -> None:
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str, port_match="dst") -> DataFrame:
+    """Stream packets in file order, admit and convert them, append events to the archive; return the drained archive."""
     root = scratch_path(spark, "stream-ingest")
     packets = stream_table(spark, data_dir, "dns_packets")
     _drain(ingest.stream_ingest(packets, root, f"{root}/_checkpoint", AVAILABLE_NOW, port_match))
@@ -29,6 +30,7 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str, port_match="dst")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str, sinks=ingest.SINKS) -> DataFrame:
+    """Stream events to the archive and the JSON event log; return what each sink holds."""
     root = scratch_path(spark, "fanout")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(ingest.stream_fanout(events, root, f"{root}/_checkpoint", sinks, AVAILABLE_NOW))
@@ -36,6 +38,7 @@ def stream_fanout(spark: SparkSession, data_dir: str, sinks=ingest.SINKS) -> Dat
 
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the four counter families current from a stream of events; return the final counters."""
     root = scratch_path(spark, "running-counts")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(counters.running_counts(events, f"{root}/counts", f"{root}/_checkpoint", AVAILABLE_NOW))
@@ -43,6 +46,7 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_uniques(spark: SparkSession, data_dir: str, ttl=DEFAULT_TTL) -> DataFrame:
+    """Keep the exact client and domain sets from a stream of events; return their final sizes."""
     root = scratch_path(spark, "running-uniques")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(counters.running_uniques(events, f"{root}/members", f"{root}/_checkpoint", ttl, AVAILABLE_NOW))
@@ -51,6 +55,7 @@ def running_uniques(spark: SparkSession, data_dir: str, ttl=DEFAULT_TTL) -> Data
 
 def stream_expiring_counts(spark: SparkSession, data_dir: str, ttl=DEFAULT_TTL,
                            watermark="10 minutes") -> DataFrame:
+    """Streaming expiring counters with event-time expiry; return the counters still live."""
     root = scratch_path(spark, "expiring-counts")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(counters.stream_expiring_counts(events, f"{root}/counters", f"{root}/_checkpoint", ttl,
@@ -59,6 +64,7 @@ def stream_expiring_counts(spark: SparkSession, data_dir: str, ttl=DEFAULT_TTL,
 
 
 def recent_feed(spark: SparkSession, data_dir: str, limit=100, days=7) -> DataFrame:
+    """Keep the newest-events table current from a stream; return the final feed."""
     root = scratch_path(spark, "recent-feed")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(feed.recent_feed(events, f"{root}/feed", f"{root}/_checkpoint", limit, days, AVAILABLE_NOW))
@@ -67,6 +73,7 @@ def recent_feed(spark: SparkSession, data_dir: str, limit=100, days=7) -> DataFr
 
 def stream_traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds",
                         watermark="10 minutes") -> DataFrame:
+    """Stream the interval rate series with a watermark; return the closed intervals with totals."""
     root = scratch_path(spark, "traffic-rate")
     events = stream_table(spark, data_dir, "dns_events")
     _drain(rate.stream_traffic_rate(events, f"{root}/rate", f"{root}/_checkpoint", interval, watermark,
@@ -75,4 +82,5 @@ def stream_traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write every dashboard report table from one snapshot at as_of; return what was written."""
     return _refresh(read_table(spark, data_dir, "dns_events"), scratch_path(spark, "reports"), as_of)
