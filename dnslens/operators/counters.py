@@ -144,8 +144,9 @@ def dataset_diagnostics(ev: DataFrame, as_of=None, ttl=DEFAULT_TTL,
     client/domain/type/protocol_keys are live counters, recent_events the
     events of the last seven days, unique_clients/unique_domains the current
     membership sets; total_keys adds one for each non-empty index or set and
-    has_data tells whether anything is stored. One aggregate computes all of
-    them once the generation start (one value) is known.
+    has_data tells whether anything is stored. Once the generation start (one
+    value) is known, one aggregate of the latest time per member answers all
+    of them.
     """
     as_of = as_timestamp(as_of)
     ttl_td, recent_td = to_timedelta(ttl), to_timedelta(recent)
@@ -155,23 +156,28 @@ def dataset_diagnostics(ev: DataFrame, as_of=None, ttl=DEFAULT_TTL,
     recent_from = as_of - recent_td
     lower = min(live_from, recent_from, start) if sets_live else min(live_from, recent_from)
     scoped = ev.filter((F.col("ts") <= F.lit(as_of)) & (F.col("ts") >= F.lit(lower)))
-    ts = F.col("ts")
-
-    def live_keys(c):
-        return F.count_distinct(F.when(ts >= F.lit(live_from), F.col(c)))
-
-    def set_size(c):
-        if not sets_live:
-            return F.lit(0).cast("long")
-        return F.count_distinct(F.when(ts >= F.lit(start), F.col(c)))
-
-    agg = scoped.agg(
-        live_keys("src_ip").alias("client_keys"),
-        live_keys("domain").alias("domain_keys"),
-        live_keys("record_type").alias("type_keys"),
-        live_keys("protocol").alias("protocol_keys"),
-        F.count_distinct(F.when(ts >= F.lit(recent_from), F.col("packet_id"))).alias("recent_events"),
-        set_size("src_ip").alias("unique_clients"),
+    # Latest time per member: a key is live, or an event recent, exactly when
+    # its latest time is; partial aggregation shrinks hot keys before the shuffle.
+    kinds = {"client": "src_ip", "domain": "domain", "type": "record_type", "protocol": "protocol",
+             "event": "packet_id"}
+    latest = scoped.select("ts", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("key")) for k, c in kinds.items()
+    ])).alias("m")).filter(F.col("m.key").isNotNull()).groupBy("m.kind", "m.key").agg(F.max("ts").alias("last"))
+    last, kind = F.col("last"), F.col("kind")
+
+    def since(k, t):
+        return F.count_if((kind == k) & (last >= F.lit(t)))
+
+    def set_size(k):
+        return since(k, start) if sets_live else F.lit(0).cast("long")
+
+    agg = latest.agg(
+        since("client", live_from).alias("client_keys"),
+        since("domain", live_from).alias("domain_keys"),
+        since("type", live_from).alias("type_keys"),
+        since("protocol", live_from).alias("protocol_keys"),
+        since("event", recent_from).alias("recent_events"),
+        set_size("client").alias("unique_clients"),
         set_size("domain").alias("unique_domains"))
     total = (F.col("client_keys") + F.col("domain_keys") + F.col("type_keys") + F.col("protocol_keys")
              + F.col("recent_events")

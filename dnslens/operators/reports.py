@@ -184,7 +184,7 @@ def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts") -> D
     members = scoped.select(t.alias("t"), F.explode(F.array(
         F.struct(F.lit("client").alias("kind"), F.col("src_ip").alias("key")),
         F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("key")))).alias("m")
-    ).groupBy("m.kind", "m.key").agg(F.max("t").alias("t")).select(
+    ).filter(F.col("m.key").isNotNull()).groupBy("m.kind", "m.key").agg(F.max("t").alias("t")).select(
         "kind", "t", F.lit(False).alias("tcp"))
     event_rows = scoped.select(F.lit("event").alias("kind"), t.alias("t"), _is_tcp().alias("tcp"))
     rows = event_rows.unionByName(members)
