@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dnslens.functions.timecols import as_timestamp
 from dnslens.session import materialize
-from dnslens.sources.store import _fs_path
+from dnslens.sources.store import fs_path
 
 # Fields quoted when needed; an empty name is written as "" and reads back as ''.
 CSV_OPTIONS = {
@@ -41,11 +41,11 @@ def export_ranking_csv(counts: DataFrame, key: str, out_dir: str, prefix: str, a
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (ordered.coalesce(1).sortWithinPartitions(F.desc("count"), F.asc(key))
      .write.options(**CSV_WRITE_OPTIONS).csv(staging))
-    fs, staging_path = _fs_path(spark, staging)
+    fs, staging_path = fs_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part, found {len(parts)}")
-    _, target_path = _fs_path(spark, target)
+    _, target_path = fs_path(spark, target)
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move the export to {target}")
     fs.delete(staging_path, True)

@@ -15,7 +15,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) of a path, for any Hadoop-compatible store."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,12 +43,12 @@ def micros_timestamps(spark: SparkSession):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     fs.mkdirs(p)
 
 
