@@ -187,3 +187,24 @@ def test_capture_pickup_survives_restart(spark, tmp_dir):
     assert len({r.packet_id for r in rows}) == len(rows)
     assert all(first[r.frame] == r.packet_id for r in rows if r.frame in first)
     assert {r.interface for r in rows} == {"eth0", None}
+
+
+def test_capture_files_stream_into_the_archive(spark, tmp_dir):
+    from dnslens.streaming.captures import stream_capture_to_archive
+    from tests.test_decode import ETH, IPV4, QUERY, UDP, pcap
+    root = os.path.join(tmp_dir, "captures")
+    os.makedirs(os.path.join(root, "eth0"))
+    good = ETH + IPV4 + UDP + QUERY
+    # Capture files below are made up for the test; the third frame of each file is cut short.
+    for i in range(3):
+        with open(os.path.join(root, "eth0", f"c{i}.pcap"), "wb") as fh:
+            fh.write(pcap(1, [(1_766_000_000_000_000 + i * 10 + j, good if j < 2 else good[:30]) for j in range(3)]))
+    out = os.path.join(tmp_dir, "store")
+    ckpt = os.path.join(tmp_dir, "ckpt")
+    drain(stream_capture_to_archive(spark, root, out, ckpt, max_files_per_trigger=1, trigger=AVAILABLE_NOW))
+    undo_last_commit(ckpt)
+    drain(stream_capture_to_archive(spark, root, out, ckpt, max_files_per_trigger=1, trigger=AVAILABLE_NOW))
+    stored = archive.read_archive(spark, os.path.join(out, "archive")).collect()
+    assert len(stored) == 6 and len({r.packet_id for r in stored}) == 6
+    assert {r.domain for r in stored} == {"www.example.com"}
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
