@@ -41,8 +41,8 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four counter families current from a stream of events; return the final counters."""
     root = scratch_path(spark, "running-counts")
     events = stream_table(spark, data_dir, "dns_events")
-    _drain(counters.running_counts(events, f"{root}/counts", f"{root}/_checkpoint", AVAILABLE_NOW))
-    return counters.read_running_counts(spark, f"{root}/counts")
+    _drain(counters.running_counts(events, root, f"{root}/_checkpoint", AVAILABLE_NOW))
+    return counters.read_running_counts(spark, root)
 
 
 def running_uniques(spark: SparkSession, data_dir: str, ttl=DEFAULT_TTL) -> DataFrame:

@@ -36,14 +36,15 @@ def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str,
     return stored.filter(cond).select("packet_id")
 
 
-def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> None:
+def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFrame | None:
     """Create the archive if absent and append the events it does not hold yet.
 
     Re-delivered input rows are stored once; an event already archived by an
     earlier write is skipped (an anti-join against the packet_ids of the
     touched months, restricted to the input's time range so that row-group
     statistics skip the rest); writing the same input again replaces its own
-    batch and so changes nothing.
+    batch and so changes nothing. Returns the events this write added, read
+    back from the archive, or None for empty input.
     """
     spark = ev.sparkSession
     make_dirs(spark, path)
@@ -53,11 +54,14 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> None:
         src, batch, F.min("ts").alias("lo"), F.max("ts").alias("hi"),
         F.collect_set(utc_month(F.col("ts"))).alias("months"))
     if span["lo"] is None:
-        return
+        return None
+    months = sorted(span["months"])
     events = with_month(distinct_events(src))
-    keys = _stored_keys(spark, path, sorted(span["months"]), label, span["lo"], span["hi"])
+    keys = _stored_keys(spark, path, months, label, span["lo"], span["hi"])
     fresh = events.join(keys, "packet_id", "left_anti")
     write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT)
+    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return stored.filter(F.col("month").isin(months) & (F.col("batch") == label)).select(*EVENT_COLUMNS)
 
 
 def read_archive(spark: SparkSession, path: str, hours=None, as_of=None) -> DataFrame:

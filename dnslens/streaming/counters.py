@@ -11,37 +11,47 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dnslens.functions.durations import spark_interval, to_micros
 from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows
+from dnslens.schemas import EVENT_COLUMNS
+from dnslens.sources import archive
 from dnslens.sources.store import stream_label, write_batch
 from dnslens.streaming.common import latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
 
 
-def running_counts(events: DataFrame, path: str, checkpoint: str, trigger: str = "1 second") -> StreamingQuery:
+def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str = "1 second") -> StreamingQuery:
     """Keep the four counter families (client, domain, type, protocol)
     current: dimension, key, count, last_seen.
 
-    Re-deliveries are dropped with streaming de-duplication on packet_id
-    (RocksDB state, exact, never dropping late rows), then one streaming
-    aggregate keyed by (dimension, key) runs in update mode. Each micro-batch
-    writes only the counters it changed, under its batch label; the current
-    table is the latest update of each counter (``read_running_counts``).
+    The event archive at ``<root>/archive`` is the de-duplication index: each
+    micro-batch appends the events it does not hold yet (an anti-join on the
+    touched months and time range, no per-event streaming state), and exactly
+    those events are aggregated into counter deltas written under the batch
+    label at ``<root>/counts``. A replayed batch re-derives the same added
+    events and overwrites the same deltas, so restarts neither lose nor
+    double-count; late rows always count. ``read_running_counts`` sums the
+    deltas into the current table.
     """
-    once = events.dropDuplicates(["packet_id"])
-    counts = dimension_rows(once).groupBy("dimension", "key").agg(
-        F.count(F.lit(1)).alias("count"), F.max("ts").alias("last_seen"))
+    src = events.select(*EVENT_COLUMNS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, [], stream_label(batch_id), "parquet")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        label = stream_label(batch_id)
+        added = archive.write_archive(batch, f"{root}/archive", label)
+        if added is None:
+            return
+        deltas = dimension_rows(added).groupBy("dimension", "key").agg(
+            F.count(F.lit(1)).alias("count"), F.max("ts").alias("last_seen"))
+        write_batch(deltas, f"{root}/counts", [], label, "parquet")
 
-    return start(counts, write, checkpoint, trigger, mode="update")
+    return start(src, update, checkpoint, trigger)
 
 
-def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The current counter table written by ``running_counts``."""
-    table = spark.read.schema(
-        "dimension string, key string, count long, last_seen timestamp, batch string").parquet(path)
-    return latest_by_label(table, ["dimension", "key"], ["count", "last_seen"])
+def read_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The current counter table: the per-batch deltas of ``running_counts``, summed."""
+    deltas = spark.read.schema(
+        "dimension string, key string, count long, last_seen timestamp, batch string").parquet(f"{root}/counts")
+    return deltas.groupBy("dimension", "key").agg(
+        F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
 
 
 # ---------------------------------------------------------------- running uniques

@@ -97,7 +97,7 @@ def test_stream_fanout_stores_each_event_once_per_sink(spark, tmp_dir, odd_event
 
 
 def test_running_counts_equal_batch(spark, tmp_dir, odd_events):
-    path = os.path.join(tmp_dir, "counts")
+    path = os.path.join(tmp_dir, "store")
     run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
                       lambda s, c: counters.running_counts(s, path, c, AVAILABLE_NOW))
     got = {(r.dimension, r.key): (r["count"], r.last_seen) for r in counters.read_running_counts(spark, path).collect()}
