@@ -1,5 +1,11 @@
 """Report jobs over a data folder: one function per report, taking
-(spark, data_dir) plus the report's own parameters with their defaults."""
+(spark, data_dir) plus the report's own parameters with their defaults.
+
+A report that needs an instant (a lookback period, live counters) is
+evaluated at ``as_of`` when given, else at the close of the last day that
+holds data (``tables.report_instant``), so rerunning on the same files
+always gives the same answer.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators import archive_reports as ar
 from dnslens.operators import counters, events, packets, rate, recent, reports
-from dnslens.plans.tables import DEFAULT_AS_OF, read_table
+from dnslens.plans.tables import read_table, report_instant
 from dnslens.sources import event_log as elog
 
 
+def _instant(src, ts_col, as_of, hours=0):
+    """as_of as given; else, when a period is asked for, the close of the last day in ``src``."""
+    if as_of is not None or hours is None:
+        return as_of
+    return report_instant(src, ts_col)
+
+
 def _events(spark, data_dir):
     return read_table(spark, data_dir, "dns_events")
 
@@ -29,69 +42,82 @@ def _log(spark, data_dir):
 
 # Reports over typed events.
 
-def client_counts(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def client_counts(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Events per client (source address), each packet_id once; hours=None covers every row."""
-    return reports.client_counts(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.client_counts(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def domain_counts(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def domain_counts(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Events per requested name, case-sensitive, the root name '' included."""
-    return reports.domain_counts(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.domain_counts(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def record_type_stats(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def record_type_stats(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Events per record type name, largest first (ties by name)."""
-    return reports.record_type_stats(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.record_type_stats(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def protocol_stats(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def protocol_stats(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Events per observed transport protocol."""
-    return reports.protocol_stats(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.protocol_stats(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def unique_clients(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def unique_clients(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Exact number of distinct source addresses in the period."""
-    return reports.unique_clients(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.unique_clients(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def unique_domains(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def unique_domains(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Exact number of distinct names in the period ('' counts as one)."""
-    return reports.unique_domains(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.unique_domains(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def overview(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def overview(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Dashboard headline row: unique clients, unique domains, total events and TCP share."""
-    return reports.overview(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.overview(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def protocol_split(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def protocol_split(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """TCP versus UDP (anything not TCP) with shares; both rows even when one is zero."""
-    return reports.protocol_split(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.protocol_split(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def client_summary(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def client_summary(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Number of clients, total events and mean events per client."""
-    return reports.client_summary(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.client_summary(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def domain_summary(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def domain_summary(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Number of domains, total events and mean events per domain."""
-    return reports.domain_summary(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.domain_summary(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def top_clients(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_clients(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=None) -> DataFrame:
     """The busiest clients (default ten), ties settled by address."""
-    return reports.top_clients(_events(spark, data_dir), limit, hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.top_clients(src, limit, hours, _instant(src, "ts", as_of, hours))
 
 
-def top_domains(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_domains(spark: SparkSession, data_dir: str, limit=10, hours=None, as_of=None) -> DataFrame:
     """The most requested names (default ten), ties settled by name."""
-    return reports.top_domains(_events(spark, data_dir), limit, hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.top_domains(src, limit, hours, _instant(src, "ts", as_of, hours))
 
 
-def top_domains_last_day(spark: SparkSession, data_dir: str, limit=10, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_domains_last_day(spark: SparkSession, data_dir: str, limit=10, as_of=None) -> DataFrame:
     """Which ten domains were requested most in the 24 hours before as_of?"""
-    return reports.top_domains(_events(spark, data_dir), limit, 24, as_of)
+    src = _events(spark, data_dir)
+    return reports.top_domains(src, limit, 24, _instant(src, "ts", as_of))
 
 
 def top_record_types(spark: SparkSession, data_dir: str, limit=5) -> DataFrame:
@@ -99,35 +125,41 @@ def top_record_types(spark: SparkSession, data_dir: str, limit=5) -> DataFrame:
     return reports.top_record_types(_events(spark, data_dir), limit)
 
 
-def ranked_clients(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def ranked_clients(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Every client numbered from 1, busiest first, without a single-task window."""
-    return reports.ranked_clients(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.ranked_clients(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def ranked_domains(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def ranked_domains(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Every domain numbered from 1, busiest first, without a single-task window."""
-    return reports.ranked_domains(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.ranked_domains(src, hours, _instant(src, "ts", as_of, hours))
 
 
 def period_stats(spark: SparkSession, data_dir: str, periods=reports.DEFAULT_PERIODS,
-                 as_of=DEFAULT_AS_OF) -> DataFrame:
+                 as_of=None) -> DataFrame:
     """Totals, distinct clients and domains and the TCP/UDP split for each dashboard period (1, 6, 24, 48 h), empty periods included."""
-    return reports.period_stats(_events(spark, data_dir), periods, as_of)
+    src = _events(spark, data_dir)
+    return reports.period_stats(src, periods, _instant(src, "ts", as_of))
 
 
-def period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Record type mix of one lookback period with each type's share."""
-    return reports.period_record_types(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.period_record_types(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def distinct_members(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def distinct_members(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """The distinct clients and domains of a period as (dimension, key) rows."""
-    return reports.distinct_members(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return reports.distinct_members(src, hours, _instant(src, "ts", as_of, hours))
 
 
-def lookback(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def lookback(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """The rows of the last N hours before as_of (both ends inclusive), unchanged."""
-    return events.lookback(_events(spark, data_dir), hours, as_of)
+    src = _events(spark, data_dir)
+    return events.lookback(src, hours, _instant(src, "ts", as_of, hours))
 
 
 def to_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,38 +185,44 @@ def traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds") -> D
 # Live counters of the running store.
 
 def expiring_counts(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
-                    as_of=DEFAULT_AS_OF) -> DataFrame:
+                    as_of=None) -> DataFrame:
     """Live counters: lifetime counts per client, domain, type and protocol that restart after ttl of idleness."""
-    return counters.expiring_counts(_events(spark, data_dir), ttl, as_of)
+    src = _events(spark, data_dir)
+    return counters.expiring_counts(src, ttl, _instant(src, "ts", as_of))
 
 
 def live_top_clients(spark: SparkSession, data_dir: str, limit=10, ttl=counters.DEFAULT_TTL,
-                     as_of=DEFAULT_AS_OF) -> DataFrame:
+                     as_of=None) -> DataFrame:
     """Busiest clients among the live counters."""
-    return counters.live_top_clients(_events(spark, data_dir), limit, ttl, as_of)
+    src = _events(spark, data_dir)
+    return counters.live_top_clients(src, limit, ttl, _instant(src, "ts", as_of))
 
 
 def live_top_domains(spark: SparkSession, data_dir: str, limit=10, ttl=counters.DEFAULT_TTL,
-                     as_of=DEFAULT_AS_OF) -> DataFrame:
+                     as_of=None) -> DataFrame:
     """Busiest domains among the live counters."""
-    return counters.live_top_domains(_events(spark, data_dir), limit, ttl, as_of)
+    src = _events(spark, data_dir)
+    return counters.live_top_domains(src, limit, ttl, _instant(src, "ts", as_of))
 
 
 def live_record_types(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
-                      as_of=DEFAULT_AS_OF) -> DataFrame:
+                      as_of=None) -> DataFrame:
     """Live record type counters, largest first."""
-    return counters.live_record_types(_events(spark, data_dir), ttl, as_of)
+    src = _events(spark, data_dir)
+    return counters.live_record_types(src, ttl, _instant(src, "ts", as_of))
 
 
 def live_overview(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
-                  as_of=DEFAULT_AS_OF) -> DataFrame:
+                  as_of=None) -> DataFrame:
     """Headline row as the running store computes it: membership sets and live protocol counters."""
-    return counters.live_overview(_events(spark, data_dir), ttl, as_of)
+    src = _events(spark, data_dir)
+    return counters.live_overview(src, ttl, _instant(src, "ts", as_of))
 
 
-def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One-row profile of the running store (live keys, recent events, sets, key total, has_data)."""
-    return counters.dataset_diagnostics(_events(spark, data_dir), as_of)
+    src = _events(spark, data_dir)
+    return counters.dataset_diagnostics(src, _instant(src, "ts", as_of))
 
 
 # Packets before admission.
@@ -233,35 +271,41 @@ def read_flat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_top_clients(spark: SparkSession, data_dir: str, limit=10, hours=24,
-                        as_of=DEFAULT_AS_OF) -> DataFrame:
+                        as_of=None) -> DataFrame:
     """Busiest clients of the last 24 hours from the flat archive (every stored row counts)."""
-    return ar.archive_top_clients(_flat(spark, data_dir), limit, hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_top_clients(src, limit, hours, _instant(src, "timestamp", as_of, hours))
 
 
 def archive_top_domains(spark: SparkSession, data_dir: str, limit=10, hours=24,
-                        as_of=DEFAULT_AS_OF) -> DataFrame:
+                        as_of=None) -> DataFrame:
     """Busiest domains of the last 24 hours from the flat archive."""
-    return ar.archive_top_domains(_flat(spark, data_dir), limit, hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_top_domains(src, limit, hours, _instant(src, "timestamp", as_of, hours))
 
 
-def archive_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def archive_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Record type counts of the last 24 hours from the flat archive, largest first."""
-    return ar.archive_record_types(_flat(spark, data_dir), hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_record_types(src, hours, _instant(src, "timestamp", as_of, hours))
 
 
-def archive_protocols(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def archive_protocols(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Protocol counts of the last 24 hours from the flat archive, largest first."""
-    return ar.archive_protocols(_flat(spark, data_dir), hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_protocols(src, hours, _instant(src, "timestamp", as_of, hours))
 
 
-def archive_unique_clients(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def archive_unique_clients(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Distinct clients of the last 24 hours from the flat archive."""
-    return ar.archive_unique_clients(_flat(spark, data_dir), hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_unique_clients(src, hours, _instant(src, "timestamp", as_of, hours))
 
 
-def archive_unique_domains(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def archive_unique_domains(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Distinct domains of the last 24 hours from the flat archive."""
-    return ar.archive_unique_domains(_flat(spark, data_dir), hours, as_of)
+    src = _flat(spark, data_dir)
+    return ar.archive_unique_domains(src, hours, _instant(src, "timestamp", as_of, hours))
 
 
 def archive_recent_queries(spark: SparkSession, data_dir: str, limit=100) -> DataFrame:
@@ -282,16 +326,18 @@ def event_log_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_period_stats(spark: SparkSession, data_dir: str, periods=reports.DEFAULT_PERIODS,
-                     as_of=DEFAULT_AS_OF) -> DataFrame:
+                     as_of=None) -> DataFrame:
     """Period summaries of the stored documents, selected by flush time."""
     from dnslens.operators import log_reports
-    return log_reports.log_period_stats(_log(spark, data_dir), periods, as_of)
+    src = _log(spark, data_dir)
+    return log_reports.log_period_stats(src, periods, _instant(src, "flushed_at", as_of))
 
 
-def log_period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=DEFAULT_AS_OF) -> DataFrame:
+def log_period_record_types(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
     """Record type mix of the documents flushed in one period."""
     from dnslens.operators import log_reports
-    return log_reports.log_period_record_types(_log(spark, data_dir), hours, as_of)
+    src = _log(spark, data_dir)
+    return log_reports.log_period_record_types(src, hours, _instant(src, "flushed_at", as_of, hours))
 
 
 def log_recent_queries(spark: SparkSession, data_dir: str, limit=100) -> DataFrame:

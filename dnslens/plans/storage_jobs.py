@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators import reports
-from dnslens.plans.tables import DEFAULT_AS_OF, read_table
+from dnslens.plans.tables import read_table, report_instant
 from dnslens.session import scratch_path
 from dnslens.sources import archive, event_log, export, flat_archive, retention
 from dnslens.sources.frames import decode_failures as _decode_failures
@@ -23,10 +23,13 @@ def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(spark, path)
 
 
-def read_archive(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def read_archive(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """The archive written from dns_events, scanned for a period."""
     path = scratch_path(spark, "archive")
-    archive.write_archive(read_table(spark, data_dir, "dns_events"), path)
+    ev = read_table(spark, data_dir, "dns_events")
+    archive.write_archive(ev, path)
+    if hours is not None and as_of is None:
+        as_of = report_instant(ev, "ts")
     return archive.read_archive(spark, path, hours, as_of)
 
 
@@ -48,32 +51,40 @@ def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_log.read_event_log_store(spark, path)
 
 
-def archive_retention(spark: SparkSession, data_dir: str, days=90, as_of=DEFAULT_AS_OF) -> DataFrame:
+def archive_retention(spark: SparkSession, data_dir: str, days=90, as_of=None) -> DataFrame:
     """Store dns_archive by month, expire rows older than ``days`` and return the new snapshot."""
     path = scratch_path(spark, "flat-archive")
-    flat_archive.store_flat_rows(read_table(spark, data_dir, "dns_archive"), path, "loaded")
+    flat = read_table(spark, data_dir, "dns_archive")
+    flat_archive.store_flat_rows(flat, path, "loaded")
+    as_of = as_of or report_instant(flat, "timestamp")
     return retention.expire_flat_archive(spark, path, scratch_path(spark, "flat-archive-kept"), days, as_of)
 
 
-def event_log_retention(spark: SparkSession, data_dir: str, days=7, as_of=DEFAULT_AS_OF) -> DataFrame:
+def event_log_retention(spark: SparkSession, data_dir: str, days=7, as_of=None) -> DataFrame:
     """Store the event write log by day, expire old writes and return the new snapshot."""
     path = scratch_path(spark, "write-log")
-    retention.store_write_log(read_table(spark, data_dir, "event_log"), path)
+    log = read_table(spark, data_dir, "event_log")
+    retention.store_write_log(log, path)
+    as_of = as_of or report_instant(log, "flushed_at")
     return retention.expire_write_log(spark, path, scratch_path(spark, "write-log-kept"), days, as_of)
 
 
-def export_client_csv(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def export_client_csv(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Export the full client ranking as one CSV file and read it back."""
     out = scratch_path(spark, "exports")
-    counts = reports.client_counts(read_table(spark, data_dir, "dns_events"), hours, as_of)
+    ev = read_table(spark, data_dir, "dns_events")
+    as_of = as_of or report_instant(ev, "ts")
+    counts = reports.client_counts(ev, hours, as_of)
     path = export.export_ranking_csv(counts, "ip", out, export.CLIENT_PREFIX, as_of)
     return export.read_ranking_csv(spark, path, "ip")
 
 
-def export_domain_csv(spark: SparkSession, data_dir: str, hours=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def export_domain_csv(spark: SparkSession, data_dir: str, hours=None, as_of=None) -> DataFrame:
     """Export the full domain ranking as one CSV file and read it back."""
     out = scratch_path(spark, "exports")
-    counts = reports.domain_counts(read_table(spark, data_dir, "dns_events"), hours, as_of)
+    ev = read_table(spark, data_dir, "dns_events")
+    as_of = as_of or report_instant(ev, "ts")
+    counts = reports.domain_counts(ev, hours, as_of)
     path = export.export_ranking_csv(counts, "domain", out, export.DOMAIN_PREFIX, as_of)
     return export.read_ranking_csv(spark, path, "domain")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators.counters import DEFAULT_TTL
 from dnslens.plans.refresh import refresh_reports as _refresh
-from dnslens.plans.tables import DEFAULT_AS_OF, read_table, stream_table
+from dnslens.plans.tables import read_table, report_instant, stream_table
 from dnslens.session import scratch_path
 from dnslens.sources import archive
 from dnslens.streaming import counters, feed, ingest, rate
@@ -81,6 +81,8 @@ def stream_traffic_rate(spark: SparkSession, data_dir: str, interval="10 seconds
     return rate.read_stream_traffic_rate(spark, f"{root}/rate", interval)
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write every dashboard report table from one snapshot at as_of; return what was written."""
-    return _refresh(read_table(spark, data_dir, "dns_events"), scratch_path(spark, "reports"), as_of)
+def refresh_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Write every dashboard report table from one snapshot at as_of (default: the close of the
+    last day with events); return what was written."""
+    ev = read_table(spark, data_dir, "dns_events")
+    return _refresh(ev, scratch_path(spark, "reports"), as_of or report_instant(ev, "ts"))

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dnslens import schemas
 
-# Instant at which the scheduled reports are evaluated unless as_of is given.
-DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 TABLE_SCHEMAS = {
     "dns_events": schemas.EVENTS,
@@ -21,6 +19,22 @@ TABLE_SCHEMAS = {
 }
 
 
+def report_instant(df: DataFrame, ts_col: str) -> datetime:
+    """Default report instant for a table: the UTC midnight that ends the day of
+    its latest record (now, for an empty table).
+
+    Reports over a stored history are evaluated at the close of its last day,
+    so the same files always give the same report; one aggregate over a
+    single column finds it.
+    """
+    latest = df.agg(F.max(ts_col)).first()[0]
+    if latest is None:
+        return datetime.now(timezone.utc)
+    latest = latest.astimezone(timezone.utc)
+    midnight = latest.replace(hour=0, minute=0, second=0, microsecond=0)
+    return midnight if midnight == latest else midnight + timedelta(days=1)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
