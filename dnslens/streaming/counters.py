@@ -13,7 +13,7 @@ from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
-from dnslens.sources.store import stream_label, write_batch
+from dnslens.sources.store import exists, fs_path, stream_label, write_batch
 from dnslens.streaming.common import latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
@@ -46,12 +46,59 @@ def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str =
     return start(src, update, checkpoint, trigger)
 
 
+_DELTAS = "dimension string, key string, count long, last_seen timestamp, batch string"
+
+
+def _labels(spark: SparkSession, folder: str) -> list[str]:
+    """Batch labels present in a store folder, from the listing alone."""
+    if not exists(spark, folder):
+        return []
+    fs, p = fs_path(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
+
+
+def _current_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = f"{root}/counts"
+    table = spark.read.schema(_DELTAS).parquet(folder)
+    bases = [lb for lb in _labels(spark, folder) if lb.startswith("c")]
+    if bases:
+        base = bases[-1]
+        # Deltas folded into the base are pruned by partition and never read.
+        table = table.filter((F.col("batch") == base) | (F.col("batch") > "s" + base[1:]))
+    return table.groupBy("dimension", "key").agg(
+        F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
+
+
 def read_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The current counter table: the per-batch deltas of ``running_counts``, summed."""
-    deltas = spark.read.schema(
-        "dimension string, key string, count long, last_seen timestamp, batch string").parquet(f"{root}/counts")
-    return deltas.groupBy("dimension", "key").agg(
+    """The current counter table: the latest base plus the deltas written after it, summed."""
+    return _current_counts(spark, root)
+
+
+def compact_running_counts(spark: SparkSession, root: str) -> str | None:
+    """Fold every delta written so far into one base version and return its label.
+
+    The base is written under ``c<last batch>``; readers then skip the folded
+    deltas by partition, so reading cost stays proportional to the number of
+    counters plus recent batches. Nothing is deleted, and a stream may keep
+    writing while this runs: later batches carry higher labels.
+    """
+    deltas = [lb for lb in _labels(spark, f"{root}/counts") if lb.startswith("s")]
+    if not deltas:
+        return None
+    upto = deltas[-1]
+    table = spark.read.schema(_DELTAS).parquet(f"{root}/counts")
+    bases = [lb for lb in _labels(spark, f"{root}/counts") if lb.startswith("c")]
+    scope = F.col("batch") <= upto
+    if bases:
+        scope = scope & ((F.col("batch") == bases[-1]) | (F.col("batch") > "s" + bases[-1][1:]))
+    else:
+        scope = scope & F.col("batch").startswith("s")
+    base = table.filter(scope).groupBy("dimension", "key").agg(
         F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
+    label = "c" + upto[1:]
+    write_batch(base, f"{root}/counts", [], label, "parquet")
+    return label
 
 
 # ---------------------------------------------------------------- running uniques

@@ -208,3 +208,58 @@ def test_capture_files_stream_into_the_archive(spark, tmp_dir):
     assert len(stored) == 6 and len({r.packet_id for r in stored}) == 6
     assert {r.domain for r in stored} == {"www.example.com"}
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
+
+
+def test_expired_keys_get_tombstones(spark, tmp_dir):
+    from datetime import datetime, timedelta
+    src = os.path.join(tmp_dir, "src")
+    live = os.path.join(tmp_dir, "live")
+    os.makedirs(src)
+    t0 = datetime(2025, 9, 1, tzinfo=timezone.utc)
+
+    def write(name, rows):
+        pq.write_table(spark.createDataFrame(rows, EVENTS).toArrow(), os.path.join(src, name))
+
+    def ev(pid, ts, ip):
+        return (pid, ts, ip, "192.0.2.53", "UDP", True, False, "x.example", "A", 1, 1, 0, None,
+                [("x.example", "A", 1)], [])
+
+    # Events below are made up for the test.
+    write("part-000.parquet", [ev(1, t0, "10.0.0.1"), ev(2, t0 + timedelta(hours=1), "10.0.0.1")])
+    write("part-001.parquet", [ev(3, t0 + timedelta(days=40), "10.0.0.2")])
+    write("part-002.parquet", [ev(4, t0 + timedelta(days=40, hours=2), "10.0.0.2")])
+    stage(src, live, 3)
+    path, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    stream = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(live)
+    drain(counters.stream_expiring_counts(stream, path, ckpt, "30 days", "1 hour", AVAILABLE_NOW))
+    history = spark.read.parquet(path).filter(F.col("dimension") == "client").collect()
+    tomb = [r for r in history if r.key == "10.0.0.1" and r.expired]
+    assert len(tomb) == 1 and tomb[0]["count"] == 0
+    current = {(r.dimension, r.key): r["count"] for r in counters.read_expiring_counts(spark, path).collect()}
+    assert ("client", "10.0.0.1") not in current and current[("client", "10.0.0.2")] == 2
+    assert current[("domain", "x.example")] == 2
+
+
+def test_compacted_counters_read_the_same(spark, tmp_dir, odd_events):
+    path = os.path.join(tmp_dir, "store")
+    src, live = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "live")
+    split_table("dns_events", src, 4)
+    ckpt = os.path.join(tmp_dir, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(live)
+        drain(counters.running_counts(stream, path, ckpt, AVAILABLE_NOW))
+
+    stage(src, live, 2)
+    run()
+    before = sorted(map(tuple, counters.read_running_counts(spark, path).collect()))
+    assert counters.compact_running_counts(spark, path).startswith("c")
+    assert sorted(map(tuple, counters.read_running_counts(spark, path).collect())) == before
+    stage(src, live, 4)
+    run()
+    counters.compact_running_counts(spark, path)
+    undo_last_commit(ckpt)
+    run()
+    got = {(r.dimension, r.key): r["count"] for r in counters.read_running_counts(spark, path).collect()}
+    rows = batch_counters.dimension_rows(distinct_events(odd_events)).groupBy("dimension", "key").count().collect()
+    assert got == {(r.dimension, r.key): r["count"] for r in rows}
