@@ -11,7 +11,7 @@ protocol) collapses to one row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from dnslens.functions.timecols import in_period, pct, safe_ratio
 from dnslens.operators.events import distinct_events, events_in_period, lookback
@@ -215,11 +215,11 @@ def period_stats(ev: DataFrame, periods=DEFAULT_PERIODS, as_of=None) -> DataFram
 def type_mix(events: DataFrame) -> DataFrame:
     """record_type, count, pct of one set of distinct events; no rows when empty.
 
-    The share needs the total, taken with a window over the aggregated rows:
-    one row per record type name, a small bounded table.
+    The share's denominator is a scalar subquery (a partial/final aggregate
+    evaluated once), so no step gathers the per-type rows in one task.
     """
     counts = events.groupBy("record_type").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
+    total = counts.agg(F.sum("count")).scalar()
     return counts.select("record_type", "count", pct(F.col("count"), total).alias("pct"))
 
 
