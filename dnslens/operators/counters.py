@@ -63,21 +63,34 @@ def expiring_counts(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
     return counts.filter(F.col("last_seen") >= F.lit(horizon))
 
 
+def generation_marks(buckets: DataFrame, ttl_us: int) -> DataFrame:
+    """Flag the ttl-wide buckets (b, lo, hi) where a new generation begins.
+
+    Within a bucket, events are less than ttl apart. If bucket b-1 is empty,
+    the previous event is more than ttl before b's first, so a generation
+    starts at b; otherwise it starts there when b-1's last event is more than
+    ttl before b's first. An equi-join with the table shifted by one bucket
+    answers both, with no ordering step.
+    """
+    prev = buckets.select((F.col("b") + 1).alias("b"), F.col("hi").alias("prev_hi"))
+    joined = buckets.join(prev, "b", "left")
+    new_gen = F.col("prev_hi").isNull() | (
+        (F.unix_micros("lo") - F.unix_micros("prev_hi")) > F.lit(ttl_us))
+    return joined.select("b", "lo", "hi", new_gen.alias("new_gen"))
+
+
 def generation_start(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None):
     """(start, latest) of the current generation of the membership sets.
 
     The generation begins after the last gap longer than ttl between
     consecutive event times (at the first event if there is none). Returns
-    (None, None) when there are no events. The per-bucket table has at most
-    span/ttl rows, so ordering it in one window is cheap.
+    (None, None) when there are no events.
     """
     ttl_us = to_micros(ttl)
     src = ev if as_of is None else _until(ev, as_of)
     bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
     buckets = src.groupBy(bucket).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    prev_hi = F.lag("hi").over(Window.orderBy("b"))
-    gap = F.unix_micros("lo") - F.unix_micros(prev_hi)
-    marks = buckets.withColumn("new_gen", prev_hi.isNull() | (gap > F.lit(ttl_us)))
+    marks = generation_marks(buckets, ttl_us)
     row = marks.agg(F.max(F.when(F.col("new_gen"), F.col("lo"))).alias("start"),
                     F.max("hi").alias("latest")).first()
     return from_collected(row["start"]), from_collected(row["latest"])

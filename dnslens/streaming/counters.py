@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dnslens.functions.durations import spark_interval, to_micros
 from dnslens.functions.timecols import from_collected, micros_bucket
-from dnslens.operators.counters import DEFAULT_TTL, dimension_rows
+from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
 from dnslens.sources.store import exists, fs_path, stream_label, write_batch
@@ -137,14 +137,12 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
     """
     from dnslens.functions.durations import to_timedelta
     from dnslens.functions.timecols import as_timestamp
-    from pyspark.sql import Window
     table = spark.read.schema(
         "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string").parquet(path)
     merged = table.groupBy("dimension", "key").agg(F.min("first_ts").alias("lo"), F.max("last_ts").alias("hi"))
     ttl_us = to_micros(ttl)
     buckets = merged.filter(F.col("dimension") == "bucket").select(F.col("key").cast("long").alias("b"), "lo", "hi")
-    prev_hi = F.lag("hi").over(Window.orderBy("b"))
-    marks = buckets.withColumn("new_gen", prev_hi.isNull() | (F.unix_micros("lo") - F.unix_micros(prev_hi) > F.lit(ttl_us)))
+    marks = generation_marks(buckets, ttl_us)
     row = marks.agg(F.max(F.when(F.col("new_gen"), F.col("lo"))).alias("start"),
                     F.max("hi").alias("latest")).first()
     start_ts, latest = from_collected(row["start"]), from_collected(row["latest"])
