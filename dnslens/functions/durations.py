@@ -24,6 +24,7 @@ def to_timedelta(value) -> timedelta:
 
 
 def to_micros(value) -> int:
+    """A duration in whole microseconds."""
     td = to_timedelta(value)
     return (td.days * 86400 + td.seconds) * 1_000_000 + td.microseconds
 

@@ -44,6 +44,7 @@ def in_period(ts: Column, hours, as_of) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, from epoch microseconds."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 

@@ -84,4 +84,5 @@ def from_flat_rows(flat: DataFrame) -> DataFrame:
 
 
 def event_columns(df: DataFrame) -> DataFrame:
+    """Just the typed event columns, in schema order."""
     return df.select(*EVENT_COLUMNS)

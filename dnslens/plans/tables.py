@@ -36,6 +36,7 @@ def report_instant(df: DataFrame, ts_col: str) -> datetime:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -51,6 +51,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext checkpoint folder at spark.checkpoint.dir if it is not set yet."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))

@@ -24,6 +24,7 @@ ARCHIVE_SORT = ["ts", "src_ip", "domain"]
 
 
 def with_month(ev: DataFrame) -> DataFrame:
+    """Add the UTC month partition value (yyyymm) of ts."""
     return ev.withColumn("month", utc_month(F.col("ts")))
 
 
@@ -87,4 +88,5 @@ def merge_into_archive(batch: DataFrame, path: str, label: str | None = None) ->
 
 
 def archive_exists(spark: SparkSession, path: str) -> bool:
+    """Whether an archive has been created at path."""
     return exists(spark, path)

@@ -26,6 +26,7 @@ from dnslens.schemas import EVENT_LOG, FLAT_COLUMNS
 
 
 def retention_cutoff(days, as_of):
+    """The oldest instant kept: as_of minus the retention period (days or a duration)."""
     return as_timestamp(as_of) - to_timedelta(timedelta(days=days) if isinstance(days, (int, float)) else days)
 
 

@@ -43,11 +43,13 @@ def micros_timestamps(spark: SparkSession):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in its file system."""
     fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if absent."""
     fs, p = fs_path(spark, path)
     fs.mkdirs(p)
 
