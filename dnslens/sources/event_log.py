@@ -112,9 +112,10 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     from dnslens.sources.store import exists
     if exists(spark, path):
         raw = spark.read.schema("value string, day date, batch string").text(path)
-        # Only packet_id is needed to skip stored events: parse just that field.
+        # Only packet_id is needed to skip stored events; it is the second key of
+        # every written document, so a path lookup stops reading early.
         seen = raw.filter(F.col("day").isin(days) & (F.col("batch") != label)).select(
-            F.from_json("value", "packet_id long")["packet_id"].alias("packet_id"))
+            F.get_json_object("value", "$.packet_id").cast("long").alias("packet_id"))
         docs = docs.join(seen, "packet_id", "left_anti")
     write_batch(docs.select("doc", "day"), path, ["day"], label, "text")
 
