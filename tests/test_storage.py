@@ -156,3 +156,16 @@ def test_csv_export_single_file(spark, tmp_dir):
     assert lines[1] == "z,9" and lines[2] == '"",3' and lines[3] == '"a,b",3'
     back = export.read_ranking_csv(spark, path, "domain").collect()
     assert [tuple(r) for r in back] == [("z", 9), ("", 3), ("a,b", 3), (' "q"', 1)]
+
+
+def test_flat_store_period_reports_prune_months(spark, tmp_dir):
+    from dnslens.operators import archive_reports as ar
+    flat = spark.read.parquet(os.path.join(data_root(), "odd", "dns_archive.parquet"))
+    path = os.path.join(tmp_dir, "flat")
+    flat_archive.store_flat_rows(flat, path, "loaded")
+    stored = flat_archive.read_flat_store(spark, path)
+    top = ar.archive_top_clients(stored, 10, 24, AS_OF)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "IN (202512,202601)" in plan
+    want = [tuple(r) for r in ar.archive_top_clients(flat, 10, 24, AS_OF).collect()]
+    assert [tuple(r) for r in top.collect()] == want
