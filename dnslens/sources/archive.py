@@ -60,7 +60,7 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFra
     events = with_month(distinct_events(src))
     keys = _stored_keys(spark, path, months, label, span["lo"], span["hi"])
     fresh = events.join(keys, "packet_id", "left_anti")
-    write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT)
+    write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT, rows=span["_n"])
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     return stored.filter(F.col("month").isin(months) & (F.col("batch") == label)).select(*EVENT_COLUMNS)
 

@@ -117,7 +117,7 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
         seen = raw.filter(F.col("day").isin(days) & (F.col("batch") != label)).select(
             F.get_json_object("value", "$.packet_id").cast("long").alias("packet_id"))
         docs = docs.join(seen, "packet_id", "left_anti")
-    write_batch(docs.select("doc", "day"), path, ["day"], label, "text")
+    write_batch(docs.select("doc", "day"), path, ["day"], label, "text", rows=summary["_n"])
 
 
 def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame | None:

@@ -15,7 +15,7 @@ from dnslens.functions.timecols import utc_month
 from dnslens.operators.archive_reports import flat_in_period
 from dnslens.operators.events import distinct_events, to_flat_rows
 from dnslens.schemas import EVENT_COLUMNS, FLAT_COLUMNS, FLAT_ROWS
-from dnslens.sources.store import batch_label, write_batch
+from dnslens.sources.store import batch_label, label_and_summary, write_batch
 
 FLAT_STORE_SCHEMA = T.StructType(FLAT_ROWS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -23,9 +23,11 @@ FLAT_STORE_SCHEMA = T.StructType(FLAT_ROWS.fields + [
 
 def store_flat_rows(flat: DataFrame, path: str, batch: str | None = None) -> None:
     """Append flat rows as they are (repeated rows kept) as one batch."""
-    label = batch or batch_label(flat.select(*FLAT_COLUMNS))
-    rows = flat.select(*FLAT_COLUMNS).withColumn("month", utc_month(F.col("timestamp")))
-    write_batch(rows, path, ["month"], label, "parquet", sort_cols=["timestamp", "src_ip", "domain"])
+    src = flat.select(*FLAT_COLUMNS)
+    label, summary = label_and_summary(src, batch)
+    rows = src.withColumn("month", utc_month(F.col("timestamp")))
+    write_batch(rows, path, ["month"], label, "parquet", sort_cols=["timestamp", "src_ip", "domain"],
+                rows=summary["_n"])
 
 
 def write_flat_archive(ev: DataFrame, path: str, batch: str | None = None) -> None:

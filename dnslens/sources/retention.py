@@ -21,7 +21,7 @@ from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import as_timestamp, utc_day
 from dnslens.sources.archive import ARCHIVE_SCHEMA
 from dnslens.sources.flat_archive import FLAT_STORE_SCHEMA
-from dnslens.sources.store import micros_timestamps
+from dnslens.sources.store import fs_path, micros_timestamps
 from dnslens.schemas import EVENT_LOG, FLAT_COLUMNS
 
 
@@ -34,9 +34,16 @@ def _month_of(dt) -> int:
     return dt.year * 100 + dt.month
 
 
-def _snapshot(kept: DataFrame, out_path: str, partition_col: str, sort_cols: list[str]) -> None:
-    with micros_timestamps(kept.sparkSession):
-        (kept.repartitionByRange(partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
+# Bytes of stored Parquet per range partition (one output file each) in a snapshot.
+SNAPSHOT_BYTES_PER_FILE = 256 * 1024 * 1024
+
+
+def _snapshot(kept: DataFrame, src_path: str, out_path: str, partition_col: str, sort_cols: list[str]) -> None:
+    spark = kept.sparkSession
+    fs, p = fs_path(spark, src_path)
+    files = max(1, -(-int(fs.getContentSummary(p).getLength()) // SNAPSHOT_BYTES_PER_FILE))
+    with micros_timestamps(spark):
+        (kept.repartitionByRange(files, partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
          .write.mode("errorifexists").partitionBy(partition_col, "batch").parquet(out_path))
 
 
@@ -47,7 +54,7 @@ def expire_flat_archive(spark: SparkSession, path: str, out_path: str, days=90,
     cutoff = retention_cutoff(days, as_of)
     stored = spark.read.schema(FLAT_STORE_SCHEMA).parquet(path)
     kept = stored.filter((F.col("month") >= _month_of(cutoff)) & (F.col("timestamp") >= F.lit(cutoff)))
-    _snapshot(kept, out_path, "month", ["timestamp", "src_ip", "domain"])
+    _snapshot(kept, path, out_path, "month", ["timestamp", "src_ip", "domain"])
     return spark.read.schema(FLAT_STORE_SCHEMA).parquet(out_path).select(*FLAT_COLUMNS, "month")
 
 
@@ -56,7 +63,7 @@ def expire_archive(spark: SparkSession, path: str, out_path: str, days=90, as_of
     cutoff = retention_cutoff(days, as_of)
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     kept = stored.filter((F.col("month") >= _month_of(cutoff)) & (F.col("ts") >= F.lit(cutoff)))
-    _snapshot(kept, out_path, "month", ["ts", "src_ip", "domain"])
+    _snapshot(kept, path, out_path, "month", ["ts", "src_ip", "domain"])
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(out_path).drop("batch")
 
 
@@ -80,7 +87,7 @@ def expire_write_log(spark: SparkSession, path: str, out_path: str, days=7, as_o
     cutoff = retention_cutoff(days, as_of)
     stored = spark.read.schema(LOG_STORE_SCHEMA).parquet(path)
     kept = stored.filter((F.col("day") >= F.lit(cutoff.date())) & (F.col("flushed_at") >= F.lit(cutoff)))
-    _snapshot(kept, out_path, "day", ["write_seq"])
+    _snapshot(kept, path, out_path, "day", ["write_seq"])
     return spark.read.schema(LOG_STORE_SCHEMA).parquet(out_path).select(
         "write_seq", "entry_key", "flushed_at", "doc")
 

@@ -75,13 +75,13 @@ def batch_label(df: DataFrame) -> str:
 
 
 def label_and_summary(df: DataFrame, label: str | None, *aggs):
-    """(batch label, row of ``aggs``) from a single pass over ``df``.
+    """(batch label, row of ``aggs`` plus the row count ``_n``) from a single pass over ``df``.
 
     The label is ``label`` when given, else the content fingerprint, computed
     in the same aggregate as the summary.
     """
     if label is not None:
-        return label, df.agg(*aggs).first()
+        return label, df.agg(*aggs, F.count(F.lit(1)).alias("_n")).first()
     row = df.agg(*aggs, *_fingerprint_aggs(df)).first()
     return _label_of(row), row
 
@@ -91,27 +91,36 @@ def stream_label(batch_id: int) -> str:
     return f"s{int(batch_id):012d}"
 
 
+# Rows per range partition (one output file each) when the input size is known.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str, fmt: str,
-                sort_cols: list[str] | None = None, options: dict | None = None) -> None:
+                sort_cols: list[str] | None = None, options: dict | None = None,
+                rows: int | None = None) -> None:
     """Write ``df`` as batch ``label`` of a partitioned store.
 
     Rows are range-partitioned on the partition and sort columns (or a row
     hash when there are no sort columns), so each task writes a contiguous
     slice into few partitions (large files, tight min/max statistics) instead
     of a small file per task and partition, and no partition value is
-    written by a single task.
+    written by a single task. With ``rows`` (an upper bound of the rows
+    written, known from an earlier pass) the number of range partitions is
+    sized to about ROWS_PER_FILE rows each, since adaptive execution can merge
+    small partitions but never splits a range partition.
     """
     spark = df.sparkSession
     make_dirs(spark, path)
     staged = df.withColumn("batch", F.lit(label))
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
+    count = [max(1, -(-int(rows) // ROWS_PER_FILE))] if rows else []
     if partition_cols and not sort_cols:
         # A deterministic row hash splits a large partition value across tasks
         # (the same rows land in the same task if a stage is retried).
         staged = staged.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
-        staged = staged.repartitionByRange(*partition_cols, "_spread").drop("_spread")
+        staged = staged.repartitionByRange(*count, *partition_cols, "_spread").drop("_spread")
     elif order:
-        staged = staged.repartitionByRange(*order).sortWithinPartitions(*order)
+        staged = staged.repartitionByRange(*count, *order).sortWithinPartitions(*order)
     writer = (staged.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols, "batch"))
