@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from dnslens.functions.timecols import utc_day
 from dnslens.operators.packets import capture_stats, filter_traffic, to_events
 from dnslens.sources import archive, event_log
-from dnslens.sources.frames import decode_packets
+from dnslens.sources.frames import decode_with
 from dnslens.session import materialize
 from dnslens.sources.store import batch_label, write_batch
 
@@ -21,17 +21,17 @@ def capture_to_archive(frames: DataFrame, root: str, port_match: str = "dst", po
     documents by day), ``quarantine`` (frames that failed to decode, with the
     reason) and ``capture_stats`` (one row per run). Decoded packets are
     checkpointed once so the Python decoder runs a single time for all four
-    outputs. Rerunning on the same frames reuses the same batch label, so no
+    outputs; failed frames carry their bytes through the decode, so the
+    quarantine needs no join back to the frames. Rerunning on the same frames reuses the same batch label, so no
     store gains duplicates. Returns the run's capture statistics as a dict.
     """
     spark = frames.sparkSession
     src = frames.select("packet_id", "ts", "interface", "link_type", "frame")
     label = label or batch_label(src)
-    decoded = materialize(decode_packets(src))
-    bad = decoded.filter(F.col("decode_error").isNotNull()).select("packet_id", "decode_error")
-    quarantine = src.join(bad, "packet_id").select(
-        "packet_id", "ts", "interface", "link_type", F.octet_length("frame").cast("int").alias("frame_length"),
-        "decode_error", "frame")
+    decoded_all = materialize(decode_with(src, ("link_type", "frame_length", "frame")))
+    quarantine = decoded_all.filter(F.col("decode_error").isNotNull()).select(
+        "packet_id", "ts", "interface", "link_type", "frame_length", "decode_error", "frame")
+    decoded = decoded_all.drop("link_type", "frame_length", "frame")
     write_batch(quarantine.withColumn("day", utc_day(F.col("ts"))), f"{root}/quarantine", ["day"], label, "parquet")
     selected = filter_traffic(decoded, port, protocol, host, interface)
     events = to_events(selected, port_match)

@@ -20,6 +20,7 @@ import struct
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
 
 from dnslens.schemas import PACKETS
 
@@ -220,12 +221,13 @@ def _transport_name(proto):
     return expr.otherwise(F.lit("OTHER"))
 
 
-def header_columns(frames: DataFrame) -> DataFrame:
+def header_columns(frames: DataFrame, passthrough: tuple = ()) -> DataFrame:
     """Native decode of link, network and transport headers.
 
     Adds ip_version, src_ip/dst_ip (IPv4 text; IPv6 as raw bytes in
     _v6src/_v6dst), transport, ports, _payload (the DNS message bytes, TCP
-    length prefix removed, for frames on a DNS port) and _header_error.
+    length prefix removed, for frames on a DNS port) and _header_error, plus
+    the requested pass-through columns (_link_type, _frame_length, _frame).
     """
     h = F.hex(F.col("frame"))
     n = F.octet_length(F.col("frame"))
@@ -291,7 +293,9 @@ def header_columns(frames: DataFrame) -> DataFrame:
     with_dns = F.coalesce(scanned & (udp | tcp) & dns_port & (pl > 0), F.lit(False))
     short = F.col("_link_short") | F.col("_ip_short") | F.col("_l4_short") | F.coalesce(
         with_dns & tcp_short, F.lit(False))
+    extras = {"link_type": F.col("link_type"), "frame_length": F.col("_n"), "frame": F.col("frame")}
     return stage3.select(
+        *[extras[n].alias(f"_{n}") for n in passthrough],
         "packet_id", "ts", "interface", "ip_version",
         F.col("_v4src").alias("src_ip"), F.col("_v4dst").alias("dst_ip"), "_v6src", "_v6dst",
         F.when(F.col("ip_version").isNotNull(), _transport_name(proto)).alias("transport"),
@@ -316,7 +320,7 @@ _OUT_ARROW = pa.schema([
 ])
 
 
-def _dns_batches(batches):
+def _dns_batches(batches, passthrough=()):
     for batch in batches:
         size = batch.num_rows
         payloads = batch.column("_payload").to_pylist()
@@ -357,7 +361,31 @@ def _dns_batches(batches):
             keep(pa.array(has_dns, pa.bool_())),
         ] + [keep(pa.array(cols[k], type=_OUT_ARROW.field(k).type)) for k in _DNS_FIELDS] + [
             pa.array(errors, pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, schema=_OUT_ARROW)
+        names = list(_OUT_ARROW.names)
+        for name in passthrough:
+            col = batch.column(f"_{name}")
+            if name == "frame":
+                # Frame bytes travel on only for rows that failed, for quarantine.
+                col = pc.if_else(failed, col, pa.nulls(size, col.type))
+            arrays.append(col)
+            names.append(name)
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+_PASSTHROUGH = {
+    "link_type": T.StructField("link_type", T.IntegerType()),
+    "frame_length": T.StructField("frame_length", T.IntegerType()),
+    "frame": T.StructField("frame", T.BinaryType()),
+}
+
+
+def decode_with(frames: DataFrame, passthrough: tuple = ()) -> DataFrame:
+    """decode_packets plus pass-through columns of the frame: any of
+    link_type, frame_length and frame (the bytes, kept only for frames that
+    failed to decode). Keeping them on the decoded rows avoids joining the
+    frames back by packet_id, a shuffle of the largest table."""
+    schema = T.StructType(PACKETS.fields + [_PASSTHROUGH[n] for n in passthrough])
+    return header_columns(frames, passthrough).mapInArrow(lambda it: _dns_batches(it, passthrough), schema)
 
 
 def decode_packets(frames: DataFrame) -> DataFrame:
@@ -366,14 +394,10 @@ def decode_packets(frames: DataFrame) -> DataFrame:
     Equivalent to ``decode_frame`` on every frame: headers are decoded with
     Spark expressions and the Python helper parses DNS payloads only.
     """
-    return header_columns(frames).mapInArrow(_dns_batches, PACKETS)
+    return decode_with(frames)
 
 
 def decode_failures(frames: DataFrame) -> DataFrame:
-    """Frames that cannot be decoded, with frame_length and the reason."""
-    decoded = decode_packets(frames).filter(F.col("decode_error").isNotNull()).select(
-        "packet_id", "decode_error")
-    meta = frames.select("packet_id", "ts", "interface", "link_type",
-                         F.octet_length("frame").cast("int").alias("frame_length"))
-    return meta.join(decoded, "packet_id").select(
+    """Frames that cannot be decoded, with frame_length and the reason (no join back to the frames)."""
+    return decode_with(frames, ("link_type", "frame_length")).filter(F.col("decode_error").isNotNull()).select(
         "packet_id", "ts", "interface", "link_type", "frame_length", "decode_error")
