@@ -54,6 +54,15 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def batch_labels(spark: SparkSession, folder: str) -> list[str]:
+    """Batch labels present in a store folder, sorted, from the listing alone (no data read)."""
+    if not exists(spark, folder):
+        return []
+    fs, p = fs_path(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
+
+
 def _fingerprint_aggs(df: DataFrame) -> list:
     h = F.xxhash64(*[F.col(c) for c in df.columns])
     return [F.count(F.lit(1)).alias("_n"), F.bit_xor(h).alias("_x"),

@@ -13,7 +13,7 @@ from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
-from dnslens.sources.store import exists, fs_path, stream_label, write_batch
+from dnslens.sources.store import batch_labels, stream_label, write_batch
 from dnslens.streaming.common import latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
@@ -49,19 +49,10 @@ def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str =
 _DELTAS = "dimension string, key string, count long, last_seen timestamp, batch string"
 
 
-def _labels(spark: SparkSession, folder: str) -> list[str]:
-    """Batch labels present in a store folder, from the listing alone."""
-    if not exists(spark, folder):
-        return []
-    fs, p = fs_path(spark, folder)
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
-
-
 def _current_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{root}/counts"
     table = spark.read.schema(_DELTAS).parquet(folder)
-    bases = [lb for lb in _labels(spark, folder) if lb.startswith("c")]
+    bases = [lb for lb in batch_labels(spark, folder) if lb.startswith("c")]
     if bases:
         base = bases[-1]
         # Deltas folded into the base are pruned by partition and never read.
@@ -83,12 +74,12 @@ def compact_running_counts(spark: SparkSession, root: str) -> str | None:
     counters plus recent batches. Nothing is deleted, and a stream may keep
     writing while this runs: later batches carry higher labels.
     """
-    deltas = [lb for lb in _labels(spark, f"{root}/counts") if lb.startswith("s")]
+    deltas = [lb for lb in batch_labels(spark, f"{root}/counts") if lb.startswith("s")]
     if not deltas:
         return None
     upto = deltas[-1]
     table = spark.read.schema(_DELTAS).parquet(f"{root}/counts")
-    bases = [lb for lb in _labels(spark, f"{root}/counts") if lb.startswith("c")]
+    bases = [lb for lb in batch_labels(spark, f"{root}/counts") if lb.startswith("c")]
     scope = F.col("batch") <= upto
     if bases:
         scope = scope & ((F.col("batch") == bases[-1]) | (F.col("batch") > "s" + bases[-1][1:]))

@@ -12,7 +12,7 @@ from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import from_collected
 from dnslens.operators.recent import newest_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import exists, stream_label, write_batch
+from dnslens.sources.store import batch_labels, stream_label, write_batch
 from dnslens.streaming.common import start
 
 FEED_SCHEMA = T.StructType(EVENTS.fields + [
@@ -20,11 +20,10 @@ FEED_SCHEMA = T.StructType(EVENTS.fields + [
 
 
 def _previous_feed(spark: SparkSession, path: str, label: str) -> DataFrame | None:
-    if not exists(spark, path):
+    earlier = [lb for lb in batch_labels(spark, path) if lb < label]
+    if not earlier:
         return None
-    stored = spark.read.schema(FEED_SCHEMA).parquet(path).filter(F.col("batch") < label)
-    last = stored.agg(F.max("batch")).first()[0]
-    return None if last is None else stored.filter(F.col("batch") == last)
+    return spark.read.schema(FEED_SCHEMA).parquet(path).filter(F.col("batch") == earlier[-1])
 
 
 def recent_feed(events: DataFrame, path: str, checkpoint: str, limit: int = 100, days=7,
@@ -65,7 +64,7 @@ def recent_feed(events: DataFrame, path: str, checkpoint: str, limit: int = 100,
 
 def read_recent_feed(spark: SparkSession, path: str) -> DataFrame:
     """The current feed: the version written by the latest micro-batch."""
+    last = batch_labels(spark, path)[-1]
     stored = spark.read.schema(FEED_SCHEMA).parquet(path)
-    last = stored.agg(F.max("batch")).first()[0]
     return stored.filter(F.col("batch") == last).select(*EVENT_COLUMNS).orderBy(
         F.desc("ts"), F.desc("packet_id"))
