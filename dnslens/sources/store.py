@@ -124,10 +124,13 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
     count = [max(1, -(-int(rows) // ROWS_PER_FILE))] if rows else []
     if partition_cols and not sort_cols:
-        # A deterministic row hash splits a large partition value across tasks
-        # (the same rows land in the same task if a stage is retried).
-        staged = staged.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
-        staged = staged.repartitionByRange(*count, *partition_cols, "_spread").drop("_spread")
+        # Without a sort order, hash partitioning on the partition value plus a
+        # deterministic row-hash bucket splits a large partition value across
+        # tasks (the same rows land in the same task if a stage is retried)
+        # and needs no sampling pass over the input.
+        n = count[0] if count else int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
+        staged = staged.withColumn("_spread", spread).repartition(n, *partition_cols, "_spread").drop("_spread")
     elif order:
         staged = staged.repartitionByRange(*count, *order).sortWithinPartitions(*order)
     writer = (staged.write.mode("overwrite")
