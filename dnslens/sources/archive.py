@@ -15,7 +15,7 @@ from dnslens.functions.timecols import period_bounds, utc_month, in_period, as_t
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import exists, label_and_summary, make_dirs, write_batch
+from dnslens.sources.store import exists, label_and_summary, make_dirs, read_store, write_batch
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -72,7 +72,7 @@ def read_archive(spark: SparkSession, path: str, hours=None, as_of=None) -> Data
     months it overlaps are listed and read, and a ts predicate that reaches
     the Parquet scan.
     """
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    stored = read_store(spark, path, ARCHIVE_SCHEMA)
     if hours is not None:
         lo, hi = period_bounds(hours, as_timestamp(as_of))
         stored = stored.filter(F.col("month").isin(months_between(lo, hi))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from dnslens.functions.timecols import utc_day, utc_iso
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENT_DOC
-from dnslens.sources.store import label_and_summary, write_batch
+from dnslens.sources.store import label_and_summary, partition_values, write_batch
 
 REQUIRED_FIELDS = ("timestamp", "src_ip", "dst_ip", "protocol", "domain", "record_type",
                    "is_query", "is_response")
@@ -109,8 +109,7 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     if not days:
         return
     docs = to_documents(distinct_events(src))
-    from dnslens.sources.store import exists
-    if exists(spark, path):
+    if partition_values(spark, path, "day"):
         raw = spark.read.schema("value string, day date, batch string").text(path)
         # Only packet_id is needed to skip stored events; it is the second key of
         # every written document, so a path lookup stops reading early.
@@ -121,9 +120,8 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
 
 
 def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame | None:
-    """Typed events from a log written by write_event_log, plus day; None when absent."""
-    from dnslens.sources.store import exists
-    if not exists(spark, path):
+    """Typed events from a log written by write_event_log, plus day; None when nothing is stored."""
+    if not partition_values(spark, path, "day"):
         return None
     raw = spark.read.schema("value string, day date, batch string").text(path)
     parsed = F.from_json(F.col("value"), EVENT_DOC)

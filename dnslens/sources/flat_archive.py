@@ -15,7 +15,7 @@ from dnslens.functions.timecols import utc_month
 from dnslens.operators.archive_reports import flat_in_period
 from dnslens.operators.events import distinct_events, to_flat_rows
 from dnslens.schemas import EVENT_COLUMNS, FLAT_COLUMNS, FLAT_ROWS
-from dnslens.sources.store import batch_label, label_and_summary, write_batch
+from dnslens.sources.store import batch_label, label_and_summary, read_store, write_batch
 
 FLAT_STORE_SCHEMA = T.StructType(FLAT_ROWS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -44,5 +44,5 @@ def write_flat_archive(ev: DataFrame, path: str, batch: str | None = None) -> No
 
 def read_flat_store(spark: SparkSession, path: str, hours=None, as_of=None) -> DataFrame:
     """Rows of a flat archive (with month) for a period; month partitions outside it are pruned."""
-    stored = spark.read.schema(FLAT_STORE_SCHEMA).parquet(path)
+    stored = read_store(spark, path, FLAT_STORE_SCHEMA)
     return flat_in_period(stored, hours, as_of).select(*FLAT_COLUMNS, "month")

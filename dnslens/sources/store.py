@@ -54,6 +54,16 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of a partition column present in a store folder, from the listing alone."""
+    if not exists(spark, folder):
+        return []
+    fs, p = fs_path(spark, folder)
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def batch_labels(spark: SparkSession, folder: str) -> list[str]:
     """Batch labels present in a store folder, sorted, from the listing alone (no data read)."""
     if not exists(spark, folder):
@@ -63,6 +73,13 @@ def batch_labels(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
 
 
+def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet store read with its schema; empty (not an error) when nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _fingerprint_aggs(df: DataFrame) -> list:
     h = F.xxhash64(*[F.col(c) for c in df.columns])
     return [F.count(F.lit(1)).alias("_n"), F.bit_xor(h).alias("_x"),

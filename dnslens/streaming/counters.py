@@ -13,7 +13,7 @@ from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
-from dnslens.sources.store import batch_labels, stream_label, write_batch
+from dnslens.sources.store import batch_labels, read_store, stream_label, write_batch
 from dnslens.streaming.common import latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
@@ -51,7 +51,7 @@ _DELTAS = "dimension string, key string, count long, last_seen timestamp, batch
 
 def _current_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{root}/counts"
-    table = spark.read.schema(_DELTAS).parquet(folder)
+    table = read_store(spark, folder, _DELTAS)
     bases = [lb for lb in batch_labels(spark, folder) if lb.startswith("c")]
     if bases:
         base = bases[-1]
@@ -128,8 +128,8 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
     """
     from dnslens.functions.durations import to_timedelta
     from dnslens.functions.timecols import as_timestamp
-    table = spark.read.schema(
-        "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string").parquet(path)
+    table = read_store(spark, path,
+                       "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string")
     merged = table.groupBy("dimension", "key").agg(F.min("first_ts").alias("lo"), F.max("last_ts").alias("hi"))
     ttl_us = to_micros(ttl)
     buckets = merged.filter(F.col("dimension") == "bucket").select(F.col("key").cast("long").alias("b"), "lo", "hi")
@@ -221,7 +221,7 @@ def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DE
 
 def read_expiring_counts(spark: SparkSession, path: str) -> DataFrame:
     """Current live counters from ``stream_expiring_counts`` output (tombstoned keys dropped)."""
-    table = spark.read.schema(_EXPIRING_OUT + ", batch string").parquet(path)
+    table = read_store(spark, path, _EXPIRING_OUT + ", batch string")
     latest = latest_by_label(table, ["dimension", "key"], ["count", "last_seen", "expired"])
     return latest.filter(~F.col("expired")).select("dimension", "key", "count", "last_seen")
 

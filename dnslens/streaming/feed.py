@@ -64,7 +64,9 @@ def recent_feed(events: DataFrame, path: str, checkpoint: str, limit: int = 100,
 
 def read_recent_feed(spark: SparkSession, path: str) -> DataFrame:
     """The current feed: the version written by the latest micro-batch."""
-    last = batch_labels(spark, path)[-1]
+    labels = batch_labels(spark, path)
+    if not labels:
+        return spark.createDataFrame([], EVENTS)
     stored = spark.read.schema(FEED_SCHEMA).parquet(path)
-    return stored.filter(F.col("batch") == last).select(*EVENT_COLUMNS).orderBy(
+    return stored.filter(F.col("batch") == labels[-1]).select(*EVENT_COLUMNS).orderBy(
         F.desc("ts"), F.desc("packet_id"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dnslens.functions.durations import spark_interval, to_micros
 from dnslens.functions.timecols import micros_bucket
 from dnslens.operators.ordering import running_totals
-from dnslens.sources.store import stream_label, write_batch
+from dnslens.sources.store import read_store, stream_label, write_batch
 from dnslens.streaming.common import start
 
 
@@ -41,8 +41,8 @@ def read_stream_traffic_rate(spark: SparkSession, path: str, interval="10 second
     """The closed intervals written so far, with idle intervals as 0 and
     cumulative total, tcp_total and udp_total."""
     us = to_micros(interval)
-    stored = spark.read.schema(
-        "window_start timestamp, window_end timestamp, events long, tcp long, batch string").parquet(path)
+    stored = read_store(spark, path,
+                        "window_start timestamp, window_end timestamp, events long, tcp long, batch string")
     per = stored.groupBy(micros_bucket(F.col("window_start"), us).alias("idx")).agg(
         F.max("events").alias("events"), F.max("tcp").alias("tcp"))
     bounds = per.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()

@@ -169,3 +169,10 @@ def test_flat_store_period_reports_prune_months(spark, tmp_dir):
     assert "PartitionFilters: [" in plan and "IN (202512,202601)" in plan
     want = [tuple(r) for r in ar.archive_top_clients(flat, 10, 24, AS_OF).collect()]
     assert [tuple(r) for r in top.collect()] == want
+
+
+def test_event_log_into_an_existing_empty_folder(spark, events, tmp_dir):
+    assert event_log.read_event_log_store(spark, tmp_dir) is None
+    event_log.write_event_log(events.limit(50), tmp_dir)
+    assert event_log.read_event_log_store(spark, tmp_dir).count() == \
+        events.limit(50).select("packet_id").distinct().count()

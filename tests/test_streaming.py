@@ -263,3 +263,16 @@ def test_compacted_counters_read_the_same(spark, tmp_dir, odd_events):
     got = {(r.dimension, r.key): r["count"] for r in counters.read_running_counts(spark, path).collect()}
     rows = batch_counters.dimension_rows(distinct_events(odd_events)).groupBy("dimension", "key").count().collect()
     assert got == {(r.dimension, r.key): r["count"] for r in rows}
+
+
+def test_readers_of_streams_that_saw_no_data(spark, tmp_dir):
+    os.makedirs(os.path.join(tmp_dir, "live"))
+    stream = spark.readStream.schema(EVENTS).parquet(os.path.join(tmp_dir, "live"))
+    root = os.path.join(tmp_dir, "store")
+    drain(counters.running_counts(stream, root, os.path.join(tmp_dir, "c1"), AVAILABLE_NOW))
+    drain(feed.recent_feed(stream, os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "c2"), 10, 7, AVAILABLE_NOW))
+    assert counters.read_running_counts(spark, root).count() == 0
+    assert feed.read_recent_feed(spark, os.path.join(tmp_dir, "feed")).count() == 0
+    assert archive.read_archive(spark, os.path.join(root, "archive")).count() == 0
+    assert counters.read_expiring_counts(spark, os.path.join(tmp_dir, "none")).count() == 0
+    assert rate.read_stream_traffic_rate(spark, os.path.join(tmp_dir, "none")).count() == 0
