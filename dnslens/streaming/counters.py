@@ -13,8 +13,8 @@ from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
-from dnslens.sources.store import batch_labels, read_store, stream_label, write_batch
-from dnslens.streaming.common import latest_by_label, start
+from dnslens.sources.store import stream_label, write_batch
+from dnslens.streaming.common import compact, current_rows, latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
 
@@ -49,47 +49,20 @@ def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str =
 _DELTAS = "dimension string, key string, count long, last_seen timestamp, batch string"
 
 
-def _current_counts(spark: SparkSession, root: str) -> DataFrame:
-    folder = f"{root}/counts"
-    table = read_store(spark, folder, _DELTAS)
-    bases = [lb for lb in batch_labels(spark, folder) if lb.startswith("c")]
-    if bases:
-        base = bases[-1]
-        # Deltas folded into the base are pruned by partition and never read.
-        table = table.filter((F.col("batch") == base) | (F.col("batch") > "s" + base[1:]))
+def _sum_counts(table: DataFrame) -> DataFrame:
     return table.groupBy("dimension", "key").agg(
         F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
 
 
 def read_running_counts(spark: SparkSession, root: str) -> DataFrame:
     """The current counter table: the latest base plus the deltas written after it, summed."""
-    return _current_counts(spark, root)
+    return current_rows(spark, f"{root}/counts", _DELTAS, _sum_counts)
 
 
 def compact_running_counts(spark: SparkSession, root: str) -> str | None:
-    """Fold every delta written so far into one base version and return its label.
-
-    The base is written under ``c<last batch>``; readers then skip the folded
-    deltas by partition, so reading cost stays proportional to the number of
-    counters plus recent batches. Nothing is deleted, and a stream may keep
-    writing while this runs: later batches carry higher labels.
-    """
-    deltas = [lb for lb in batch_labels(spark, f"{root}/counts") if lb.startswith("s")]
-    if not deltas:
-        return None
-    upto = deltas[-1]
-    table = spark.read.schema(_DELTAS).parquet(f"{root}/counts")
-    bases = [lb for lb in batch_labels(spark, f"{root}/counts") if lb.startswith("c")]
-    scope = F.col("batch") <= upto
-    if bases:
-        scope = scope & ((F.col("batch") == bases[-1]) | (F.col("batch") > "s" + bases[-1][1:]))
-    else:
-        scope = scope & F.col("batch").startswith("s")
-    base = table.filter(scope).groupBy("dimension", "key").agg(
-        F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
-    label = "c" + upto[1:]
-    write_batch(base, f"{root}/counts", [], label, "parquet")
-    return label
+    """Fold every counter delta written so far into one base version and return its label,
+    so reading cost stays proportional to the number of counters plus recent batches."""
+    return compact(spark, f"{root}/counts", _DELTAS, _sum_counts)
 
 
 # ---------------------------------------------------------------- running uniques
@@ -120,6 +93,19 @@ def running_uniques(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_T
     return start(state, write, checkpoint, trigger, mode="update")
 
 
+_MEMBERS = "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string"
+
+
+def _merge_members(table: DataFrame) -> DataFrame:
+    return table.groupBy("dimension", "key").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def compact_running_uniques(spark: SparkSession, path: str) -> str | None:
+    """Fold the membership updates written so far into one base version."""
+    return compact(spark, path, _MEMBERS, _merge_members)
+
+
 def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
     """One row: unique_clients, unique_domains of the current generation.
 
@@ -128,16 +114,16 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
     """
     from dnslens.functions.durations import to_timedelta
     from dnslens.functions.timecols import as_timestamp
-    table = read_store(spark, path,
-                       "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string")
-    merged = table.groupBy("dimension", "key").agg(F.min("first_ts").alias("lo"), F.max("last_ts").alias("hi"))
+    merged = current_rows(spark, path, _MEMBERS, _merge_members)
     ttl_us = to_micros(ttl)
-    buckets = merged.filter(F.col("dimension") == "bucket").select(F.col("key").cast("long").alias("b"), "lo", "hi")
+    buckets = merged.filter(F.col("dimension") == "bucket").select(F.col("key").cast("long").alias("b"),
+                                                                  F.col("first_ts").alias("lo"),
+                                                                  F.col("last_ts").alias("hi"))
     marks = generation_marks(buckets, ttl_us)
     row = marks.agg(F.max(F.when(F.col("new_gen"), F.col("lo"))).alias("start"),
                     F.max("hi").alias("latest")).first()
     start_ts, latest = from_collected(row["start"]), from_collected(row["latest"])
-    members = merged.filter(F.col("dimension") != "bucket")
+    members = merged.filter(F.col("dimension") != "bucket").withColumnRenamed("last_ts", "hi")
     expired = start_ts is None or (as_of is not None and latest < as_timestamp(as_of) - to_timedelta(ttl))
     live = members.limit(0) if expired else members.filter(F.col("hi") >= F.lit(start_ts))
     return live.agg(F.count_if(F.col("dimension") == "client").alias("unique_clients"),
@@ -149,6 +135,12 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
 _EXPIRING_OUT = ("dimension string, key string, count long, last_seen timestamp, "
                  "expired boolean, updated_at timestamp")
 _EXPIRING_STATE = "count long, last_us long"
+_EXPIRING_STORE = _EXPIRING_OUT + ", batch string"
+
+
+def _latest_counters(table: DataFrame) -> DataFrame:
+    # A compacted base sorts before every later batch, so later updates win.
+    return latest_by_label(table, ["dimension", "key"], ["count", "last_seen", "expired", "updated_at"])
 
 
 def _expiring_fn(ttl_us: int):
@@ -221,7 +213,11 @@ def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DE
 
 def read_expiring_counts(spark: SparkSession, path: str) -> DataFrame:
     """Current live counters from ``stream_expiring_counts`` output (tombstoned keys dropped)."""
-    table = read_store(spark, path, _EXPIRING_OUT + ", batch string")
-    latest = latest_by_label(table, ["dimension", "key"], ["count", "last_seen", "expired"])
+    latest = current_rows(spark, path, _EXPIRING_STORE, _latest_counters)
     return latest.filter(~F.col("expired")).select("dimension", "key", "count", "last_seen")
 
+
+def compact_expiring_counts(spark: SparkSession, path: str) -> str | None:
+    """Fold the counter updates written so far into one base version (the latest row per key)."""
+    return compact(spark, path, _EXPIRING_STORE, _latest_counters)
+

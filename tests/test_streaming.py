@@ -113,6 +113,8 @@ def test_running_uniques_equal_batch(spark, tmp_dir, odd_events):
     got = counters.read_running_uniques(spark, path, "12 hours").first()
     want = batch_counters.current_uniques(odd_events, "12 hours", None, expire=False).first()
     assert tuple(got) == tuple(want)
+    assert counters.compact_running_uniques(spark, path).startswith("c")
+    assert tuple(counters.read_running_uniques(spark, path, "12 hours").first()) == tuple(want)
 
 
 def test_recent_feed_equals_batch(spark, tmp_dir, odd_events):
@@ -134,6 +136,9 @@ def test_stream_expiring_counts_run(spark, tmp_dir):
     current = counters.read_expiring_counts(spark, path)
     assert current.count() > 0
     assert current.filter(F.col("count") <= 0).count() == 0
+    before = sorted(map(tuple, current.collect()))
+    counters.compact_expiring_counts(spark, path)
+    assert sorted(map(tuple, counters.read_expiring_counts(spark, path).collect())) == before
 
 
 def test_stream_rate_windows_match_batch_counts(spark, tmp_dir, odd_events):
