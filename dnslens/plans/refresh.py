@@ -35,8 +35,9 @@ def refresh_reports(ev: DataFrame, out_root: str, as_of=None) -> DataFrame:
     """Write every report table under ``<out_root>/as_of=<stamp>/<report>``.
 
     The events are checkpointed once, so all reports see the same snapshot
-    and the input is read a single time. Returns (report, rows, path) of
-    what was written.
+    and the input is read a single time. A snapshot folder that already
+    exists is never replaced (refreshing the same instant twice raises).
+    Returns (report, rows, path) of what was written.
     """
     as_of = as_timestamp(as_of)
     stamp = as_of.strftime("%Y%m%dT%H%M%S")
@@ -44,7 +45,7 @@ def refresh_reports(ev: DataFrame, out_root: str, as_of=None) -> DataFrame:
     written = []
     for name, table in report_tables(snapshot, as_of).items():
         path = f"{out_root.rstrip('/')}/as_of={stamp}/{name}"
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         written.append((name, snapshot.sparkSession.read.parquet(path).count(), path))
     return snapshot.sparkSession.createDataFrame(written, "report string, rows long, path string")
 
