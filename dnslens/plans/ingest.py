@@ -37,6 +37,6 @@ def capture_to_archive(frames: DataFrame, root: str, port_match: str = "dst", po
     events = to_events(selected, port_match)
     archive.write_archive(events, f"{root}/archive", label)
     event_log.write_event_log(events, f"{root}/event_log", label)
-    stats = capture_stats(decoded, port_match).withColumn("run", F.lit(label))
-    stats.write.mode("overwrite").parquet(f"{root}/capture_stats/run={label}")
+    stats = capture_stats(decoded, port_match)
+    write_batch(stats, f"{root}/capture_stats", [], label, "parquet")
     return stats.first().asDict()
