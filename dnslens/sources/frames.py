@@ -1,8 +1,11 @@
 """Decoding captured link-layer frames into packet headers and DNS sections.
 
-The decoder is a small per-frame helper run inside ``mapInArrow``: Spark
-partitions the frames and each Python worker decodes whole Arrow batches, so
-the job is narrow (no shuffle) and scales with the number of executors.
+The distributed job (``decode_packets``) reads link, IP and transport
+headers with built-in Spark byte expressions and hands only DNS payloads to a
+small Python parser inside ``mapInArrow`` (name compression needs a loop).
+The job is narrow (no shuffle) and scales with the number of executors.
+``decode_frame`` is the same decoding for one frame in plain Python, for
+ad-hoc use and as the reference the distributed job is tested against.
 
 Supported: link types 1 (Ethernet, at most one 802.1Q tag) and 113 (Linux
 cooked capture); IPv4 (header length from IHL) and IPv6 (fixed 40-byte
@@ -135,7 +138,7 @@ def _link_payload(link_type: int, frame: bytes) -> tuple[int | None, int]:
 
 
 def decode_frame(link_type: int, frame: bytes) -> dict:
-    """One frame → the packet columns after ``interface`` (absent layers are None)."""
+    """One frame → the packet columns after ``interface`` (absent layers are None), in plain Python."""
     out = {"ip_version": None, "src_ip": None, "dst_ip": None, "transport": None,
            "src_port": None, "dst_port": None, "has_dns": False, "dns_id": None, "qr": None,
            "opcode": None, "rcode": None, "ancount": None, "questions": None,
