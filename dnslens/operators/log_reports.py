@@ -17,7 +17,7 @@ from dnslens.sources.event_log import valid_documents
 def log_period_stats(log: DataFrame, periods=DEFAULT_PERIODS, as_of=None) -> DataFrame:
     """Per period of flush time: total_queries, unique_clients, unique_domains,
     tcp_count, udp_count, tcp_pct; empty periods included."""
-    return period_summaries(valid_documents(log), periods, as_of, ts_col="flushed_at")
+    return period_summaries(valid_documents(log), periods, as_of, ts_col="flushed_at", key_col="entry_key")
 
 
 def log_period_record_types(log: DataFrame, hours=24, as_of=None) -> DataFrame:

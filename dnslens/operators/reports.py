@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from dnslens.functions.timecols import in_period, pct, safe_ratio
-from dnslens.operators.events import distinct_events, events_in_period, lookback
+from dnslens.operators.events import events_in_period, lookback
 from dnslens.operators.ordering import number_rows
 
 DEFAULT_PERIODS = (1, 6, 24, 48)
@@ -124,13 +124,28 @@ def _is_tcp():
     return F.coalesce(F.col("protocol") == "TCP", F.lit(False))
 
 
+def _keyed(ev: DataFrame, kinds: dict) -> DataFrame:
+    """One row per distinct (kind, key): the event itself keyed by packet_id
+    (so copies collapse) and each listed member column, with a TCP flag.
+    One aggregate, partial on every map task, replaces a de-duplication
+    shuffle followed by distinct counts."""
+    parts = [F.struct(F.lit("event").alias("kind"), F.col("packet_id").cast("string").alias("key"),
+                      _is_tcp().alias("tcp"))]
+    parts += [F.struct(F.lit(k).alias("kind"), F.col(c).alias("key"), F.lit(False).alias("tcp"))
+              for k, c in kinds.items()]
+    rows = ev.select(F.explode(F.array(*parts)).alias("m")).filter(F.col("m.key").isNotNull())
+    return rows.groupBy("m.kind", "m.key").agg(F.max("m.tcp").alias("tcp"))
+
+
 def overview(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
     """Headline row: unique_clients, unique_domains, total_queries, tcp_pct."""
-    agg = events_in_period(ev, hours, as_of, ["src_ip", "domain", "protocol"]).agg(
-        F.count_distinct("src_ip").alias("unique_clients"),
-        F.count_distinct("domain").alias("unique_domains"),
-        F.count(F.lit(1)).alias("total_queries"),
-        F.count_if(_is_tcp()).alias("_tcp"))
+    keyed = _keyed(lookback(ev, hours, as_of), {"client": "src_ip", "domain": "domain"})
+    kind = F.col("kind")
+    agg = keyed.agg(
+        F.count_if(kind == "client").alias("unique_clients"),
+        F.count_if(kind == "domain").alias("unique_domains"),
+        F.count_if(kind == "event").alias("total_queries"),
+        F.count_if((kind == "event") & F.col("tcp")).alias("_tcp"))
     return agg.select("unique_clients", "unique_domains", "total_queries",
                       pct(F.col("_tcp"), F.col("total_queries")).alias("tcp_pct"))
 
@@ -148,8 +163,9 @@ def protocol_split(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
 
 
 def _summary(ev: DataFrame, col: str, n_name: str, mean_name: str, hours, as_of) -> DataFrame:
-    agg = events_in_period(ev, hours, as_of, [col]).agg(
-        F.count_distinct(col).alias(n_name), F.count(F.lit(1)).alias("total_queries"))
+    keyed = _keyed(lookback(ev, hours, as_of), {"member": col})
+    agg = keyed.agg(F.count_if(F.col("kind") == "member").alias(n_name),
+                    F.count_if(F.col("kind") == "event").alias("total_queries"))
     return agg.select(n_name, "total_queries",
                       safe_ratio(F.col("total_queries"), F.col(n_name)).alias(mean_name))
 
@@ -164,30 +180,29 @@ def domain_summary(ev: DataFrame, hours=None, as_of=None) -> DataFrame:
     return _summary(ev, "domain", "domains", "mean_per_domain", hours, as_of)
 
 
-def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts") -> DataFrame:
+def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts",
+                     key_col: str = "packet_id") -> DataFrame:
     """One row per period, also when empty: hours, total_queries,
     unique_clients, unique_domains, tcp_count, udp_count, tcp_pct.
 
-    ``events`` must already hold one row per event. The widest period is
-    filtered at the scan. A client (or domain) is in a period exactly when its
-    latest time in the widest period is, so one aggregate of max(time) per
-    member replaces a distinct count per period. Event rows and member rows
-    then meet in one final single-row aggregate of conditional counts, and a
-    stack turns it into one row per period, so empty periods get zeros
-    without a join.
+    Rows of ``events`` that share ``key_col`` are copies of one event. The
+    widest period is filtered at the scan, then each row becomes three keyed
+    rows (the event, its client, its domain) and one aggregate keeps the
+    latest time per key: copies of an event collapse, and a client or domain
+    is in a period exactly when its latest time is. A final single-row
+    aggregate of conditional counts and a stack give one row per period, so
+    empty periods get zeros without a join, in a single shuffle.
     """
     periods = sorted({int(h) for h in periods})
     if not periods:
         raise ValueError("at least one period is required")
     scoped = lookback(events, max(periods), as_of, ts_col)
-    t = F.col(ts_col)
-    members = scoped.select(t.alias("t"), F.explode(F.array(
-        F.struct(F.lit("client").alias("kind"), F.col("src_ip").alias("key")),
-        F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("key")))).alias("m")
-    ).filter(F.col("m.key").isNotNull()).groupBy("m.kind", "m.key").agg(F.max("t").alias("t")).select(
-        "kind", "t", F.lit(False).alias("tcp"))
-    event_rows = scoped.select(F.lit("event").alias("kind"), t.alias("t"), _is_tcp().alias("tcp"))
-    rows = event_rows.unionByName(members)
+    keyed = scoped.select(F.col(ts_col).alias("t"), F.explode(F.array(
+        F.struct(F.lit("event").alias("kind"), F.col(key_col).cast("string").alias("key"), _is_tcp().alias("tcp")),
+        F.struct(F.lit("client").alias("kind"), F.col("src_ip").alias("key"), F.lit(False).alias("tcp")),
+        F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("key"), F.lit(False).alias("tcp")),
+    )).alias("m")).filter(F.col("m.key").isNotNull())
+    rows = keyed.groupBy("m.kind", "m.key").agg(F.max("t").alias("t"), F.max("m.tcp").alias("tcp"))
     aggs = []
     for h in periods:
         inside = in_period(F.col("t"), h, as_of)
@@ -208,8 +223,7 @@ def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts") -> D
 
 def period_stats(ev: DataFrame, periods=DEFAULT_PERIODS, as_of=None) -> DataFrame:
     """Traffic summary for each lookback period (1, 6, 24 and 48 hours by default)."""
-    scoped = lookback(ev, max(int(h) for h in periods), as_of)
-    return period_summaries(distinct_events(scoped, ["ts", "src_ip", "domain", "protocol"]), periods, as_of)
+    return period_summaries(ev, periods, as_of)
 
 
 def type_mix(events: DataFrame) -> DataFrame:
