@@ -69,3 +69,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, reports.ranked_domains(ev).collect()))
     b = sorted(map(tuple, reports.ranked_domains(ev.repartition(13)).collect()))
     assert a == b
+
+
+def test_heavy_copies_and_a_hot_key_count_once(spark):
+    # Rows below are made up for the test: one event delivered 1000 times, a hot domain, a TCP event.
+    rows = [event(1, AS_OF, ip="10.0.0.1", dom="hot.example")] * 1000
+    rows += [event(i, AS_OF - timedelta(minutes=i), ip=f"10.0.0.{i % 3}", dom="hot.example") for i in range(2, 40)]
+    rows += [event(99, AS_OF, ip="10.0.0.7", dom="other.example", proto="TCP")]
+    df = spark.createDataFrame(rows, EVENTS).repartition(9)
+    o = reports.overview(df).first()
+    assert (o.unique_clients, o.unique_domains, o.total_queries) == (4, 2, 40)
+    assert abs(o.tcp_pct - 100.0 / 40) < 1e-9
+    assert tuple(reports.client_summary(df).first())[:2] == (4, 40)
+    assert {r.domain: r["count"] for r in reports.domain_counts(df).collect()} == \
+        {"hot.example": 39, "other.example": 1}
+    periods = {r.hours: r.total_queries for r in reports.period_stats(df, as_of=AS_OF).collect()}
+    assert periods == {1: 40, 6: 40, 24: 40, 48: 40}
+    assert [tuple(r) for r in reports.top_domains(df, 1).collect()] == [("hot.example", 39)]
