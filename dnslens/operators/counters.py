@@ -27,10 +27,10 @@ from dnslens.operators.reports import DIMENSIONS, top_by
 DEFAULT_TTL = timedelta(days=30)
 
 
-def dimension_rows(ev: DataFrame) -> DataFrame:
+def dimension_rows(ev: DataFrame, dimensions=tuple(DIMENSIONS)) -> DataFrame:
     """One row per event and dimension → dimension, key, ts."""
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("key"))
-                      for d, (c, _) in DIMENSIONS.items()])
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(DIMENSIONS[d][0]).alias("key"))
+                      for d in dimensions])
     return ev.select("ts", F.explode(pairs).alias("d")).select("d.dimension", "d.key", "ts")
 
 
@@ -38,16 +38,18 @@ def _until(ev: DataFrame, as_of) -> DataFrame:
     return ev.filter(F.col("ts") <= F.lit(as_timestamp(as_of)))
 
 
-def expiring_counts(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
+def expiring_counts(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None, dimensions=tuple(DIMENSIONS)) -> DataFrame:
     """Live counters → dimension, key, count, last_seen.
 
     For each key its events (ts <= as_of) form lives separated by gaps longer
     than ttl; a live key reports the size and the latest time of its current
-    life.
+    life. ``dimensions`` limits the work to some of client, domain, type and
+    protocol.
     """
     as_of = as_timestamp(as_of)
     ttl_us = to_micros(ttl)
-    rows = dimension_rows(distinct_events(_until(ev, as_of), ["ts", "src_ip", "domain", "record_type", "protocol"]))
+    cols = ["ts"] + [DIMENSIONS[d][0] for d in dimensions]
+    rows = dimension_rows(distinct_events(_until(ev, as_of), cols), dimensions)
     bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
     buckets = rows.groupBy("dimension", "key", bucket).agg(
         F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"))
@@ -114,7 +116,7 @@ def current_uniques(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None, expire: bool = T
 
 
 def _live(ev, dimension, ttl, as_of):
-    return expiring_counts(ev, ttl, as_of).filter(F.col("dimension") == dimension)
+    return expiring_counts(ev, ttl, as_of, (dimension,))
 
 
 def live_top_clients(ev: DataFrame, limit: int = 10, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
