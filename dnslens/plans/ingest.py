@@ -40,3 +40,19 @@ def capture_to_archive(frames: DataFrame, root: str, port_match: str = "dst", po
     stats = capture_stats(decoded, port_match)
     write_batch(stats, f"{root}/capture_stats", [], label, "parquet")
     return stats.first().asDict()
+
+
+def read_capture_stats(spark, root: str) -> DataFrame:
+    """Capture statistics recorded by each ingest run under ``root``: run label plus the counts."""
+    from dnslens.sources.store import read_store
+    schema = ("total_packets long, dns_packets long, tcp_count long, udp_count long, errors long, "
+              "batch string")
+    return read_store(spark, f"{root}/capture_stats", schema).withColumnRenamed("batch", "run")
+
+
+def read_quarantine(spark, root: str) -> DataFrame:
+    """Frames that failed to decode in the ingest runs under ``root``, with their reason and bytes."""
+    from dnslens.sources.store import read_store
+    schema = ("packet_id long, ts timestamp, interface string, link_type int, frame_length int, "
+              "decode_error string, frame binary, day date, batch string")
+    return read_store(spark, f"{root}/quarantine", schema).drop("day", "batch")

@@ -212,7 +212,11 @@ def test_capture_files_stream_into_the_archive(spark, tmp_dir):
     stored = archive.read_archive(spark, os.path.join(out, "archive")).collect()
     assert len(stored) == 6 and len({r.packet_id for r in stored}) == 6
     assert {r.domain for r in stored} == {"www.example.com"}
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
+    from dnslens.plans.ingest import read_capture_stats, read_quarantine
+    quarantined = read_quarantine(spark, out).collect()
+    assert len(quarantined) == 3 and all(r.frame_length == 30 and len(r.frame) == 30 for r in quarantined)
+    stats = read_capture_stats(spark, out).collect()
+    assert sorted((r.total_packets, r.dns_packets, r.errors) for r in stats) == [(3, 2, 1)] * 3
 
 
 def test_expired_keys_get_tombstones(spark, tmp_dir):
