@@ -144,7 +144,7 @@ def test_read_captures_tree(spark, tmp_dir):
     assert first[1].ts.replace(tzinfo=timezone.utc).astimezone(timezone.utc).microsecond == 7
 
 
-def test_read_captures_job_equals_frames(spark):
+def test_decoded_table_has_good_frames_and_non_pcap_is_rejected(spark):
     from tests.conftest import data_root
     frames = spark.read.parquet(os.path.join(data_root(), "sf0.001", "capture_frames.parquet"))
     assert decode_packets(frames).filter(F.col("decode_error").isNull()).count() > 0
