@@ -150,7 +150,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str = "do
              .groupBy("class_key").agg(F.min("doc_id").alias("class_id")))
     similar_texts = (linked.groupBy("text_key").agg(F.sum("links").alias("links"))
                      .join(joined, "text_key").join(first, "class_key"))
-    classes = (texts.join(similar_texts, "text_key", "left")
+    # As a table of its own, so that Spark may split a text with very many copies in the join below.
+    classes = materialize(texts.join(similar_texts, "text_key", "left")
                .select("text_key", F.coalesce("class_key", "text_key").alias("class_key"),
                        F.coalesce("class_id", "doc_id").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))

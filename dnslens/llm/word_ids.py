@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN = re.compile("[\x21-\x7e\xa1-\xac\xae-ɏ]+")
-MOST_WORDS, MOST_RUNS = 400_000, 1_000_000
+MOST_WORDS, MOST_RUNS = 600_000, 1_200_000
 
 
 def _byte_letters() -> dict[int, str]:
