@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnslens.llm.spans import count_kind, match_spans, matches_of, no_spans, spans_text
-from dnslens.session import scratch_path
+from dnslens.session import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,9 @@ def scan_history(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = B
         blobs = blobs.join(known.filter(F.col("rules") == version).select("blob"), "blob", "left_anti")
     (scan(blobs, "body", rules, "spans").select("blob", F.lit(version).alias("rules"), "spans")
      .write.mode("append").parquet(ledger))
-    # Contents without findings need no join partner.
-    found = (spark.read.parquet(ledger).filter((F.col("rules") == version) & (F.size("spans") > 0))
-             .select("blob", "spans").dropDuplicates(["blob"]))
+    # Contents without findings need no join partner. As a table of its own, Spark may split a content with very many copies.
+    found = materialize(spark.read.parquet(ledger).filter((F.col("rules") == version) & (F.size("spans") > 0))
+                        .select("blob", "spans").dropDuplicates(["blob"]))
     paths = docs.select(F.col(key), F.unhex(F.sha2(body, 256)).alias("blob"))
     return (paths.join(found, "blob", "left")
             .select(key, "blob", F.coalesce("spans", no_spans()).alias("spans")))
