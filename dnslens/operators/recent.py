@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from dnslens.functions.timecols import from_collected, utc_iso
+from dnslens.functions.timecols import utc_iso
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS
 
@@ -31,12 +31,13 @@ def newest_events(ev: DataFrame, limit: int = 100, ts_col: str = "ts", id_col: s
     if limit == 0:
         return ev.limit(0)
     order = [F.desc(ts_col), F.desc(id_col)]
+    # Keys are compared in the driver as epoch microseconds: local times repeat when clocks go back.
     keys = ev.select(ts_col, id_col)
     found: set = set()
     below = None
     while len(found) < limit:
         scope = keys if below is None else keys.filter(_key_below(ts_col, id_col, *below))
-        batch = [(r[0], r[1]) for r in scope.orderBy(*order).limit(limit).collect()]
+        batch = [(r[0], r[1]) for r in scope.orderBy(*order).limit(limit).select(F.unix_micros(ts_col), id_col).collect()]
         found.update(batch)
         if len(batch) < limit:
             break
@@ -44,14 +45,13 @@ def newest_events(ev: DataFrame, limit: int = 100, ts_col: str = "ts", id_col: s
     if not found:
         return ev.limit(0)
     c_ts, c_id = sorted(found, reverse=True)[:limit][-1]
-    c_ts = from_collected(c_ts)
-    at_or_above = (F.col(ts_col) >= F.lit(c_ts)) & (
-        (F.col(ts_col) > F.lit(c_ts)) | (F.col(id_col) >= F.lit(c_id)))
+    cutoff = F.timestamp_micros(F.lit(c_ts))
+    at_or_above = (F.col(ts_col) >= cutoff) & ((F.col(ts_col) > cutoff) | (F.col(id_col) >= F.lit(c_id)))
     return distinct_events(ev.filter(at_or_above)).orderBy(*order).limit(limit)
 
 
-def _key_below(ts_col: str, id_col: str, ts, pid) -> Column:
-    t = F.lit(from_collected(ts))
+def _key_below(ts_col: str, id_col: str, micros: int, pid) -> Column:
+    t = F.timestamp_micros(F.lit(micros))
     return (F.col(ts_col) <= t) & ((F.col(ts_col) < t) | (F.col(id_col) < F.lit(pid)))
 
 

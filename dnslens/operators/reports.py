@@ -193,6 +193,8 @@ def period_summaries(events: DataFrame, periods, as_of, ts_col: str = "ts",
     aggregate of conditional counts and a stack give one row per period, so
     empty periods get zeros without a join, in a single shuffle.
     """
+    if any(h != int(h) for h in periods):
+        raise ValueError("periods are whole hours")
     periods = sorted({int(h) for h in periods})
     if not periods:
         raise ValueError("at least one period is required")

@@ -54,10 +54,9 @@ def refresh_on_trigger(events: DataFrame, archive_path: str, out_root: str, chec
                        trigger: str = "180 seconds") -> StreamingQuery:
     """Archive streamed events and, on every trigger, refresh all report
     tables from the archive at the trigger's wall-clock instant."""
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame, label: str) -> None:
         from datetime import datetime, timezone
-        from dnslens.sources.store import stream_label
-        archive.write_archive(batch, archive_path, stream_label(batch_id))
+        archive.write_archive(batch, archive_path, label)
         spark = batch.sparkSession
         refresh_reports(archive.read_archive(spark, archive_path), out_root, datetime.now(timezone.utc))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators import reports
+from dnslens.plans import ingest
 from dnslens.plans.tables import read_table, report_instant
 from dnslens.session import scratch_path
 from dnslens.sources import archive, event_log, export, flat_archive, retention
@@ -15,11 +16,10 @@ from dnslens.sources.frames import decode_packets as _decode_packets
 
 
 def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive dns_events (twice, to show a rewrite adds nothing) and read it back."""
+    """Archive dns_events and read it back."""
     path = scratch_path(spark, "archive")
     ev = read_table(spark, data_dir, "dns_events")
     archive.write_archive(ev, path)
-    archive.write_archive(ev, path)
     return archive.read_archive(spark, path)
 
 
@@ -34,20 +34,18 @@ def read_archive(spark: SparkSession, data_dir: str, hours=None, as_of=None) ->
 
 
 def write_flat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append dns_events to the flat archive (twice) and read it back."""
+    """Append dns_events to the flat archive and read it back."""
     path = scratch_path(spark, "flat-archive")
     ev = read_table(spark, data_dir, "dns_events")
     flat_archive.write_flat_archive(ev, path)
-    flat_archive.write_flat_archive(ev, path)
     return flat_archive.read_flat_store(spark, path)
 
 
 def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store dns_events as JSON documents (twice) and read the log back."""
+    """Store dns_events as JSON documents and read the log back."""
     path = scratch_path(spark, "event-log")
     ev = read_table(spark, data_dir, "dns_events")
     event_log.write_event_log(ev, path)
-    event_log.write_event_log(ev, path)
     return event_log.read_event_log_store(spark, path)
 
 
@@ -99,12 +97,23 @@ def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decode_failures(read_table(spark, data_dir, "capture_frames"))
 
 
-def capture_to_archive(spark: SparkSession, data_dir: str, port_match="dst", port=53) -> DataFrame:
-    """Run the capture ingest job over capture_frames (twice) and read the archive back."""
-    from dnslens.plans.ingest import capture_to_archive as run
+def _ingest(spark: SparkSession, data_dir: str, port_match="dst", port=53) -> str:
     root = scratch_path(spark, "ingest")
-    frames = read_table(spark, data_dir, "capture_frames")
-    run(frames, root, port_match=port_match, port=port)
-    run(frames, root, port_match=port_match, port=port)
-    return archive.read_archive(spark, f"{root}/archive")
+    ingest.capture_to_archive(read_table(spark, data_dir, "capture_frames"), root, port_match=port_match, port=port)
+    return root
+
+
+def capture_to_archive(spark: SparkSession, data_dir: str, port_match="dst", port=53) -> DataFrame:
+    """Run the capture ingest job over capture_frames and read the archive back."""
+    return archive.read_archive(spark, f"{_ingest(spark, data_dir, port_match, port)}/archive")
+
+
+def capture_to_archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that one run of the capture ingest job recorded."""
+    return ingest.read_capture_stats(spark, _ingest(spark, data_dir)).drop("run")
+
 
+def quarantine_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames that one run of the capture ingest job could not decode, with their reason."""
+    return ingest.read_quarantine(spark, _ingest(spark, data_dir)).select(
+        "packet_id", "ts", "interface", "link_type", "frame", "decode_error")

@@ -29,6 +29,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
 
 
+def is_one_object(doc: Column) -> Column:
+    """Whether the text is one JSON object and nothing else. The JSON functions stop reading after the first value,
+    so the text is also read as the only element of an array and as a field that another one follows."""
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    ended = F.get_json_object(F.concat(F.lit('{"d":'), doc, F.lit(',"e":1}')), "$.e") == "1"
+    return F.json_object_keys(doc).isNotNull() & F.coalesce(alone & ended, F.lit(False))
+
+
 def parse_documents(doc: Column) -> tuple[Column, Column]:
     """(parsed struct, status) of document text; status is 'ok', 'missing',
     'corrupt' (not one JSON object) or 'incomplete' (a required field is
@@ -39,7 +47,7 @@ def parse_documents(doc: Column) -> tuple[Column, Column]:
     for f in REQUIRED_FIELDS:
         complete = complete & parsed[f].isNotNull()
     status = (F.when(doc.isNull(), F.lit("missing"))
-              .when(F.json_object_keys(doc).isNull(), F.lit("corrupt"))
+              .when(~is_one_object(doc), F.lit("corrupt"))
               .when(~complete, F.lit("incomplete"))
               .otherwise(F.lit("ok")))
     return parsed, status

@@ -16,8 +16,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "nullValue": ""}
-# Rankings hold no nulls; a marker that never occurs keeps "" from reading as null.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# Rankings hold no nulls; a marker longer than any DNS name keeps every name from reading as null. Names may hold line breaks.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "null" * 100, "multiLine": "true"}
 
 # File name prefixes of the two exports.
 CLIENT_PREFIX = "clientes_dns"

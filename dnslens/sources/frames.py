@@ -34,7 +34,6 @@ ETH_IPV6 = 0x86DD
 ETH_VLAN = 0x8100
 DNS_PORTS = (53, 5353)
 TRANSPORTS = {6: "TCP", 17: "UDP", 1: "ICMP", 58: "ICMP"}
-MAX_POINTER_HOPS = 64
 
 
 class Truncated(Exception):
@@ -54,7 +53,6 @@ def read_name(msg: bytes, pos: int) -> tuple[bytes, int]:
     """A possibly compressed name at ``pos`` → (dotted bytes with trailing dot, next position)."""
     labels = []
     end = None
-    hops = 0
     visited = set()
     while True:
         _need(msg, pos + 1)
@@ -64,8 +62,7 @@ def read_name(msg: bytes, pos: int) -> tuple[bytes, int]:
             target = ((length & 0x3F) << 8) | msg[pos + 1]
             if end is None:
                 end = pos + 2
-            hops += 1
-            if target in visited or hops > MAX_POINTER_HOPS:
+            if target in visited:
                 raise PointerLoop("compression pointer loop")
             visited.add(target)
             pos = target

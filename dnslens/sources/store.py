@@ -112,9 +112,18 @@ def label_and_summary(df: DataFrame, label: str | None, *aggs):
     return _label_of(row), row
 
 
-def stream_label(batch_id: int) -> str:
-    """Batch label of a streaming micro-batch."""
-    return f"s{int(batch_id):012d}"
+def stream_label(batch_id: int, stream_id: str) -> str:
+    """Batch label of a streaming micro-batch: in order within a stream, and different between streams."""
+    return f"s{int(batch_id):012d}-{stream_id[:13]}"
+
+
+def require_own_store(spark: SparkSession, folder: str, label: str) -> None:
+    """Raise if another stream has written to a store whose batches build on each other."""
+    stream = label.partition("-")[2]
+    others = {lb.partition("-")[2] for lb in batch_labels(spark, folder)} - {stream}
+    if others:
+        raise ValueError(f"{folder} belongs to another stream ({', '.join(sorted(others))}); use a folder of its own, "
+                         "or the checkpoint it was written with")
 
 
 # Rows per range partition (one output file each) when the input size is known.

@@ -13,7 +13,7 @@ from dnslens.functions.timecols import from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
-from dnslens.sources.store import stream_label, write_batch
+from dnslens.sources.store import require_own_store, write_batch
 from dnslens.streaming.common import compact, current_rows, latest_by_label, start
 
 # ---------------------------------------------------------------- running counts
@@ -34,8 +34,8 @@ def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str =
     """
     src = events.select(*EVENT_COLUMNS)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        label = stream_label(batch_id)
+    def update(batch: DataFrame, label: str) -> None:
+        require_own_store(batch.sparkSession, f"{root}/counts", label)
         added = archive.write_archive(batch, f"{root}/archive", label)
         if added is None:
             return
@@ -87,8 +87,9 @@ def running_uniques(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_T
         F.struct(F.lit("bucket").alias("dimension"), bucket.alias("key")))).alias("m"))
     state = rows.groupBy("m.dimension", "m.key").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, [], stream_label(batch_id), "parquet")
+    def write(batch: DataFrame, label: str) -> None:
+        require_own_store(batch.sparkSession, path, label)
+        write_batch(batch, path, [], label, "parquet")
 
     return start(state, write, checkpoint, trigger, mode="update")
 
@@ -205,8 +206,9 @@ def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DE
         _expiring_fn(to_micros(ttl)), _EXPIRING_OUT, _EXPIRING_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, [], stream_label(batch_id), "parquet")
+    def write(batch: DataFrame, label: str) -> None:
+        require_own_store(batch.sparkSession, path, label)
+        write_batch(batch, path, [], label, "parquet")
 
     return start(out, write, checkpoint, trigger, mode="update")
 

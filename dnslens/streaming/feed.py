@@ -12,7 +12,7 @@ from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import from_collected
 from dnslens.operators.recent import newest_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import batch_labels, stream_label, write_batch
+from dnslens.sources.store import batch_labels, require_own_store, write_batch
 from dnslens.streaming.common import start
 
 FEED_SCHEMA = T.StructType(EVENTS.fields + [
@@ -39,9 +39,9 @@ def recent_feed(events: DataFrame, path: str, checkpoint: str, limit: int = 100,
     window = to_timedelta(timedelta(days=days) if isinstance(days, (int, float)) else days)
     src = events.select(*EVENT_COLUMNS)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        label = stream_label(batch_id)
+        require_own_store(spark, path, label)
         prev = _previous_feed(spark, path, label)
         cand = newest_events(batch, limit)
         prev_as_of = None

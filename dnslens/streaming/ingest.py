@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dnslens.operators.packets import filter_traffic, to_events
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive, event_log
-from dnslens.sources.store import stream_label
 from dnslens.streaming.common import start
 
 SINKS = ("archive", "event_log")
@@ -28,8 +27,8 @@ def stream_ingest(packets: DataFrame, root: str, checkpoint: str, trigger: str =
     selected = packets if port is None else filter_traffic(packets, port)
     events = to_events(selected, port_match)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        archive.write_archive(batch, f"{root}/archive", stream_label(batch_id))
+    def write(batch: DataFrame, label: str) -> None:
+        archive.write_archive(batch, f"{root}/archive", label)
 
     return start(events, write, checkpoint, trigger, name=None)
 
@@ -45,8 +44,7 @@ def stream_fanout(events: DataFrame, root: str, checkpoint: str, sinks=SINKS,
             raise ValueError(f"unknown sink {s!r}; choose from {SINKS}")
     src = events.select(*EVENT_COLUMNS)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        label = stream_label(batch_id)
+    def deliver(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
             if "archive" in chosen:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dnslens.functions.durations import spark_interval, to_micros
 from dnslens.functions.timecols import micros_bucket
 from dnslens.operators.ordering import running_totals
-from dnslens.sources.store import read_store, stream_label, write_batch
+from dnslens.sources.store import read_store, write_batch
 from dnslens.streaming.common import start
 
 
@@ -31,8 +31,8 @@ def stream_traffic_rate(events: DataFrame, path: str, checkpoint: str, interval=
     rows = per.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "events", "tcp")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, [], stream_label(batch_id), "parquet")
+    def write(batch: DataFrame, label: str) -> None:
+        write_batch(batch, path, [], label, "parquet")
 
     return start(rows, write, checkpoint, trigger, mode="append")
 
