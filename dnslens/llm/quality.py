@@ -69,7 +69,7 @@ def features(text: str | None, shapes: ShapeNumbers) -> np.ndarray:
 
 
 def fit_unbiased(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
-                 decay: float = 1e-4) -> np.ndarray:
+                 decay: float = 4e-4) -> np.ndarray:
     """Weights of a logistic model that minimise the non-negative unbiased risk, by Adam on all rows."""
     good, unlabelled = good.astype("float64"), unlabelled.astype("float64")
     w = np.zeros(good.shape[1])
