@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from string import punctuation
 
 import numpy as np
 import regex
@@ -27,12 +28,13 @@ class _Runs(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.model, self.letters = tokenizer.model, _byte_letters()
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def __missing__(self, run: str) -> bytes:
         if len(self) >= MOST_RUNS:
             self.clear()
         letters = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-        ids = self[run] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        ids = self[run] = b"".join([self.as_bytes[t.id] for t in self.model.tokenize(letters)])
         return ids
 
 
@@ -61,7 +63,11 @@ class WordIds(dict):
         if len(self) >= MOST_WORDS:
             self.clear()
         if self.runs is not None and "<|" not in word and _LATIN.fullmatch(word):
-            ids = b"".join(map(self.runs.__getitem__, self.split.findall(word.lower())))
+            low = word.lower()
+            core = low.rstrip(punctuation)
+            # Most words are letters with signs after them, if any: at most two runs, which need no pattern to be found.
+            runs = [core, low[len(core):]] if core.isalpha() else self.split.findall(low)
+            ids = b"".join([self.runs[run] for run in runs if run])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -39,6 +40,16 @@ def test_word_ids_equal_the_library(monkeypatch):
         assert np.frombuffer(words.encode(text or ""), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_odd_words_equal_the_library():
+    path = in_folder("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        words = word_ids.WordIds(f.read())
+    library, draw = Tokenizer.from_file(path), random.Random(1)
+    for _ in range(20_000):
+        word = "".join(draw.choices("aeixystTSİßéñªº²¼×1_", k=draw.randint(0, 5)) + draw.choices("'.,&!<|>*_-s", k=draw.randint(0, 4)))
+        assert np.frombuffer(words.encode(word), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 @pytest.mark.parametrize("fan_in", [2, 64])
 def test_every_token_is_packed_once(spark, monkeypatch, fan_in):
     monkeypatch.setattr(packing, "FAN_IN", fan_in)
