@@ -81,8 +81,3 @@ def from_flat_rows(flat: DataFrame) -> DataFrame:
         _json_array(F.col("queries"), QUERIES).alias("queries"),
         _json_array(F.col("answers"), ANSWERS).alias("answers"),
     )
-
-
-def event_columns(df: DataFrame) -> DataFrame:
-    """Just the typed event columns, in schema order."""
-    return df.select(*EVENT_COLUMNS)

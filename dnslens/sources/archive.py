@@ -8,6 +8,9 @@ skips events the archive already holds.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +18,7 @@ from dnslens.functions.timecols import period_bounds, utc_month, in_period, as_t
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import exists, label_and_summary, make_dirs, read_store, write_batch
+from dnslens.sources.store import label_and_summary, make_dirs, read_store, write_batch
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -28,13 +31,24 @@ def with_month(ev: DataFrame) -> DataFrame:
     return ev.withColumn("month", utc_month(F.col("ts")))
 
 
-def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str,
-                 lo=None, hi=None) -> DataFrame:
+# Most time ranges in the filter that finds stored copies of a batch.
+MOST_RANGES = 32
+
+
+def touched_ranges(hours: list[int], most: int = MOST_RANGES) -> list[tuple[int, int]]:
+    """Ranges (first hour, hour after the last) that cover all the given hours; of more than ``most`` ranges, those
+    with the shortest gaps between them are joined."""
+    hours = sorted(hours)
+    gaps = sorted(((b - a, i) for i, (a, b) in enumerate(zip(hours, hours[1:]), 1) if b - a > 1), reverse=True)
+    cuts = [0, *sorted(i for _, i in gaps[:most - 1]), len(hours)]
+    return [(hours[a], hours[b - 1] + 1) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
+def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str, hours: list[int]) -> DataFrame:
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    cond = F.col("month").isin(months) & (F.col("batch") != label)
-    if lo is not None:
-        cond = cond & (F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi))
-    return stored.filter(cond).select("packet_id")
+    touched = reduce(or_, ((F.col("ts") >= F.timestamp_seconds(F.lit(a * 3600)))
+                           & (F.col("ts") < F.timestamp_seconds(F.lit(b * 3600))) for a, b in touched_ranges(hours)))
+    return stored.filter(F.col("month").isin(months) & (F.col("batch") != label) & touched).select("packet_id")
 
 
 def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFrame | None:
@@ -42,23 +56,23 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFra
 
     Re-delivered input rows are stored once; an event already archived by an
     earlier write is skipped (an anti-join against the packet_ids of the
-    touched months, restricted to the input's time range so that row-group
-    statistics skip the rest); writing the same input again replaces its own
+    hours that the input touches, so that row-group statistics skip the rest
+    and one late event does not widen the scan); writing the same input again replaces its own
     batch and so changes nothing. Returns the events this write added, read
     back from the archive, or None for empty input.
     """
     spark = ev.sparkSession
     make_dirs(spark, path)
     src = ev.select(*EVENT_COLUMNS)
-    # Copies share ts, so the span and months of the input are those of its events.
+    # Copies share ts, so the hours and months of the input are those of its events.
     label, span = label_and_summary(
-        src, batch, F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+        src, batch, F.collect_set(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))).alias("hours"),
         F.collect_set(utc_month(F.col("ts"))).alias("months"))
-    if span["lo"] is None:
+    if not span["hours"]:
         return None
     months = sorted(span["months"])
     events = with_month(distinct_events(src))
-    keys = _stored_keys(spark, path, months, label, span["lo"], span["hi"])
+    keys = _stored_keys(spark, path, months, label, span["hours"])
     fresh = events.join(keys, "packet_id", "left_anti")
     write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT, rows=span["_n"])
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
@@ -85,8 +99,3 @@ def merge_into_archive(batch: DataFrame, path: str, label: str | None = None) ->
     only the months the batch touches receive files, and merging the same
     batch again changes nothing."""
     write_archive(batch, path, label)
-
-
-def archive_exists(spark: SparkSession, path: str) -> bool:
-    """Whether an archive has been created at path."""
-    return exists(spark, path)

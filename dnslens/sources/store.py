@@ -135,29 +135,21 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
                 rows: int | None = None) -> None:
     """Write ``df`` as batch ``label`` of a partitioned store.
 
-    Rows are range-partitioned on the partition and sort columns (or a row
-    hash when there are no sort columns), so each task writes a contiguous
-    slice into few partitions (large files, tight min/max statistics) instead
-    of a small file per task and partition, and no partition value is
-    written by a single task. With ``rows`` (an upper bound of the rows
-    written, known from an earlier pass) the number of range partitions is
-    sized to about ROWS_PER_FILE rows each, since adaptive execution can merge
-    small partitions but never splits a range partition.
+    With sort columns, rows are range-partitioned on these and the partition columns, so each task writes a
+    contiguous slice into few partitions, with tight min/max statistics. With ``rows`` (an upper bound of the rows
+    written, known from an earlier pass) there are about ROWS_PER_FILE rows to a slice, since adaptive execution can
+    merge small partitions but never splits a range partition. Without sort columns, each partition value stays
+    together, and adaptive execution splits those above the advisory partition size: a value gets as many files as
+    its own size asks for, however many others the batch has.
     """
     spark = df.sparkSession
     make_dirs(spark, path)
     staged = df.withColumn("batch", F.lit(label))
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
-    count = [max(1, -(-int(rows) // ROWS_PER_FILE))] if rows else []
     if partition_cols and not sort_cols:
-        # Without a sort order, hash partitioning on the partition value plus a
-        # deterministic row-hash bucket splits a large partition value across
-        # tasks (the same rows land in the same task if a stage is retried)
-        # and needs no sampling pass over the input.
-        n = count[0] if count else int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
-        staged = staged.withColumn("_spread", spread).repartition(n, *partition_cols, "_spread").drop("_spread")
+        staged = staged.hint("rebalance", *partition_cols)
     elif order:
+        count = [max(1, -(-int(rows) // ROWS_PER_FILE))] if rows else []
         staged = staged.repartitionByRange(*count, *order).sortWithinPartitions(*order)
     writer = (staged.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")

@@ -176,3 +176,17 @@ def test_event_log_into_an_existing_empty_folder(spark, events, tmp_dir):
     event_log.write_event_log(events.limit(50), tmp_dir)
     assert event_log.read_event_log_store(spark, tmp_dir).count() == \
         events.limit(50).select("packet_id").distinct().count()
+
+
+def test_event_log_files_follow_the_size_of_each_day(spark, events, tmp_dir):
+    path = os.path.join(tmp_dir, "log")
+    wide = events.repartition(16)
+    event_log.write_event_log(wide, path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) == len([d for d in os.listdir(path) if d.startswith("day=")])
+
+
+def test_a_late_event_does_not_widen_the_search_for_copies():
+    assert archive.touched_ranges([5, 900, 901, 902]) == [(5, 6), (900, 903)]
+    assert archive.touched_ranges([1, 3, 10, 20], most=2) == [(1, 11), (20, 21)]
+    assert archive.touched_ranges([7]) == [(7, 8)]
