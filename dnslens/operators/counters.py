@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dnslens.functions.durations import to_micros, to_timedelta
 from dnslens.functions.timecols import as_timestamp, from_collected, micros_bucket, pct
@@ -34,6 +34,25 @@ def dimension_rows(ev: DataFrame, dimensions=tuple(DIMENSIONS)) -> DataFrame:
     return ev.select("ts", F.explode(pairs).alias("d")).select("d.dimension", "d.key", "ts")
 
 
+def life_buckets(rows: DataFrame, ttl_us: int) -> DataFrame:
+    """dimension, key, ts rows reduced to one row per key and ttl-wide time bucket → dimension, key, bucket,
+    first_seen, last_seen, count."""
+    return rows.groupBy("dimension", "key", micros_bucket(F.col("ts"), ttl_us).alias("bucket")).agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("count"))
+
+
+def current_lives(buckets: DataFrame, ttl_us: Column) -> DataFrame:
+    """Size and latest time of each key's current life, from its time buckets → dimension, key, count, last_seen."""
+    by_key = Window.partitionBy("dimension", "key")
+    previous = F.lag("last_seen").over(by_key.orderBy("bucket"))
+    gap = F.unix_micros("first_seen") - F.unix_micros(previous)
+    flagged = buckets.withColumn("new_life", previous.isNull() | (gap > ttl_us))
+    start = F.max(F.when(F.col("new_life"), F.col("bucket"))).over(by_key)
+    current = flagged.withColumn("start", start).filter(F.col("bucket") >= F.col("start"))
+    return current.groupBy("dimension", "key").agg(
+        F.sum("count").cast("long").alias("count"), F.max("last_seen").alias("last_seen"))
+
+
 def _until(ev: DataFrame, as_of) -> DataFrame:
     return ev.filter(F.col("ts") <= F.lit(as_timestamp(as_of)))
 
@@ -50,17 +69,7 @@ def expiring_counts(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None, dimensions=tuple
     ttl_us = to_micros(ttl)
     cols = ["ts"] + [DIMENSIONS[d][0] for d in dimensions]
     rows = dimension_rows(distinct_events(_until(ev, as_of), cols), dimensions)
-    bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
-    buckets = rows.groupBy("dimension", "key", bucket).agg(
-        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"))
-    by_key = Window.partitionBy("dimension", "key")
-    prev_hi = F.lag("hi").over(by_key.orderBy("b"))
-    gap = F.unix_micros("lo") - F.unix_micros(prev_hi)
-    flagged = buckets.withColumn("new_life", prev_hi.isNull() | (gap > F.lit(ttl_us)))
-    life_start = F.max(F.when(F.col("new_life"), F.col("b"))).over(by_key)
-    current = flagged.withColumn("start", life_start).filter(F.col("b") >= F.col("start"))
-    counts = current.groupBy("dimension", "key").agg(
-        F.sum("n").cast("long").alias("count"), F.max("hi").alias("last_seen"))
+    counts = current_lives(life_buckets(rows, ttl_us), F.lit(ttl_us))
     horizon = as_of - to_timedelta(ttl)
     return counts.filter(F.col("last_seen") >= F.lit(horizon))
 
@@ -208,8 +217,8 @@ class NoDataError(RuntimeError):
 
 
 def require_data(diagnostics: DataFrame) -> DataFrame:
-    """Return the diagnostics row, raising NoDataError when has_data is false."""
+    """The diagnostics row, computed once; raises NoDataError when has_data is false."""
     row = diagnostics.first()
     if row is None or not row["has_data"]:
         raise NoDataError("the store holds no DNS data")
-    return diagnostics
+    return diagnostics.sparkSession.createDataFrame([row], diagnostics.schema)

@@ -220,9 +220,10 @@ def live_overview(spark: SparkSession, data_dir: str, ttl=counters.DEFAULT_TTL,
 
 
 def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """One-row profile of the running store (live keys, recent events, sets, key total, has_data)."""
+    """One-row profile of the running store (live keys, recent events, sets, key total, has_data); fails with
+    NoDataError when the store holds nothing."""
     src = _events(spark, data_dir)
-    return counters.dataset_diagnostics(src, _instant(src, "ts", as_of))
+    return counters.require_data(counters.dataset_diagnostics(src, _instant(src, "ts", as_of)))
 
 
 # Packets before admission.

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dnslens.functions.durations import spark_interval, to_micros
-from dnslens.functions.timecols import from_collected, micros_bucket
-from dnslens.operators.counters import DEFAULT_TTL, dimension_rows, generation_marks
+from dnslens.functions.durations import spark_interval, to_micros, to_timedelta
+from dnslens.functions.timecols import as_timestamp, from_collected, micros_bucket
+from dnslens.operators.counters import DEFAULT_TTL, current_lives, dimension_rows, generation_marks, life_buckets
+from dnslens.operators.reports import DIMENSIONS
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive
 from dnslens.sources.store import require_own_store, write_batch
-from dnslens.streaming.common import compact, current_rows, latest_by_label, start
+from dnslens.streaming.common import compact, current_rows, start
 
 # ---------------------------------------------------------------- running counts
 
@@ -113,8 +113,6 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
     With ``as_of`` (default: the latest event), sets whose latest event is
     more than ttl before ``as_of`` have expired and count 0.
     """
-    from dnslens.functions.durations import to_timedelta
-    from dnslens.functions.timecols import as_timestamp
     merged = current_rows(spark, path, _MEMBERS, _merge_members)
     ttl_us = to_micros(ttl)
     buckets = merged.filter(F.col("dimension") == "bucket").select(F.col("key").cast("long").alias("b"),
@@ -133,93 +131,95 @@ def read_running_uniques(spark: SparkSession, path: str, ttl=DEFAULT_TTL, as_of=
 
 # ---------------------------------------------------------------- expiring counters
 
-_EXPIRING_OUT = ("dimension string, key string, count long, last_seen timestamp, "
-                 "expired boolean, updated_at timestamp")
-_EXPIRING_STATE = "count long, last_us long"
-_EXPIRING_STORE = _EXPIRING_OUT + ", batch string"
+_EXPIRING = ("dimension string, key string, bucket long, first_seen timestamp, last_seen timestamp, count long, "
+             "expired boolean, ttl_us long, batch string")
 
 
-def _latest_counters(table: DataFrame) -> DataFrame:
-    # A compacted base sorts before every later batch, so later updates win.
-    return latest_by_label(table, ["dimension", "key"], ["count", "last_seen", "expired", "updated_at"])
+def _merge_buckets(table: DataFrame) -> DataFrame:
+    """One row per key and time bucket; a bucket stays expired unless a later event reached it."""
+    closed = F.max(F.when(F.col("expired"), F.col("last_seen")))
+    return table.groupBy("dimension", "key", "bucket").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("count").alias("count"),
+        F.coalesce(closed >= F.max("last_seen"), F.lit(False)).alias("expired"), F.max("ttl_us").alias("ttl_us"))
 
 
-def _expiring_fn(ttl_us: int):
-    def row(dimension, k, count, last_us, expired):
-        return pd.DataFrame({"dimension": [dimension], "key": [k], "count": [count],
-                             "last_seen": [pd.Timestamp(last_us, unit="us", tz="UTC")],
-                             "expired": [expired], "updated_at": [pd.Timestamp.now(tz="UTC")]})
+def _open_buckets(table: DataFrame) -> DataFrame:
+    """The merged buckets without those of lives that a tombstone has closed."""
+    closed = F.max(F.when(F.col("expired"), F.col("bucket"))).over(Window.partitionBy("dimension", "key"))
+    merged = _merge_buckets(table).withColumn("closed", closed)
+    return merged.filter(F.col("closed").isNull() | (F.col("bucket") > F.col("closed"))).drop("closed")
 
-    def fn(key, pdfs, state: GroupState):
-        dimension, k = key
-        if state.hasTimedOut:
-            _, last_us = state.get
-            state.remove()
-            yield row(dimension, k, 0, last_us, True)
-            return
-        parts = [p["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64) for p in pdfs]
-        t = np.sort(parts[0] if len(parts) == 1 else np.concatenate(parts))
-        if state.exists:
-            count, last_us = state.get
-            # Each event is compared with the latest time before it (late rows never move it back).
-            prev = np.maximum.accumulate(np.concatenate(([last_us], t)))[:-1]
-            new_life = (t - prev) > ttl_us
-        else:
-            count = 0
-            prev = np.concatenate(([t[0]], np.maximum.accumulate(t)[:-1]))
-            new_life = (t - prev) > ttl_us
-            new_life[0] = True
-        starts = np.flatnonzero(new_life)
-        if len(starts):
-            count = len(t) - int(starts[-1])
-        else:
-            count = int(count) + len(t)
-        last_us = int(max(t[-1], prev[-1]))
-        expiry_ms = (last_us + ttl_us) // 1000 + 1
-        expired = expiry_ms <= state.getCurrentWatermarkMs()
-        if expired:
-            # Rows this late belong to a life the watermark has already closed.
-            state.remove()
-        else:
-            state.update((int(count), last_us))
-            state.setTimeoutTimestamp(int(expiry_ms))
-        yield row(dimension, k, 0 if expired else int(count), last_us, bool(expired))
-    return fn
+
+def _tombstones(buckets: DataFrame, before: datetime) -> DataFrame:
+    """A row of count 0 for each key whose latest event is before the given time and that has no tombstone yet."""
+    latest = buckets.groupBy("dimension", "key").agg(
+        F.max(F.struct("last_seen", "bucket", "expired", "ttl_us")).alias("l"))
+    return latest.filter(~F.col("l.expired") & (F.col("l.last_seen") < F.lit(before))).select(
+        "dimension", "key", "l.bucket", F.col("l.last_seen").alias("first_seen"), "l.last_seen",
+        F.lit(0).cast("long").alias("count"), F.lit(True).alias("expired"), "l.ttl_us")
 
 
 def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_TTL,
                            watermark: str = "10 minutes", trigger: str = "1 second") -> StreamingQuery:
     """Counters that expire after ``ttl`` of event-time idleness, with tombstones.
 
-    Keyed state per (dimension, key) holds the current life's count and latest
-    time; an event more than ttl after the latest starts a new life at 1. An
-    event-time timeout at latest + ttl fires once the watermark passes it and
-    emits a tombstone (count 0, expired true) before dropping the state.
-    Re-deliveries are removed with watermarked de-duplication on
-    (packet_id, ts). Only the ts column of a key's rows reaches Python, per
-    micro-batch. The batch twin over the archive is
-    ``operators.counters.expiring_counts``.
+    Each micro-batch is reduced to one row per (dimension, key, ttl-wide time
+    bucket), so a hot key shrinks before the shuffle, and only these rows are
+    stored; ``read_expiring_counts`` derives the current lives from them as
+    ``operators.counters.expiring_counts`` does from events. Re-deliveries
+    are removed by (packet_id, ts) within the watermark; later rows are
+    dropped. When event time enters a new hour, keys idle for longer than
+    ttl at the watermark get a tombstone (count 0, expired true).
     """
-    src = events.withWatermark("ts", spark_interval(watermark)).dropDuplicates(["packet_id", "ts"])
-    rows = dimension_rows(src)
-    out = rows.groupBy("dimension", "key").applyInPandasWithState(
-        _expiring_fn(to_micros(ttl)), _EXPIRING_OUT, _EXPIRING_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
+    ttl_us = to_micros(ttl)
+    idle = to_timedelta(ttl) + to_timedelta(watermark)
+    src = (events.select("packet_id", "ts", *[column for column, _ in DIMENSIONS.values()])
+           .withWatermark("ts", spark_interval(watermark)).dropDuplicates(["packet_id", "ts"]))
+    swept: list[datetime] = []
 
     def write(batch: DataFrame, label: str) -> None:
-        require_own_store(batch.sparkSession, path, label)
-        write_batch(batch, path, [], label, "parquet")
-
-    return start(out, write, checkpoint, trigger, mode="update")
-
-
-def read_expiring_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current live counters from ``stream_expiring_counts`` output (tombstoned keys dropped)."""
-    latest = current_rows(spark, path, _EXPIRING_STORE, _latest_counters)
-    return latest.filter(~F.col("expired")).select("dimension", "key", "count", "last_seen")
+        spark = batch.sparkSession
+        require_own_store(spark, path, label)
+        rows = life_buckets(dimension_rows(batch), ttl_us).select(
+            "*", F.lit(False).alias("expired"), F.lit(ttl_us).cast("long").alias("ttl_us")).persist()
+        try:
+            latest = from_collected(rows.agg(F.max("last_seen")).first()[0])
+            if latest is None:
+                return
+            hour = latest.replace(minute=0, second=0, microsecond=0)
+            due = not swept or hour > swept[-1]
+            out = rows
+            if due:
+                # A replayed batch must not see what its first run stored.
+                stored = current_rows(spark, path, _EXPIRING, lambda t: t.filter(F.col("batch") != label).drop("batch"))
+                out = rows.unionByName(_tombstones(_merge_buckets(stored.unionByName(rows)), latest - idle))
+            write_batch(out, path, [], label, "parquet")
+            if due:
+                swept[:] = [hour]
+        finally:
+            rows.unpersist()
+
+    return start(src, write, checkpoint, trigger)
+
+
+def read_expiring_counts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Live counters from ``stream_expiring_counts`` → dimension, key, count, last_seen.
+
+    A counter is live while its latest event is at most ttl before ``as_of``,
+    which defaults to the latest event stored and may not lie before it.
+    """
+    buckets = current_rows(spark, path, _EXPIRING, _merge_buckets)
+    last = buckets.agg(F.max("last_seen").alias("ts"), F.max("ttl_us").alias("ttl_us")).first()
+    latest = from_collected(last["ts"])
+    at = as_timestamp(as_of) if as_of is not None else latest
+    if latest is not None and at < latest:
+        raise ValueError(f"as_of {at} lies before the latest event stored ({latest})")
+    lives = current_lives(buckets, F.col("ttl_us"))
+    if latest is None:
+        return lives
+    return lives.filter(F.col("last_seen") >= F.lit(at - timedelta(microseconds=last["ttl_us"])))
 
 
 def compact_expiring_counts(spark: SparkSession, path: str) -> str | None:
-    """Fold the counter updates written so far into one base version (the latest row per key)."""
-    return compact(spark, path, _EXPIRING_STORE, _latest_counters)
-
+    """Fold the counter updates written so far into one base version that leaves out expired lives."""
+    return compact(spark, path, _EXPIRING, _open_buckets)

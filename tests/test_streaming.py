@@ -141,6 +141,17 @@ def test_stream_expiring_counts_run(spark, tmp_dir):
     assert sorted(map(tuple, counters.read_expiring_counts(spark, path).collect())) == before
 
 
+def test_stream_expiring_counts_equal_batch(spark, tmp_dir, odd_events):
+    path = os.path.join(tmp_dir, "expiring")
+    run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
+                      lambda s, c: counters.stream_expiring_counts(s, path, c, "12 hours", "1000 days", AVAILABLE_NOW))
+    latest = odd_events.agg(F.max("ts")).first()[0].astimezone(timezone.utc)
+    want = sorted(map(tuple, batch_counters.expiring_counts(odd_events, "12 hours", latest).collect()))
+    assert sorted(map(tuple, counters.read_expiring_counts(spark, path).collect())) == want
+    counters.compact_expiring_counts(spark, path)
+    assert sorted(map(tuple, counters.read_expiring_counts(spark, path).collect())) == want
+
+
 def test_stream_rate_windows_match_batch_counts(spark, tmp_dir, odd_events):
     path = os.path.join(tmp_dir, "rate")
     run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
