@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators import archive_reports as ar
-from dnslens.operators import counters, events, packets, rate, recent, reports
+from dnslens.operators import counters, events, history, packets, rate, recent, reports
 from dnslens.plans.tables import read_table, report_instant
 from dnslens.sources import event_log as elog
 
@@ -226,6 +226,29 @@ def dataset_diagnostics(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return counters.require_data(counters.dataset_diagnostics(src, _instant(src, "ts", as_of)))
 
 
+# Reports over the whole history.
+
+def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of clients: since when and how regularly each one asks, and for what."""
+    return history.client_profiles(_events(spark, data_dir))
+
+
+def new_domains(spark: SparkSession, data_dir: str, hours=24, as_of=None) -> DataFrame:
+    """Names requested in the last ``hours`` that were never seen before, with who asked first."""
+    src = _events(spark, data_dir)
+    return history.new_domains(src, hours, _instant(src, "ts", as_of))
+
+
+def resolution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer ever seen for a name, how often and from when to when."""
+    return history.resolution_history(_events(spark, data_dir))
+
+
+def failing_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names whose lookups fail, how often and for how many clients."""
+    return history.failing_domains(_packets(spark, data_dir))
+
+
 # Packets before admission.
 
 def filter_traffic(spark: SparkSession, data_dir: str, port=53, protocol=None, host=None,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dnslens.functions.timecols import as_timestamp
 from dnslens.operators import counters, recent, reports
-from dnslens.session import materialize
 from dnslens.sources import archive
+from dnslens.sources.store import fs_path, partition_values
 from dnslens.streaming.common import start
 
 
@@ -31,34 +34,69 @@ def report_tables(ev: DataFrame, as_of) -> dict[str, DataFrame]:
     }
 
 
-def refresh_reports(ev: DataFrame, out_root: str, as_of=None) -> DataFrame:
+# Key column of the reports that have one.
+REPORT_KEYS = {
+    "protocol_split": "protocol", "record_type_stats": "record_type", "ranked_clients": "ip", "ranked_domains": "domain",
+    "top_clients": "ip", "top_domains": "domain", "period_stats": "hours", "period_record_types": "record_type",
+    "recent_report": "position",
+}
+
+
+def refresh_reports(ev: DataFrame, out_root: str, as_of=None, run: str | None = None) -> DataFrame:
     """Write every report table under ``<out_root>/as_of=<stamp>/<report>``.
 
-    The events are checkpointed once, so all reports see the same snapshot
-    and the input is read a single time. A snapshot folder that already
-    exists is never replaced (refreshing the same instant twice raises).
-    Returns (report, rows, path) of what was written.
+    ``ev`` is read from files, and keeps the list of files it was made with:
+    all reports see the same events, each reads only its own columns, and
+    nothing is copied. A folder that already exists is never replaced
+    (refreshing the same instant twice raises), unless a ``run`` is named:
+    its folder ``as_of=<stamp>-<run>`` is its own, and a repeated run
+    writes it again. Returns (report, rows, path) of what was written.
     """
     as_of = as_timestamp(as_of)
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    snapshot = materialize(ev.filter(F.col("ts") <= F.lit(as_of)))
+    spark = ev.sparkSession
+    folder = f"{out_root.rstrip('/')}/as_of={as_of.strftime('%Y%m%dT%H%M%S')}" + (f"-{run}" if run else "")
     written = []
-    for name, table in report_tables(snapshot, as_of).items():
-        path = f"{out_root.rstrip('/')}/as_of={stamp}/{name}"
-        table.write.mode("errorifexists").parquet(path)
-        written.append((name, snapshot.sparkSession.read.parquet(path).count(), path))
-    return snapshot.sparkSession.createDataFrame(written, "report string, rows long, path string")
+    for name, table in report_tables(ev.filter(F.col("ts") <= F.lit(as_of)), as_of).items():
+        path = f"{folder}/{name}"
+        table.write.mode("overwrite" if run else "errorifexists").parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(written, "report string, rows long, path string")
 
 
 def refresh_on_trigger(events: DataFrame, archive_path: str, out_root: str, checkpoint: str,
-                       trigger: str = "180 seconds") -> StreamingQuery:
-    """Archive streamed events and, on every trigger, refresh all report
-    tables from the archive at the trigger's wall-clock instant."""
+                       trigger: str = "180 seconds", as_of=None) -> StreamingQuery:
+    """Archive streamed events and, on every trigger, refresh all report tables from the archive at ``as_of``
+    (default: the trigger's wall-clock instant)."""
     def refresh(batch: DataFrame, label: str) -> None:
-        from datetime import datetime, timezone
         archive.write_archive(batch, archive_path, label)
-        spark = batch.sparkSession
-        refresh_reports(archive.read_archive(spark, archive_path), out_root, datetime.now(timezone.utc))
+        refresh_reports(archive.read_archive(batch.sparkSession, archive_path), out_root, as_of, label)
 
     return start(events, refresh, checkpoint, trigger)
 
+
+def _measures(table: DataFrame, report: str) -> DataFrame:
+    key = REPORT_KEYS.get(report)
+    cells = []
+    for field in table.schema.fields:
+        if field.name != key:
+            text = isinstance(field.dataType, T.StringType)
+            cells.append(F.struct(
+                F.lit(field.name).alias("measure"),
+                (F.lit(None) if text else F.col(field.name)).cast("double").alias("number"),
+                (F.col(field.name) if text else F.lit(None)).cast("string").alias("text")))
+    row_key = F.col(key).cast("string") if key else F.lit("")
+    return table.select(F.lit(report).alias("report"), row_key.alias("row_key"), F.inline(F.array(*cells)))
+
+
+def latest_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """The tables of the latest refresh, one row per value → report, row_key, measure, number, text.
+
+    Numbers and booleans (1 or 0) stand in ``number``, text in ``text``; reports of a single row have the key ''.
+    """
+    refreshed = partition_values(spark, out_root, "as_of")
+    if not refreshed:
+        return spark.createDataFrame([], "report string, row_key string, measure string, number double, text string")
+    folder = f"{out_root.rstrip('/')}/as_of={refreshed[-1]}"
+    fs, path = fs_path(spark, folder)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path))
+    return reduce(DataFrame.unionByName, [_measures(spark.read.parquet(f"{folder}/{n}"), n) for n in names])

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnslens.operators.counters import DEFAULT_TTL
-from dnslens.plans.refresh import refresh_reports as _refresh
+from dnslens.plans import refresh
 from dnslens.plans.tables import read_table, report_instant, stream_table
 from dnslens.session import scratch_path
 from dnslens.sources import archive
@@ -85,4 +85,14 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     """Write every dashboard report table from one snapshot at as_of (default: the close of the
     last day with events); return what was written."""
     ev = read_table(spark, data_dir, "dns_events")
-    return _refresh(ev, scratch_path(spark, "reports"), as_of or report_instant(ev, "ts"))
+    return refresh.refresh_reports(ev, scratch_path(spark, "reports"), as_of or report_instant(ev, "ts"))
+
+
+def stream_refresh_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Keep every dashboard report table current from a stream of events; return the values of the last refresh."""
+    root = scratch_path(spark, "live-reports")
+    as_of = as_of or report_instant(read_table(spark, data_dir, "dns_events"), "ts")
+    events = stream_table(spark, data_dir, "dns_events")
+    _drain(refresh.refresh_on_trigger(events, f"{root}/archive", f"{root}/reports", f"{root}/_checkpoint",
+                                      AVAILABLE_NOW, as_of))
+    return refresh.latest_reports(spark, f"{root}/reports")
