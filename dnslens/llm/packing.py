@@ -27,6 +27,7 @@ from dnslens.session import materialize
 WINDOW = 4096
 LEAST_PIECE = 512
 FAN_IN = 64
+TASK_BYTES = 32 << 20
 END = 2
 # kind says what a row is: a packed piece, tokens for the next round, or a source's account.
 PIECE, REST, ACCOUNT = 0, 1, 2
@@ -100,11 +101,10 @@ class Packer:
         yield pd.DataFrame(rows, columns=COLUMNS)
 
 
-def source_shares(docs: DataFrame) -> dict[str | None, float]:
-    """Each source's share of all bytes of text; a document counts one more, for its end."""
+def source_bytes(docs: DataFrame) -> dict[str | None, int]:
+    """Bytes of text of each source; a document counts one more, for its end."""
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")).collect()
-    total = sum(r["n"] for r in sizes)
-    return {r["source"]: r["n"] / total for r in sorted(sizes, key=lambda r: (r[0] is None, r[0] or ""))}
+    return {r["source"]: r["n"] for r in sorted(sizes, key=lambda r: (r[0] is None, r[0] or ""))}
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, shares: dict[str | None, float] | None = None,
@@ -114,16 +114,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, shares: d
     A document's tokens are those of its whole text, none for null, and an end token. A piece has `length` of them from `start` on and
     stands at `offset` of its sequence; ids_crc32 is the checksum of its ids as little-endian 32-bit numbers, which
     keep_ids adds as the column ids. Sequences have 4096 tokens, but for at most twelve at the end, whose lengths are smaller
-    powers of two. shares are the wanted proportions of sources, by default those of the corpus. A sequence departs
+    powers of two. shares are the wanted proportions of sources, by default those of the corpus' bytes. A sequence departs
     from them where too few tokens of a source are left.
 
     tokenizer_path names a .json file, by default word_bpe_49k.json in the folder TOKENIZER_DIR. A task holds the tokens of its
-    whole partition, so partitions should stay below some hundred megabytes of text.
+    whole partition, so documents are dealt to as many tasks as leave about TASK_BYTES of text to each.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    wanted = source_shares(docs) if shares is None else shares
+    sizes = source_bytes(docs)
+    total = sum(sizes.values())
+    wanted = {source: n / total for source, n in sizes.items()} if shares is None else shares
 
     def first_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = shared_word_ids(shared.value)
@@ -136,7 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, shares: d
         yield from packer.run(False, keep_ids)
 
     # Dealt out by hash, every task has its part of each source.
-    dealt = docs.select("doc_id", "source", "text").repartition(F.xxhash64("doc_id", "text"))
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    dealt = docs.select("doc_id", "source", "text").repartition(parts, F.xxhash64("doc_id", "text"))
     rounds = [materialize(dealt.mapInPandas(first_round, ROWS).withColumn("task", F.spark_partition_id()))]
     tasks, level = (rounds[0].agg(F.max("task")).first()[0] or 0) + 1, 0
     while True:
