@@ -28,6 +28,8 @@ WINDOW = 4096
 LEAST_PIECE = 512
 FAN_IN = 64
 TASK_BYTES = 32 << 20
+# Packed rows leave a task in batches of about this many rows or tokens.
+BATCH_ROWS, BATCH_TOKENS = 10_000, 2 << 20
 END = 2
 # kind says what a row is: a packed piece, tokens for the next round, or a source's account.
 PIECE, REST, ACCOUNT = 0, 1, 2
@@ -85,15 +87,16 @@ class Packer:
 
     def run(self, last: bool, keep_ids: bool) -> Iterator[pd.DataFrame]:
         """Packs all full windows; then the rest, if this is the last round, or hands it on."""
-        rows, left = [], sum(q.left for q in self.queues.values())
+        rows, tokens, left = [], 0, sum(q.left for q in self.queues.values())
         sizes = [WINDOW] * (left // WINDOW)
         if last:
             sizes += [1 << b for b in range(WINDOW.bit_length(), -1, -1) if left % WINDOW >> b & 1]
         for size in sizes:
             rows += [r if keep_ids else (*r[:5], None, *r[6:]) for r in self.sequence(size)]
-            if len(rows) > 10_000:
+            tokens += size
+            if len(rows) > BATCH_ROWS or tokens > BATCH_TOKENS:
                 yield pd.DataFrame(rows, columns=COLUMNS)
-                rows = []
+                rows, tokens = [], 0
         if not last:
             for source, queue in self.queues.items():
                 rows += [(REST, source, d, s, len(i) // 4, i, None, t, None, None, None) for d, s, i, t in queue.take(queue.left)]

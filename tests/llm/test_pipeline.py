@@ -1,6 +1,11 @@
 import os
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm.made_up import documents
 
 
 def test_stages_hand_on_documents(spark, sf_small):
@@ -14,3 +19,14 @@ def test_run_packs_only_what_the_stages_keep(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_packed_sequences_hold_the_tokens(spark, sf_small):
+    texts = [(1, "a river of stone"), (2, "grün " * 3000), (3, "")]
+    parts = defaultdict(list)
+    for p in corpus_pipeline.pack_sequences(spark, documents(spark, texts), sf_small).collect():
+        parts[p.doc_id].append((p.start, p.ids))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i, text in texts:
+        ids = np.frombuffer(b"".join(x for _, x in sorted(parts[i])), "<u4").tolist()
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, 2]
