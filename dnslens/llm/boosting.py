@@ -105,3 +105,14 @@ def threshold_for(model: BoostedTrees, held_out: list[Cell], precision: float) -
         if positive >= precision * rows:
             best = score
     return best - 1e-9
+
+
+def threshold_keeping(model: BoostedTrees, held_out: list[Cell], share: float) -> float:
+    """The highest score that at least the given share of the held-out positive rows reach; 1.1, which selects nothing, without any."""
+    left = share * sum(c.positive for c in held_out)
+    best = 1.1
+    for score, positive in sorted(((model.probability(c.features), c.positive) for c in held_out if c.positive), reverse=True):
+        if left <= 0:
+            break
+        best, left = score, left - positive
+    return best - 1e-9

@@ -3,8 +3,10 @@
 Four kinds are always found by rule: email addresses, IPv4 addresses, payment card numbers (by checksum) and
 international phone numbers. Generators with high recall propose further spans, which may overlap: addresses written
 with "at" and "dot", local phone numbers, long numbers and dotted numbers. Boosted trees score each proposal from its
-format and the words before it. They learn from the corpus itself: a proposal counts as positive where a rule confirms
-it. A threshold per generator, set for a wanted precision on held-out documents, selects what is added.
+format and the text around it. They learn from the corpus itself: spans that a rule of their kind confirms are known to be
+personal data, all others are unlabelled. No feature shows what only the rule asks for, such as a country code, so the
+score tells how much a proposal resembles the confirmed ones, not whether the rule finds it. What scores as high as a wanted
+share of the confirmed spans in held-out documents is added.
 
 Everything runs as built-in Spark functions. Only a table of feature values and counts, whose size depends on the
 number of feature values and not on the data, reaches the driver.
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnslens.llm.boosting import BoostedTrees, Cell, fit, threshold_for
+from dnslens.llm.boosting import BoostedTrees, Cell, fit, threshold_keeping
 from dnslens.llm.spans import count_kind, match_spans, matches_of, spans_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -47,20 +49,20 @@ CUES = {
     "phone": "phone|call|tel|fax|mobil|ruf",
 }
 CONTEXT = 24
-FEATURES = ("generator", "digits", "separators", "cue", "left", "right")
+FEATURES = ("generator", "digits", "cue", "left", "right")
 
 
 def luhn(number: Column) -> Column:
     """Whether the digits of a number pass the Luhn checksum."""
     doubled = F.transform(
-        F.split(F.reverse(F.translate(number, " -", "")), ""),
+        F.split(F.reverse(F.translate(number, " .-", "")), ""),
         lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(
             (c.cast("int") * 2).cast("int") - F.when(c.cast("int") > 4, 9).otherwise(0)))
     return F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
 def valid_card(match: Column) -> Column:
-    return F.when(F.length(F.translate(match, " -", "")).between(13, 19), luhn(match)).otherwise(False)
+    return F.when(F.length(F.translate(match, " .-", "")).between(13, 19), luhn(match)).otherwise(False)
 
 
 def valid_ip(match: Column) -> Column:
@@ -83,33 +85,39 @@ def rule_spans(docs: DataFrame, text: str, into: str) -> DataFrame:
 
 
 def proposal_spans(docs: DataFrame, text: str, rules: str, into: str) -> DataFrame:
-    """Adds the column `into`: proposed spans, each with its features and whether a rule confirms it."""
+    """Adds the column `into`: proposed spans, each with its features, whether a rule of its kind confirms it, and whether
+    it lies in any rule's span. Card numbers with a wrong checksum and impossible IP addresses are not proposed."""
+    valid = {"ip": valid_ip, "card": valid_card}
     found = docs.withColumns({f"{into}_{k}": matches_of(F.col(text), p, {"ip": "."}.get(k))
                               for k, p in PROPOSALS.items()})
     spans = found.withColumn(into, F.concat(*(
-        match_spans(F.col(text), F.col(f"{into}_{k}"), p, k, KINDS.index(k), lambda m: F.lit(True))
+        match_spans(F.col(text), F.col(f"{into}_{k}"), p, k, KINDS.index(k), valid.get(k, lambda m: F.lit(True)))
         for k, p in PROPOSALS.items()))).drop(*(f"{into}_{k}" for k in PROPOSALS))
 
     def described(s: Column) -> Column:
         value = F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"])
         before = F.lower(F.substring(F.col(text), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
                                      F.least(s["start"], F.lit(CONTEXT))))
-        after = F.substring(F.col(text), s["end"] + 1, 1)
+        # A country code is what the rule for phone numbers asks for, so it counts neither as digits nor as text before.
+        before = F.when(s["kind"] == "phone", F.regexp_replace(before, r"\+[0-9]{0,3}[ ./-]?$", "")).otherwise(before)
+        after = F.substring(F.col(text), s["end"] + 1, 2)
         cue = F.lit(0)
         for k, words in CUES.items():
             cue = F.when((s["kind"] == k) & before.rlike(words), 1).otherwise(cue)
-        digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+        digits = F.length(F.regexp_replace(F.regexp_replace(value, r"^\+[0-9]{1,3} ?", ""), "[^0-9]", ""))
+        inside = F.filter(rules, lambda r: (r["start"] <= s["start"]) & (r["end"] >= s["end"]))
         return F.struct(
             *(s[x].alias(x) for x in ("start", "rank", "end", "kind")),
             s["rank"].alias("generator"),
-            F.least(digits, F.lit(20)).alias("digits"),
-            F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(6)).alias("separators"),
+            F.when(s["kind"] == "phone", digits).otherwise(0).alias("digits"),
             cue.alias("cue"),
-            F.when(before.rlike(r"[\p{L}\p{N}]$"), 2).when(before.rlike(r"\s$") | (before == ""), 0)
-            .otherwise(1).alias("left"),
-            F.when(after.rlike(r"[\p{L}\p{N}]"), 2).when(after.rlike(r"\s") | (after == ""), 0)
-            .otherwise(1).alias("right"),
-            F.exists(F.col(rules), lambda r: (r["start"] <= s["start"]) & (r["end"] >= s["end"])).alias("confirmed"))
+            # 2: a letter or digit adjoins; 1: one follows a sign that adjoins; 0: the span stands alone.
+            F.when(before.rlike(r"[\p{L}\p{N}]$"), 2).when(before.rlike(r"[\p{L}\p{N}][^\s:=\p{L}\p{N}]$"), 1)
+            .otherwise(0).alias("left"),
+            F.when(after.rlike(r"^[\p{L}\p{N}]"), 2).when(after.rlike(r"^[^\s\p{L}\p{N}][\p{L}\p{N}]"), 1)
+            .otherwise(0).alias("right"),
+            F.exists(inside, lambda r: r["kind"] == s["kind"]).alias("confirmed"),
+            (F.size(inside) > 0).alias("covered"))
 
     return spans.withColumn(into, F.transform(F.col(into), described))
 
@@ -122,11 +130,12 @@ class PiiModel:
     thresholds: dict[str, float]
 
 
-def fit_proposals(docs: DataFrame, text: str = "text", precision: float = 0.95) -> PiiModel:
+def fit_proposals(docs: DataFrame, text: str = "text", kept: float = 0.95) -> PiiModel:
     """Learns from all proposals in the documents which ones are personal data.
 
-    A fifth of the documents, by hash of the text, is held out to set the thresholds. Without proposals the model
-    selects nothing.
+    A fifth of the documents, by hash of the text, is held out to set the thresholds: each kind's keeps at least the share
+    `kept` of its confirmed spans there, or of those in the other documents if there are none. Of a kind without any
+    confirmed span the model selects nothing.
     """
     body = docs.select(F.coalesce(F.col(text), F.lit("")).alias("body"))
     proposed = proposal_spans(rule_spans(body, "body", "rules"), "body", "rules", "proposed")
@@ -137,7 +146,11 @@ def fit_proposals(docs: DataFrame, text: str = "text", precision: float = 0.95)
     cells = {held: [Cell(tuple(r[x] for x in FEATURES), r["rows"], r["positive"])
                     for r in sorted(counts) if r["held"] == held] for held in (False, True)}
     trees = fit(cells[False])
-    return PiiModel(trees, {k: threshold_for(trees, [c for c in cells[True] if c.features[0] == i], precision)
+
+    def confirmed(held: bool, rank: int) -> list[Cell]:
+        return [c for c in cells[held] if c.features[0] == rank and c.positive]
+
+    return PiiModel(trees, {k: threshold_keeping(trees, confirmed(True, i) or confirmed(False, i), kept)
                             for i, k in enumerate(KINDS)})
 
 
@@ -152,7 +165,9 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
         least = F.lit(1.1)
         for k, score in model.thresholds.items():
             least = F.when(s["kind"] == k, score).otherwise(least)
-        return ~s["confirmed"] & (model.trees.expression([s[x] for x in FEATURES]) >= least)
+        # Words that announce personal data never count against a proposal.
+        scores = [model.trees.expression([cue if x == "cue" else s[x] for x in FEATURES]) for cue in (s["cue"], F.lit(0))]
+        return ~s["covered"] & (F.greatest(*scores) >= least)
 
     added = F.transform(F.filter("pii_proposed", selected),
                         lambda s: F.struct(*(s[x].alias(x) for x in ("start", "rank", "end", "kind"))))
@@ -185,9 +200,9 @@ def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     return out.select(*docs.columns)
 
 
-def pii_report(docs: DataFrame, precision: float = 0.95) -> DataFrame:
+def pii_report(docs: DataFrame, kept: float = 0.95) -> DataFrame:
     """One row per document: how many spans of each kind the rules found, their digest, and all spans as text."""
-    model = fit_proposals(docs, precision=precision)
+    model = fit_proposals(docs, kept=kept)
     found = find_pii(docs.select("doc_id", "text"), model)
     return found.select(
         "doc_id", *(count_kind(F.col("pii_rules"), k).alias(f"n_{k}") for k in KINDS),
