@@ -74,6 +74,25 @@ def test_approximate_search_finds_most_neighbours(spark):
     assert hits / (20 * 90) >= 0.9
 
 
+def test_copies_of_one_vector_hide_no_neighbours():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(9000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0]
+    others = np.flatnonzero(np.arange(9000) % 3)
+    # Near the copied vector, but with twenty others that are nearer.
+    nearer = (x[others] @ x[others].T > (x[others] @ x[0])[:, None]).sum(axis=1) - 1
+    own = others[(nearer >= 20) & (nearer < 100)][:100]
+    query, row, score = permutation_index.search_lists(x[own], x, own, 20, x[others[:256]])
+    hits = 0
+    for q, i in enumerate(own):
+        exact = x @ x[i]
+        exact[i] = -9
+        hits += len(set(row[query == q]) & set(np.argsort(-exact)[:20]))
+        assert np.allclose(score[query == q], exact[row[query == q]])
+    assert len(own) >= 50 and hits / (20 * len(own)) >= 0.9
+
+
 def test_small_inputs_are_searched_whole(spark):
     rows = made_up(300) + [(40, made_up(300)[40][1], "again")]
     found = permutation_index.near_neighbours(table(spark, rows)).collect()
