@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnslens.llm import (exact_top_k, mixing, near_duplicates, packing, permutation_index, pii, quality, secrets, token_counts,
-                         url_filter)
+from dnslens.llm import (exact_top_k, mixing, near_duplicates, packing, permutation_index, pii, quality, quality_rules,
+                         secrets, token_counts, url_filter)
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -60,3 +60,8 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """In which training sequences does each part of each document stand?"""
     return packing.packing_report(_read(spark, sf_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are prose, by plain rules and by their make-up?"""
+    return quality_rules.rules_report(_read(spark, sf_dir, "documents"))
