@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dnslens.functions.durations import spark_interval, to_micros, to_timedelta
 from dnslens.functions.timecols import as_timestamp, from_collected, micros_bucket
 from dnslens.operators.counters import DEFAULT_TTL, current_lives, dimension_rows, generation_marks, life_buckets
+from dnslens.operators.events import distinct_events
 from dnslens.operators.reports import DIMENSIONS
-from dnslens.schemas import EVENT_COLUMNS
-from dnslens.sources import archive
+from dnslens.sources import seen_ids
 from dnslens.sources.store import require_own_store, write_batch
-from dnslens.streaming.common import compact, current_rows, start
+from dnslens.streaming.common import compact, current_rows, many_updates, start
 
 # ---------------------------------------------------------------- running counts
 
@@ -23,25 +23,31 @@ def running_counts(events: DataFrame, root: str, checkpoint: str, trigger: str =
     """Keep the four counter families (client, domain, type, protocol)
     current: dimension, key, count, last_seen.
 
-    The event archive at ``<root>/archive`` is the de-duplication index: each
-    micro-batch appends the events it does not hold yet (an anti-join on the
-    touched months and time range, no per-event streaming state), and exactly
-    those events are aggregated into counter deltas written under the batch
-    label at ``<root>/counts``. A replayed batch re-derives the same added
-    events and overwrites the same deltas, so restarts neither lose nor
-    double-count; late rows always count. ``read_running_counts`` sums the
-    deltas into the current table.
+    An exact index of the packet ids counted so far, one bit each, lies at
+    ``<root>/counted_ids``. Each micro-batch drops the events that it holds and
+    aggregates the others into counter deltas, written under the batch label
+    at ``<root>/counts``; late rows always count. The index is the stream's own,
+    so whatever else is stored under ``root`` changes no count. A replayed
+    batch does not see its own ids and rewrites the same deltas, so restarts
+    neither lose nor double-count. ``read_running_counts`` sums the deltas
+    into the current table.
     """
-    src = events.select(*EVENT_COLUMNS)
+    src = events.select("packet_id", "ts", *[column for column, _ in DIMENSIONS.values()])
+    counts, index = f"{root}/counts", f"{root}/counted_ids"
 
     def update(batch: DataFrame, label: str) -> None:
-        require_own_store(batch.sparkSession, f"{root}/counts", label)
-        added = archive.write_archive(batch, f"{root}/archive", label)
-        if added is None:
-            return
-        deltas = dimension_rows(added).groupBy("dimension", "key").agg(
-            F.count(F.lit(1)).alias("count"), F.max("ts").alias("last_seen"))
-        write_batch(deltas, f"{root}/counts", [], label, "parquet")
+        spark = batch.sparkSession
+        require_own_store(spark, counts, label)
+        new = seen_ids.unseen(distinct_events(batch), index, label).persist()
+        try:
+            deltas = dimension_rows(new).groupBy("dimension", "key").agg(
+                F.count(F.lit(1)).alias("count"), F.max("ts").alias("last_seen"))
+            write_batch(deltas, counts, [], label, "parquet")
+            seen_ids.remember(new, index, label)
+        finally:
+            new.unpersist()
+        if many_updates(spark, counts):
+            compact_running_counts(spark, root)
 
     return start(src, update, checkpoint, trigger)
 
@@ -61,7 +67,9 @@ def read_running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_running_counts(spark: SparkSession, root: str) -> str | None:
     """Fold every counter delta written so far into one base version and return its label,
-    so reading cost stays proportional to the number of counters plus recent batches."""
+    so reading cost stays proportional to the number of counters plus recent batches.
+    The stream does so itself after many micro-batches."""
+    seen_ids.fold(spark, f"{root}/counted_ids")
     return compact(spark, f"{root}/counts", _DELTAS, _sum_counts)
 
 
