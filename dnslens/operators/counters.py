@@ -97,10 +97,17 @@ def generation_start(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None):
     consecutive event times (at the first event if there is none). Returns
     (None, None) when there are no events.
     """
-    ttl_us = to_micros(ttl)
     src = ev if as_of is None else _until(ev, as_of)
-    bucket = micros_bucket(F.col("ts"), ttl_us).alias("b")
-    buckets = src.groupBy(bucket).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    return spans_generation(src.select(F.col("ts").alias("lo"), F.col("ts").alias("hi")), ttl)
+
+
+def spans_generation(spans: DataFrame, ttl=DEFAULT_TTL):
+    """generation_start from spans of time (lo, hi) that begin and end with an event.
+
+    A span may not cross a multiple of ttl since the epoch, as whole days do not if ttl is a number of days.
+    """
+    ttl_us = to_micros(ttl)
+    buckets = spans.groupBy(micros_bucket(F.col("lo"), ttl_us).alias("b")).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     marks = generation_marks(buckets, ttl_us)
     row = marks.agg(F.max(F.when(F.col("new_gen"), F.col("lo"))).alias("start"),
                     F.max("hi").alias("latest")).first()
@@ -163,30 +170,40 @@ def live_overview(ev: DataFrame, ttl=DEFAULT_TTL, as_of=None) -> DataFrame:
 
 def dataset_diagnostics(ev: DataFrame, as_of=None, ttl=DEFAULT_TTL,
                         recent=timedelta(days=7)) -> DataFrame:
-    """One-row data profile of the running store.
+    """One-row data profile of the running store, see ``profile_of_members``.
 
-    client/domain/type/protocol_keys are live counters, recent_events the
-    events of the last seven days, unique_clients/unique_domains the current
-    membership sets; total_keys adds one for each non-empty index or set and
-    has_data tells whether anything is stored. Once the generation start (one
-    value) is known, one aggregate of the latest time per member answers all
-    of them.
+    Once the generation start (one value) is known, one aggregate of the
+    latest time per member answers all of it.
     """
     as_of = as_timestamp(as_of)
     ttl_td, recent_td = to_timedelta(ttl), to_timedelta(recent)
-    start, latest = generation_start(ev, ttl_td, as_of)
-    sets_live = start is not None and latest >= as_of - ttl_td
-    live_from = as_of - ttl_td
-    recent_from = as_of - recent_td
-    lower = min(live_from, recent_from, start) if sets_live else min(live_from, recent_from)
+    generation = generation_start(ev, ttl_td, as_of)
+    start, latest = generation
+    lower = as_of - max(ttl_td, recent_td)
+    if start is not None and latest >= as_of - ttl_td:
+        lower = min(lower, start)
     scoped = ev.filter((F.col("ts") <= F.lit(as_of)) & (F.col("ts") >= F.lit(lower)))
-    # Latest time per member: a key is live, or an event recent, exactly when
-    # its latest time is; partial aggregation shrinks hot keys before the shuffle.
+    # Partial aggregation shrinks hot keys before the shuffle.
     kinds = {"client": "src_ip", "domain": "domain", "type": "record_type", "protocol": "protocol",
              "event": "packet_id"}
-    latest = scoped.select("ts", F.explode(F.array(*[
+    members = scoped.select("ts", F.explode(F.array(*[
         F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("key")) for k, c in kinds.items()
     ])).alias("m")).filter(F.col("m.key").isNotNull()).groupBy("m.kind", "m.key").agg(F.max("ts").alias("last"))
+    return profile_of_members(members, generation, as_of, ttl_td, recent_td)
+
+
+def profile_of_members(members: DataFrame, generation: tuple, as_of, ttl=DEFAULT_TTL, recent=timedelta(days=7)) -> DataFrame:
+    """The data profile from the latest time (last) of each key of a kind: client, domain, type, protocol and event.
+
+    client/domain/type/protocol_keys are live counters, recent_events the
+    events of the last seven days, unique_clients/unique_domains the
+    membership sets of the current generation; total_keys adds one for each
+    non-empty index or set and has_data tells whether anything is stored.
+    """
+    as_of, ttl, recent = as_timestamp(as_of), to_timedelta(ttl), to_timedelta(recent)
+    start, latest = generation
+    sets_live = start is not None and latest >= as_of - ttl
+    live_from, recent_from = as_of - ttl, as_of - recent
     last, kind = F.col("last"), F.col("kind")
 
     def since(k, t):
@@ -195,7 +212,7 @@ def dataset_diagnostics(ev: DataFrame, as_of=None, ttl=DEFAULT_TTL,
     def set_size(k):
         return since(k, start) if sets_live else F.lit(0).cast("long")
 
-    agg = latest.agg(
+    agg = members.agg(
         since("client", live_from).alias("client_keys"),
         since("domain", live_from).alias("domain_keys"),
         since("type", live_from).alias("type_keys"),

@@ -88,6 +88,13 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return refresh.refresh_reports(ev, scratch_path(spark, "reports"), as_of or report_instant(ev, "ts"))
 
 
+def refresh_dashboard_choices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Write the report tables behind the dashboard's choices of period and number of events; return their values."""
+    ev, out = read_table(spark, data_dir, "dns_events"), scratch_path(spark, "choices")
+    refresh.refresh_choices(ev, out, as_of or report_instant(ev, "ts"))
+    return refresh.latest_reports(spark, out)
+
+
 def stream_refresh_reports(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Keep every dashboard report table current from a stream of events; return the values of the last refresh."""
     root = scratch_path(spark, "live-reports")

@@ -8,17 +8,18 @@ skips events the archive already holds.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from dnslens.functions.timecols import period_bounds, utc_month, in_period, as_timestamp
+from dnslens.functions.timecols import as_timestamp, in_period, period_bounds, utc_day, utc_month
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import label_and_summary, make_dirs, read_store, write_batch
+from dnslens.sources.store import fs_path, label_and_summary, make_dirs, read_store, write_batch
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -94,6 +95,27 @@ def read_archive(spark: SparkSession, path: str, hours=None, as_of=None) -> Data
     return stored.select(*EVENT_COLUMNS, "month")
 
 
+def archive_folders(spark: SparkSession, path: str) -> set[str]:
+    """The partition folders of the archive, such as ``202512/<batch label>``, from the listing alone."""
+    fs, pattern = fs_path(spark, f"{path}/month=*/batch=*")
+    found = [str(status.getPath().toString()).split("/")[-2:] for status in fs.globStatus(pattern) or []]
+    return {f"{month.partition('=')[2]}/{batch.partition('=')[2]}" for month, batch in found}
+
+
+def folder() -> Column:
+    """The folder of an archive row, as ``archive_folders`` names it; a filter on it prunes partitions."""
+    return F.concat_ws("/", F.col("month").cast("string"), F.col("batch"))
+
+
+def read_days(spark: SparkSession, path: str, days: list[date]) -> DataFrame:
+    """The archived events of some UTC days; only their months and row groups are read."""
+    epoch = date(1970, 1, 1)
+    inside = reduce(or_, ((F.col("ts") >= F.timestamp_seconds(F.lit(a * 86_400))) & (F.col("ts") < F.timestamp_seconds(F.lit(b * 86_400)))
+                          for a, b in touched_ranges([(day - epoch).days for day in days])))
+    months = sorted({day.year * 100 + day.month for day in days})
+    return read_store(spark, path, ARCHIVE_SCHEMA).filter(F.col("month").isin(months) & inside & utc_day(F.col("ts")).isin(days))
+
+
 def merge_into_archive(batch: DataFrame, path: str, label: str | None = None) -> None:
     """Merge a batch of events by packet_id: only unseen events are added,
     only the months the batch touches receive files, and merging the same
