@@ -21,7 +21,7 @@ from dnslens.session import materialize
 
 WEIGHTS = (3, 1, 2)
 BLOCKS, BLOCK_WORDS = 32_768, 20_000
-SHARD_WORDS = 50_000_000
+SHARD_WORDS = 5_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -62,6 +62,7 @@ class MixPlan:
     sources: DataFrame
     blocks: DataFrame
     seed: int
+    n_shards: int
 
     def place(self, docs: DataFrame) -> DataFrame:
         """All columns of docs, which has doc_id, source, place and size, with source_size, target, taken and shards.
@@ -135,7 +136,7 @@ def plan_mix(sized: DataFrame, share: float = 1.5, weights: Sequence[float] = WE
             rows.append((i, b, whole[i] + (b < cut[i]), last, open_words, tied, shard[b::n]))
     blocks = spark.createDataFrame(
         rows, "number int, block int, copies int, last long, open_words long, tied long, shards array<int>")
-    return MixPlan(head, blocks, seed)
+    return MixPlan(head, blocks, seed, len(by_shard))
 
 
 def _last_documents(placed: DataFrame, cuts: DataFrame) -> dict[int, tuple[int, int, int]]:
@@ -165,7 +166,7 @@ def mix_documents(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
         changes["n_chars"] = F.length(beginning).cast(docs.schema["n_chars"].dataType)
     cut = F.col("words") < F.col("size")
     out = [F.when(cut, changes[c]).otherwise(F.col("row")[c]).alias(c) if c in changes else F.col("row")[c].alias(c) for c in docs.columns]
-    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("place", "copy")).select(*out)
+    return copies.repartitionById(plan.n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("place", "copy")).select(*out)
 
 
 def mix_report(docs: DataFrame, seed: int = 1) -> DataFrame:

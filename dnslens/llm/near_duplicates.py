@@ -44,7 +44,7 @@ class WordHashes(dict):
     """A 64-bit hash of each word; forgets all words when it holds too many."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -206,10 +206,11 @@ def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     kept = (duplicate_classes(docs, threshold).filter("class_key IS NOT NULL")
             .groupBy("class_key").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("best"))
             .select(F.col("best.doc_id").alias("kept_id"), F.col("best.text_key").alias("kept_key")))
-    keyed = docs.withColumn("this_key", _text_key(F.col("text")))
+    # A document's own columns stay together in one, whatever their names.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _text_key(F.col("text")).alias("this_key"))
     chosen = (keyed.join(kept, F.expr("this_key = kept_key AND doc_id <=> kept_id"), "left_semi")
               .dropDuplicates(["this_key", "doc_id"]))
-    return chosen.union(keyed.filter("this_key IS NULL")).select(*docs.columns)
+    return chosen.union(keyed.filter("this_key IS NULL")).select("row.*")
 
 
 def duplicate_report(docs: DataFrame) -> DataFrame:

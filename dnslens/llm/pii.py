@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnslens.llm.boosting import BoostedTrees, Cell, fit, threshold_keeping
+from dnslens.llm.columns import put_back, set_aside
 from dnslens.llm.spans import count_kind, match_spans, matches_of, spans_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -182,22 +183,21 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
 def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """The documents with each span replaced by its kind, such as [EMAIL]. Overlapping spans become one, named by the
     first. Null texts stay null; n_chars, where present, follows the new text."""
-    found = find_pii(docs, model, text)
+    found = find_pii(set_aside(docs, text), model)
+    body = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
 
     def step(seen: Column, s: Column) -> Column:
-        part = F.concat(F.substring(F.col(text), seen["at"] + 1, s["start"] - seen["at"]),
-                        F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        part = F.concat(F.substring(body, seen["at"] + 1, s["start"] - seen["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
         return F.struct(F.greatest(seen["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= seen["at"], F.array_append(seen["parts"], part))
                         .otherwise(seen["parts"]).alias("parts"))
 
     rest = F.aggregate(F.array_sort("pii"), start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(F.col(text), s["at"] + 1, F.length(F.col(text)))))
-    out = found.withColumn(text, F.when(F.size("pii") > 0, rest).otherwise(F.col(text)))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("pii") > 0, F.length(text).cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        F.array_join(s["parts"], ""), F.substring(body, s["at"] + 1, F.length(body))))
+    out = found.select("row", F.size("pii").alias("n"), F.when(F.size("pii") > 0, rest).otherwise(body).alias("text"))
+    length = {"n_chars": F.when(F.col("n") > 0, F.length("text").cast("long")).otherwise(F.col("row")["n_chars"])} if "n_chars" in docs.columns else {}
+    return put_back(out, docs.columns, text, **length)
 
 
 def pii_report(docs: DataFrame, kept: float = 0.95) -> DataFrame:

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dnslens.llm.columns import put_back, set_aside
+
 SHAPES = 256
 # Most documents that the fit looks at: trusted good ones, and unlabelled ones.
 GOOD_ROWS, UNLABELLED_ROWS = 4_000, 8_000
@@ -151,6 +153,6 @@ def quality_report(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Da
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score at least `least`."""
-    return (score_quality(docs, fit_quality(docs, labels), into="quality_score")
-            .filter(F.col("quality_score") >= least).select(*docs.columns))
+    """The documents that score at least `least`; a null text scores as an empty one."""
+    scored = score_quality(set_aside(docs, "text"), fit_quality(docs, labels))
+    return put_back(scored.filter(F.col("score") >= least), docs.columns, "text")
