@@ -1,7 +1,7 @@
 """A quality score for documents, learned from trusted good ones and unlabelled text.
 
 Positive-unlabelled learning: bad examples are never named. The risk of taking bad text for good is estimated from
-unlabelled text, less the share of good text that it must hold (the class prior), and is kept from turning negative,
+web text whose labels are hidden, less the share of good text that it must hold (the class prior), and is kept from turning negative,
 which would be overfitting. Features are the shapes of words and of neighbouring words, so nothing depends on the
 language or the vocabulary.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dnslens.llm.columns import put_back, set_aside
 
 SHAPES = 256
-# Most documents that the fit looks at: trusted good ones, and unlabelled ones.
+# Most labelled documents that the fit looks at: trusted good ones, and ones whose labels it does not see.
 GOOD_ROWS, UNLABELLED_ROWS = 4_000, 8_000
 
 
@@ -104,18 +104,19 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS,
                 unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
-    """Learns from documents outside the held-out fifth: at most good_rows with quality 1, and unlabelled_rows of all.
+    """Learns from labelled documents outside the held-out fifth: at most good_rows with quality 1, and unlabelled_rows of
+    any quality, whose labels are hidden.
 
-    Both samples are picked by hash. The class prior is the share of quality 1 among the labelled rows. Without good or
-    unlabelled texts every score is 0.5.
+    Both samples are picked by hash. The class prior is the share of quality 1 among the rows that the second one is drawn from.
+    Without labelled texts every score is 0.5.
     """
-    known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
+    known = (labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     prior = known.agg(F.avg("quality")).first()[0]
     order = F.xxhash64("doc_id", F.lit(7))
-    good = known.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").orderBy(order).limit(good_rows)
-    ids = docs.filter(~held_out(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id")
-    unlabelled = ids.distinct().orderBy(order).limit(unlabelled_rows)
-    picked = good.select("doc_id", F.lit(True).alias("good")).union(unlabelled.select("doc_id", F.lit(False)))
+    good = known.filter("quality = 1").orderBy(order).limit(good_rows)
+    hidden = known.orderBy(order).limit(unlabelled_rows)
+    picked = good.select("doc_id", F.lit(True).alias("good")).union(hidden.select("doc_id", F.lit(False)))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shapes = ShapeNumbers()
