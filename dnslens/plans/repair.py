@@ -28,9 +28,7 @@ def repair_stores(spark: SparkSession, archive_path: str, log_path: str, as_of=N
     # The archive as it was before the repair; its months are pruned by the same time.
     recent = archive.read_archive(spark, archive_path).filter(
         (F.col("month") >= utc_month(since)) & (F.col("ts") >= since))
-    logged = event_log.read_event_log_store(spark, log_path)
-    if logged is not None:
-        archive.write_archive(logged, archive_path, label)
+    archive.write_archive(event_log.read_event_log_store(spark, log_path), archive_path, label)
     event_log.write_event_log(recent, log_path, label)
 
 
@@ -39,5 +37,5 @@ def repaired_contents(spark: SparkSession, archive_path: str, log_path: str) ->
     stores = {"archive": read_store(spark, archive_path, archive.ARCHIVE_SCHEMA),
               "event_log": event_log.read_event_log_store(spark, log_path, with_batch=True)}
     parts = [held.select(F.lit(name).alias("store"), *EVENT_COLUMNS, F.col("batch").startswith(REPAIR).alias("restored"))
-             for name, held in stores.items() if held is not None]
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+             for name, held in stores.items()]
+    return parts[0].unionByName(parts[1])

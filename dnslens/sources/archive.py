@@ -19,7 +19,7 @@ from dnslens.functions.timecols import as_timestamp, in_period, period_bounds, u
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import fs_path, label_and_summary, make_dirs, read_store, write_batch
+from dnslens.sources.store import label_and_summary, make_dirs, partition_folders, read_store, write_batch
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -46,7 +46,7 @@ def touched_ranges(hours: list[int], most: int = MOST_RANGES) -> list[tuple[int,
 
 
 def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str, hours: list[int]) -> DataFrame:
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    stored = read_store(spark, path, ARCHIVE_SCHEMA)
     touched = reduce(or_, ((F.col("ts") >= F.timestamp_seconds(F.lit(a * 3600)))
                            & (F.col("ts") < F.timestamp_seconds(F.lit(b * 3600))) for a, b in touched_ranges(hours)))
     return stored.filter(F.col("month").isin(months) & (F.col("batch") != label) & touched).select("packet_id")
@@ -97,8 +97,7 @@ def read_archive(spark: SparkSession, path: str, hours=None, as_of=None) -> Data
 
 def archive_folders(spark: SparkSession, path: str) -> set[str]:
     """The partition folders of the archive, such as ``202512/<batch label>``, from the listing alone."""
-    fs, pattern = fs_path(spark, f"{path}/month=*/batch=*")
-    found = [str(status.getPath().toString()).split("/")[-2:] for status in fs.globStatus(pattern) or []]
+    found = [folder.split("/")[-2:] for folder in partition_folders(spark, path)]
     return {f"{month.partition('=')[2]}/{batch.partition('=')[2]}" for month, batch in found}
 
 

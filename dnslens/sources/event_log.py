@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from dnslens.functions.timecols import utc_day, utc_iso
-from dnslens.operators.events import distinct_events
+from dnslens.functions.timecols import in_period, utc_day, utc_iso
+from dnslens.operators.events import distinct_events, lookback
 from dnslens.schemas import EVENT_COLUMNS, EVENT_DOC
 from dnslens.sources.store import label_and_summary, partition_values, write_batch
 
@@ -22,11 +22,12 @@ REQUIRED_FIELDS = ("timestamp", "src_ip", "dst_ip", "protocol", "domain", "recor
 LOG_COLUMNS = ["entry_key", "flushed_at"] + EVENT_COLUMNS
 
 
-
 def parse_timestamp(text: Column) -> Column:
     """ISO-8601 text to a timestamp; naive text is UTC, 'Z' or an offset is converted."""
-    zoned = text.rlike(r"([Zz]|[+-]\d{2}(:?\d{2})?)$")
-    return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+    zoned = text.rlike(r"\d[T ]\d{2}.*([Zz]|[+-]\d{2}(:?\d{2})?)$")
+    only_date = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return F.try_to_timestamp(F.when(zoned, text).when(only_date, F.concat(text, F.lit("T00:00:00Z")))
+                              .otherwise(F.concat(text, F.lit("Z"))))
 
 
 def is_one_object(doc: Column) -> Column:
@@ -59,26 +60,33 @@ def _doc_fields(parsed: Column) -> list[Column]:
         parsed[c].alias(c) for c in EVENT_COLUMNS if c not in ("packet_id", "ts")]
 
 
-def current_documents(log: DataFrame) -> DataFrame:
-    """The latest write of each entry_key → write_seq, entry_key, flushed_at, doc.
+def current_documents(log: DataFrame, hours: float | None = None, as_of=None) -> DataFrame:
+    """The latest write of each entry_key → write_seq, entry_key, flushed_at, doc; with ``hours``, those flushed in that
+    period.
 
     A max over a struct led by write_seq keeps the whole latest row in one
-    aggregate, with partial aggregation before the shuffle on entry_key.
+    aggregate, with partial aggregation before the shuffle on entry_key. Documents flushed outside the period are
+    neither read nor shuffled: of their writes, the position alone tells whether a newer one replaces a document.
     """
+    if hours is not None:
+        outside = ~F.coalesce(in_period(F.col("flushed_at"), hours, as_of), F.lit(False))
+        keys = ["entry_key", "write_seq", "flushed_at"]
+        log = (lookback(log, hours, as_of, "flushed_at").select(*keys, "doc")
+               .union(log.filter(outside).select(*keys, F.lit(None).cast("string").alias("doc"))))
     latest = log.groupBy("entry_key").agg(
         F.max(F.struct("write_seq", "flushed_at", "doc")).alias("w"))
-    return latest.select("w.write_seq", "entry_key", "w.flushed_at", "w.doc")
+    return lookback(latest.select("w.write_seq", "entry_key", "w.flushed_at", "w.doc"), hours, as_of, "flushed_at")
 
 
-def _checked(log: DataFrame) -> DataFrame:
-    cur = current_documents(log)
+def _checked(log: DataFrame, hours: float | None = None, as_of=None) -> DataFrame:
+    cur = current_documents(log, hours, as_of)
     parsed, status = parse_documents(F.col("doc"))
     return cur.select("write_seq", "entry_key", "flushed_at", parsed.alias("p"), status.alias("status"))
 
 
-def valid_documents(log: DataFrame) -> DataFrame:
-    """Valid current documents as typed events, with write_seq kept for ordering."""
-    checked = _checked(log).filter(F.col("status") == "ok")
+def valid_documents(log: DataFrame, hours: float | None = None, as_of=None) -> DataFrame:
+    """Valid current documents (of a period of flush time, if given) as typed events, with write_seq kept for ordering."""
+    checked = _checked(log, hours, as_of).filter(F.col("status") == "ok")
     return checked.select("write_seq", "entry_key", "flushed_at", *_doc_fields(F.col("p")))
 
 
@@ -127,11 +135,11 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     write_batch(docs.select("doc", "day"), path, ["day"], label, "text")
 
 
-def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame | None:
-    """Typed events from a log written by write_event_log, plus day; None when nothing is stored."""
-    if not partition_values(spark, path, "day"):
-        return None
-    raw = spark.read.schema("value string, day date, batch string").text(path)
+def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
+    """Typed events from a log written by write_event_log, plus day; no rows when nothing is stored."""
+    lines = "value string, day date, batch string"
+    stored = partition_values(spark, path, "day")
+    raw = spark.read.schema(lines).text(path) if stored else spark.createDataFrame([], lines)
     parsed = F.from_json(F.col("value"), EVENT_DOC)
     cols = _doc_fields(parsed) + [F.col("day")]
     if with_batch:

@@ -10,7 +10,9 @@ retried or replayed batch lands in the same place instead of adding copies.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -73,11 +75,39 @@ def batch_labels(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
 
 
+# Where a store lists partition folders of other stores that belong to it. Spark's readers pass over such a name.
+CARRIED = "_carried"
+
+
+def carry_folders(spark: SparkSession, path: str, folders: list[str]) -> None:
+    """Make partition folders of other stores part of this one, without copying them."""
+    if folders:
+        spark.createDataFrame([(f,) for f in folders], "value string").coalesce(1).write.text(f"{path}/{CARRIED}")
+
+
+def carried_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition folders of other stores that belong to this one."""
+    if not exists(spark, f"{path}/{CARRIED}"):
+        return []
+    return [r["value"] for r in spark.read.text(f"{path}/{CARRIED}").collect()]
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """All partition folders ``<part>=<value>/batch=<label>`` of a store with full paths, from listings alone."""
+    fs, pattern = fs_path(spark, f"{path}/*=*/batch=*")
+    own = [str(status.getPath().toString()) for status in fs.globStatus(pattern) or []]
+    return sorted(own + carried_folders(spark, path))
+
+
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet store read with its schema; empty (not an error) when nothing was written yet."""
+    """A Parquet store read with its schema, carried folders included; empty (not an error) when nothing was written yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    roots = defaultdict(list)
+    for folder in carried_folders(spark, path):
+        roots[folder.rsplit("/", 2)[0]].append(folder)
+    carried = [spark.read.schema(schema).option("basePath", root).parquet(*folders) for root, folders in sorted(roots.items())]
+    return reduce(DataFrame.unionByName, carried, spark.read.schema(schema).parquet(path))
 
 
 def _fingerprint_aggs(df: DataFrame) -> list:

@@ -5,6 +5,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from dnslens.operators import log_reports
 from dnslens.sources import event_log as elog
@@ -121,3 +122,34 @@ def test_corrupt_and_incomplete_documents(spark):
     assert [r.entry_key for r in got] == ["k4"] and got[0].domain == "café.example"
     skips = {r.reason: r.documents for r in elog.event_log_skips(df).collect()}
     assert skips == {"missing": 1, "corrupt": 2, "incomplete": 1}
+
+
+def test_dates_without_a_time_are_utc_midnight(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = ["2025-12-01", "2025-12-01T00:00:00", "2025-12-01T01:00:00+01:00", "2025-12-01 00:00:00Z", "2025-12", "soon"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(elog.parse_timestamp(F.col("t"))))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        found = [r[0] for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [int(datetime(2025, 12, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000] * 4 + [None] * 2
+
+
+def test_reports_of_a_period_leave_older_documents_out_of_the_scan(spark):
+    df = spark.read.parquet(os.path.join(data_root(), "sf0.001", "event_log.parquet"))
+    plan = log_reports.log_period_stats(df, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
+    with_doc = [part for part in plan.split("FileScan")[1:] if "doc:string" in part.split("ReadSchema")[1]]
+    assert with_doc and all("GreaterThanOrEqual(flushed_at" in part for part in with_doc)
+
+
+def test_a_document_replaced_after_the_period_does_not_count(spark):
+    # Documents below are made up for the test.
+    doc = json.dumps({"timestamp": "2025-12-30T10:00:00Z", "src_ip": "10.0.0.1", "dst_ip": "192.0.2.53", "protocol": "UDP",
+                      "is_query": True, "is_response": False, "domain": "a.example", "record_type": "A"})
+    hour = timedelta(hours=1)
+    rows = [(1, "k1", AS_OF - hour, doc), (2, "k1", AS_OF + hour, doc), (3, "k2", AS_OF - 90 * hour, doc), (4, "k2", AS_OF - hour, doc),
+            (5, "k3", None, doc), (6, None, AS_OF, doc)]
+    df = spark.createDataFrame(rows, "write_seq long, entry_key string, flushed_at timestamp, doc string")
+    assert {r.entry_key for r in elog.valid_documents(df, 48, AS_OF).collect()} == {"k2", None}
+    assert [r.entry_key for r in log_reports.log_recent_queries(df, 5).collect()] == ["k1", None, "k2", "k3"]

@@ -135,6 +135,20 @@ def test_flat_archive_retention(spark, tmp_dir):
     assert min(months) == 202510
 
 
+def test_retention_rewrites_the_boundary_month_alone(spark, events, tmp_dir):
+    path, snapshot = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "kept")
+    archive.write_archive(events, path)
+    as_of = datetime(2026, 3, 20, tzinfo=timezone.utc)
+    kept = retention.expire_archive(spark, path, snapshot, 90, as_of)
+    want = distinct_events(events).filter(F.col("ts") >= F.lit(datetime(2025, 12, 20, tzinfo=timezone.utc)))
+    assert rows(kept.select(*EVENT_COLUMNS)) == rows(want.select(*EVENT_COLUMNS))
+    assert [f for f in os.listdir(snapshot) if f.startswith("month=")] == ["month=202512"]
+    # The snapshot is a store like any other: it is read for periods, and takes only events that it lacks.
+    assert rows(archive.read_archive(spark, snapshot).select(*EVENT_COLUMNS)) == rows(kept.select(*EVENT_COLUMNS))
+    archive.write_archive(want, snapshot, "again")
+    assert archive.read_archive(spark, snapshot).count() == want.count()
+
+
 def test_write_log_retention_keeps_any_document(spark, tmp_dir):
     log = spark.read.parquet(os.path.join(data_root(), "odd", "event_log.parquet"))
     path = os.path.join(tmp_dir, "log")
@@ -172,7 +186,7 @@ def test_flat_store_period_reports_prune_months(spark, tmp_dir):
 
 
 def test_event_log_into_an_existing_empty_folder(spark, events, tmp_dir):
-    assert event_log.read_event_log_store(spark, tmp_dir) is None
+    assert event_log.read_event_log_store(spark, tmp_dir).count() == 0
     event_log.write_event_log(events.limit(50), tmp_dir)
     assert event_log.read_event_log_store(spark, tmp_dir).count() == \
         events.limit(50).select("packet_id").distinct().count()
