@@ -5,6 +5,7 @@ holds afterwards, read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnslens.operators import reports
 from dnslens.plans import ingest
@@ -33,6 +34,16 @@ def read_archive(spark: SparkSession, data_dir: str, hours=None, as_of=None) ->
     return archive.read_archive(spark, path, hours, as_of)
 
 
+def fold_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive dns_events in one write for each quarter of the day, fold the months' folders into one each and read the
+    result."""
+    path = scratch_path(spark, "archive")
+    ev = read_table(spark, data_dir, "dns_events")
+    for quarter in range(4):
+        archive.write_archive(ev.filter(F.expr(f"pmod(unix_seconds(ts), 86400) div 21600 = {quarter}")), path)
+    return archive.fold_archive(spark, path, scratch_path(spark, "archive-folded"), most_folders=1)
+
+
 def write_flat_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append dns_events to the flat archive and read it back."""
     path = scratch_path(spark, "flat-archive")

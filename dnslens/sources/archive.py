@@ -8,9 +8,11 @@ skips events the archive already holds.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,8 @@ from dnslens.functions.timecols import as_timestamp, in_period, period_bounds, u
 from dnslens.operators.archive_reports import months_between
 from dnslens.operators.events import distinct_events
 from dnslens.schemas import EVENT_COLUMNS, EVENTS
-from dnslens.sources.store import label_and_summary, make_dirs, partition_folders, read_store, write_batch
+from dnslens.sources.store import (NO_VALUE, carry_folders, label_and_summary, make_dirs, partition_folders, read_store,
+                                    write_batch)
 
 ARCHIVE_SCHEMA = T.StructType(EVENTS.fields + [
     T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
@@ -95,6 +98,26 @@ def read_archive(spark: SparkSession, path: str, hours=None, as_of=None) -> Data
     return stored.select(*EVENT_COLUMNS, "month")
 
 
+def fold_archive(spark: SparkSession, path: str, out_path: str, most_folders: int = 24) -> DataFrame:
+    """A snapshot of the archive with few files, for months that many small writes have filled.
+
+    Months of more than ``most_folders`` write folders are rewritten to ``out_path`` as one, sorted; the folders of all
+    others are carried over by name. The archive itself stays as it was. The snapshot takes further writes, and a
+    repeated write adds nothing, since it holds the same packet_ids. Returns the snapshot with all its months.
+    """
+    by_month = defaultdict(list)
+    for folder in partition_folders(spark, path):
+        by_month[folder.split("/")[-2].partition("=")[2]].append(folder)
+    full = {month for month, folders in by_month.items() if len(folders) > most_folders}
+    make_dirs(spark, out_path)
+    if full:
+        stored = read_store(spark, path, ARCHIVE_SCHEMA).filter(F.coalesce(F.col("month").cast("string"), F.lit(NO_VALUE)).isin(sorted(full)))
+        write_batch(stored.drop("batch"), out_path, ["month"], f"folded-{uuid4().hex[:12]}", "parquet", sort_cols=ARCHIVE_SORT,
+                    rows=stored.count())
+    carry_folders(spark, out_path, [f for month, folders in by_month.items() if month not in full for f in folders])
+    return read_archive(spark, out_path)
+
+
 def archive_folders(spark: SparkSession, path: str) -> set[str]:
     """The partition folders of the archive, such as ``202512/<batch label>``, from the listing alone."""
     found = [folder.split("/")[-2:] for folder in partition_folders(spark, path)]

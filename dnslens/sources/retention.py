@@ -18,14 +18,10 @@ from dnslens.functions.durations import to_timedelta
 from dnslens.functions.timecols import as_timestamp, utc_day
 from dnslens.sources.archive import ARCHIVE_SCHEMA, ARCHIVE_SORT
 from dnslens.sources.flat_archive import FLAT_STORE_SCHEMA
-from dnslens.sources.store import carry_folders, fs_path, micros_timestamps, partition_folders, read_store
+from dnslens.sources.store import NO_VALUE, carry_folders, fs_path, micros_timestamps, partition_folders, read_store
 from dnslens.schemas import EVENT_LOG, FLAT_COLUMNS
 
 
-# Spark's name for the partition of rows without a value; such rows have no time to keep them by.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-
 def retention_cutoff(days, as_of):
     """The oldest instant kept: as_of minus the retention period (days or a duration)."""
     return as_timestamp(as_of) - to_timedelta(timedelta(days=days) if isinstance(days, (int, float)) else days)
@@ -40,6 +36,7 @@ def _expire(spark: SparkSession, path: str, out_path: str, schema: T.StructType,
     """The snapshot without rows before the cutoff. ``boundary`` is the partition that the cutoff falls into; partition
     values are in order as text."""
     partition_col = schema.names[-2]
+    # Rows without a time have none to be kept by.
     later, size = [], 0
     for folder in partition_folders(spark, path):
         value = folder.split("/")[-2].partition("=")[2]

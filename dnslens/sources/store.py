@@ -75,6 +75,8 @@ def batch_labels(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
 
 
+# Spark's name for the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Where a store lists partition folders of other stores that belong to it. Spark's readers pass over such a name.
 CARRIED = "_carried"
 
@@ -171,9 +173,15 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], label: str,
     merge small partitions but never splits a range partition. Without sort columns, each partition value stays
     together, and adaptive execution splits those above the advisory partition size: a value gets as many files as
     its own size asks for, however many others the batch has.
+
+    A partition that was carried over from another store under the same label holds this write's rows already, so it
+    takes none.
     """
     spark = df.sparkSession
     make_dirs(spark, path)
+    held = [folder.split("/")[-2].partition("=")[2] for folder in carried_folders(spark, path) if folder.endswith(f"/batch={label}")]
+    if held:
+        df = df.filter(~F.coalesce(F.col(partition_cols[0]).cast("string"), F.lit(NO_VALUE)).isin(held))
     staged = df.withColumn("batch", F.lit(label))
     order = list(partition_cols) + [c for c in (sort_cols or []) if c not in partition_cols]
     if partition_cols and not sort_cols:

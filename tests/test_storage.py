@@ -149,6 +149,25 @@ def test_retention_rewrites_the_boundary_month_alone(spark, events, tmp_dir):
     assert archive.read_archive(spark, snapshot).count() == want.count()
 
 
+def test_many_small_writes_are_folded(spark, events, tmp_dir):
+    path, folded = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "folded")
+    early = distinct_events(events).filter(F.col("ts") < F.lit(datetime(2025, 12, 20, tzinfo=timezone.utc)))
+    for i in range(5):
+        archive.write_archive(early.filter(F.col("packet_id") % 5 == i), path, f"s{i}")
+    other = early.limit(3).withColumns({"ts": F.col("ts") - F.expr("INTERVAL 100 DAYS"), "packet_id": -1 - F.col("packet_id")})
+    archive.write_archive(other, path, "s5")
+    before = rows(archive.read_archive(spark, path))
+    got = archive.fold_archive(spark, path, folded, most_folders=4)
+    assert rows(got) == before
+    months = [f for f in os.listdir(folded) if f.startswith("month=")]
+    assert months and all(len(os.listdir(os.path.join(folded, m))) == 1 for m in months)
+    assert len(archive.archive_folders(spark, folded)) < len(archive.archive_folders(spark, path))
+    # A write that is delivered once more adds nothing, whichever month it belongs to.
+    archive.write_archive(early.filter(F.col("packet_id") % 5 == 2), folded, "s2")
+    archive.write_archive(other, folded, "s5")
+    assert rows(archive.read_archive(spark, folded)) == before
+
+
 def test_write_log_retention_keeps_any_document(spark, tmp_dir):
     log = spark.read.parquet(os.path.join(data_root(), "odd", "event_log.parquet"))
     path = os.path.join(tmp_dir, "log")
