@@ -123,14 +123,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS,
         for batch in batches:
             yield pd.DataFrame({"good": batch["good"], "x": [features(t, shapes).tobytes() for t in batch["text"]]})
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").filter("text IS NOT NULL")
-            .select("good", "text").mapInPandas(describe, "good boolean, x binary").toPandas())
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[bool, list[bytes]] = {True: [], False: []}
+        for batch in batches:
+            for good, x in zip(batch["good"], batch["x"], strict=True):
+                found[good].append(x)
+        good_x, all_x = (np.frombuffer(b"".join(sorted(found.pop(g))), "float32").reshape(-1, width) for g in (True, False))
+        if len(good_x) and len(all_x):
+            yield pd.DataFrame({"weights": [fit_unbiased(good_x, all_x, prior).tobytes()]})
+
     width = 2 * SHAPES + 3
-    good_x, all_x = (np.frombuffer(b"".join(rows["x"][rows["good"] == g].sort_values()), "float32").reshape(-1, width)
-                     for g in (True, False))
-    if not len(good_x) or not len(all_x):
-        return QualityModel(np.zeros(width))
-    return QualityModel(fit_unbiased(good_x, all_x, prior))
+    described = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").filter("text IS NOT NULL")
+                 .select("good", "text").mapInPandas(describe, "good boolean, x binary"))
+    # The samples are bounded, so one task fits the model, and only its weights reach the driver.
+    fitted = described.repartition(1).mapInPandas(fit, "weights binary").first()
+    return QualityModel(np.frombuffer(fitted["weights"], "float64") if fitted else np.zeros(width))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "score", text: str = "text") -> DataFrame:
