@@ -25,6 +25,7 @@ def data_batches(checkpoint):
     stream_jobs.stream_fanout,
     stream_jobs.running_uniques,
     stream_jobs.recent_feed,
+    stream_jobs.stream_expiring_counts,
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_dir, monkeypatch, job):
     split_table("dns_events", os.path.join(tmp_dir, "dns_events.parquet"), FILES)
