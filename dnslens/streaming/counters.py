@@ -80,12 +80,13 @@ def running_uniques(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_T
                     trigger: str = "1 second") -> StreamingQuery:
     """Keep the exact membership sets of clients and domains.
 
-    State is one streaming aggregate of max(ts) per member plus min/max ts per
-    ttl-wide time bucket, all in one keyed aggregate (dimension 'client',
-    'domain' or 'bucket'). Both are monotone, so late rows only raise a
-    member's latest time or widen a bucket, and replays are harmless. The
-    current sets are the members seen at or after the start of the current
-    generation (after the last gap longer than ttl), see ``read_running_uniques``.
+    Each micro-batch stores min/max ts per member and per ttl-wide time
+    bucket, all in one keyed aggregate (dimension 'client', 'domain' or
+    'bucket'), and reading merges them. Both are monotone, so late rows only
+    raise a member's latest time or widen a bucket, replays are harmless, and
+    the stream needs no state besides the store. The current sets are the
+    members seen at or after the start of the current generation (after the
+    last gap longer than ttl), see ``read_running_uniques``.
     """
     ttl_us = to_micros(ttl)
     bucket = micros_bucket(F.col("ts"), ttl_us).cast("string")
@@ -93,13 +94,13 @@ def running_uniques(events: DataFrame, path: str, checkpoint: str, ttl=DEFAULT_T
         F.struct(F.lit("client").alias("dimension"), F.col("src_ip").alias("key")),
         F.struct(F.lit("domain").alias("dimension"), F.col("domain").alias("key")),
         F.struct(F.lit("bucket").alias("dimension"), bucket.alias("key")))).alias("m"))
-    state = rows.groupBy("m.dimension", "m.key").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
     def write(batch: DataFrame, label: str) -> None:
         require_own_store(batch.sparkSession, path, label)
-        write_batch(batch, path, [], label, "parquet")
+        members = batch.groupBy("m.dimension", "m.key").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        write_batch(members, path, [], label, "parquet")
 
-    return start(state, write, checkpoint, trigger, mode="update")
+    return start(rows, write, checkpoint, trigger)
 
 
 _MEMBERS = "dimension string, key string, first_ts timestamp, last_ts timestamp, batch string"

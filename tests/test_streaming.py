@@ -296,3 +296,9 @@ def test_readers_of_streams_that_saw_no_data(spark, tmp_dir):
     assert archive.read_archive(spark, os.path.join(root, "archive")).count() == 0
     assert counters.read_expiring_counts(spark, os.path.join(tmp_dir, "none")).count() == 0
     assert rate.read_stream_traffic_rate(spark, os.path.join(tmp_dir, "none")).count() == 0
+
+
+def test_running_uniques_keep_no_state_besides_their_store(spark, tmp_dir):
+    run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
+                      lambda s, c: counters.running_uniques(s, os.path.join(tmp_dir, "members"), c, "12 hours", AVAILABLE_NOW))
+    assert not os.path.exists(os.path.join(tmp_dir, "ckpt", "state"))
