@@ -13,7 +13,7 @@ from dnslens.operators.counters import DEFAULT_TTL, current_lives, dimension_row
 from dnslens.operators.events import distinct_events
 from dnslens.operators.reports import DIMENSIONS
 from dnslens.sources import seen_ids
-from dnslens.sources.store import require_own_store, write_batch
+from dnslens.sources.store import read_store, require_own_store, write_batch
 from dnslens.streaming.common import compact, current_rows, many_updates, start
 
 # ---------------------------------------------------------------- running counts
@@ -178,7 +178,9 @@ def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DE
     ``operators.counters.expiring_counts`` does from events. Re-deliveries
     are removed by (packet_id, ts) within the watermark; later rows are
     dropped. When event time enters a new hour, keys idle for longer than
-    ttl at the watermark get a tombstone (count 0, expired true).
+    ttl at the watermark get a tombstone (count 0, expired true), found in the
+    store alone and written under a label of its own, so that only one job
+    of a micro-batch deals with the stream's state.
     """
     ttl_us = to_micros(ttl)
     idle = to_timedelta(ttl) + to_timedelta(watermark)
@@ -190,23 +192,19 @@ def stream_expiring_counts(events: DataFrame, path: str, checkpoint: str, ttl=DE
         spark = batch.sparkSession
         require_own_store(spark, path, label)
         rows = life_buckets(dimension_rows(batch), ttl_us).select(
-            "*", F.lit(False).alias("expired"), F.lit(ttl_us).cast("long").alias("ttl_us")).persist()
-        try:
-            latest = from_collected(rows.agg(F.max("last_seen")).first()[0])
-            if latest is None:
-                return
-            hour = latest.replace(minute=0, second=0, microsecond=0)
-            due = not swept or hour > swept[-1]
-            out = rows
-            if due:
-                # A replayed batch must not see what its first run stored.
-                stored = current_rows(spark, path, _EXPIRING, lambda t: t.filter(F.col("batch") != label).drop("batch"))
-                out = rows.unionByName(_tombstones(_merge_buckets(stored.unionByName(rows)), latest - idle))
-            write_batch(out, path, [], label, "parquet")
-            if due:
-                swept[:] = [hour]
-        finally:
-            rows.unpersist()
+            "*", F.lit(False).alias("expired"), F.lit(ttl_us).cast("long").alias("ttl_us"))
+        write_batch(rows, path, [], label, "parquet")
+        written = read_store(spark, path, _EXPIRING).filter(F.col("batch") == label)
+        latest = from_collected(written.agg(F.max("last_seen")).first()[0])
+        if latest is None:
+            return
+        hour = latest.replace(minute=0, second=0, microsecond=0)
+        if not swept or hour > swept[-1]:
+            # Between this batch's label and the next one's. A replayed batch must not see the tombstones of its first run.
+            closing = label.replace("-", "t-", 1)
+            buckets = current_rows(spark, path, _EXPIRING, lambda t: _merge_buckets(t.filter(F.col("batch") != closing)))
+            write_batch(_tombstones(buckets, latest - idle), path, [], closing, "parquet")
+            swept[:] = [hour]
 
     return start(src, write, checkpoint, trigger)
 

@@ -302,3 +302,16 @@ def test_running_uniques_keep_no_state_besides_their_store(spark, tmp_dir):
     run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
                       lambda s, c: counters.running_uniques(s, os.path.join(tmp_dir, "members"), c, "12 hours", AVAILABLE_NOW))
     assert not os.path.exists(os.path.join(tmp_dir, "ckpt", "state"))
+
+
+def test_idle_keys_are_found_without_the_state_of_the_stream(spark, tmp_dir, monkeypatch):
+    plans, find = [], counters._tombstones
+
+    def noted(buckets, before):
+        plans.append(buckets._jdf.queryExecution().toString())
+        return find(buckets, before)
+
+    monkeypatch.setattr(counters, "_tombstones", noted)
+    run_in_two_phases(spark, tmp_dir, "dns_events", EVENTS,
+                      lambda s, c: counters.stream_expiring_counts(s, os.path.join(tmp_dir, "out"), c, "12 hours", "1 hour", AVAILABLE_NOW))
+    assert plans and not any("Deduplicate" in plan for plan in plans)
