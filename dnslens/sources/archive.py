@@ -48,11 +48,13 @@ def touched_ranges(hours: list[int], most: int = MOST_RANGES) -> list[tuple[int,
     return [(hours[a], hours[b - 1] + 1) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
-def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str, hours: list[int]) -> DataFrame:
+def _stored_keys(spark: SparkSession, path: str, months: list[int], label: str, hours: list[int], first_id: int | None,
+                 last_id: int | None) -> DataFrame:
     stored = read_store(spark, path, ARCHIVE_SCHEMA)
     touched = reduce(or_, ((F.col("ts") >= F.timestamp_seconds(F.lit(a * 3600)))
                            & (F.col("ts") < F.timestamp_seconds(F.lit(b * 3600))) for a, b in touched_ranges(hours)))
-    return stored.filter(F.col("month").isin(months) & (F.col("batch") != label) & touched).select("packet_id")
+    return stored.filter(F.col("month").isin(months) & (F.col("batch") != label) & touched
+                         & F.col("packet_id").between(first_id, last_id)).select("packet_id")
 
 
 def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFrame | None:
@@ -60,8 +62,9 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFra
 
     Re-delivered input rows are stored once; an event already archived by an
     earlier write is skipped (an anti-join against the packet_ids of the
-    hours that the input touches, so that row-group statistics skip the rest
-    and one late event does not widen the scan); writing the same input again replaces its own
+    hours that the input touches, within the range of its own, so that
+    row-group statistics skip the rest and one late event does not widen the
+    scan of hours); writing the same input again replaces its own
     batch and so changes nothing. Returns the events this write added, read
     back from the archive, or None for empty input.
     """
@@ -71,12 +74,12 @@ def write_archive(ev: DataFrame, path: str, batch: str | None = None) -> DataFra
     # Copies share ts, so the hours and months of the input are those of its events.
     label, span = label_and_summary(
         src, batch, F.collect_set(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))).alias("hours"),
-        F.collect_set(utc_month(F.col("ts"))).alias("months"))
+        F.collect_set(utc_month(F.col("ts"))).alias("months"), F.min("packet_id").alias("first_id"), F.max("packet_id").alias("last_id"))
     if not span["hours"]:
         return None
     months = sorted(span["months"])
     events = with_month(distinct_events(src))
-    keys = _stored_keys(spark, path, months, label, span["hours"])
+    keys = _stored_keys(spark, path, months, label, span["hours"], span["first_id"], span["last_id"])
     fresh = events.join(keys, "packet_id", "left_anti")
     write_batch(fresh, path, ["month"], label, "parquet", sort_cols=ARCHIVE_SORT, rows=span["_n"])
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)

@@ -9,12 +9,15 @@ rewrite a key; the latest write wins.
 
 from __future__ import annotations
 
+from datetime import date
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dnslens.functions.timecols import in_period, utc_day, utc_iso
 from dnslens.operators.events import distinct_events, lookback
 from dnslens.schemas import EVENT_COLUMNS, EVENT_DOC
-from dnslens.sources.store import label_and_summary, partition_values, write_batch
+from dnslens.sources.store import batch_labels, label_and_summary, partition_folders, partition_values, read_store, write_batch
 
 REQUIRED_FIELDS = ("timestamp", "src_ip", "dst_ip", "protocol", "domain", "record_type",
                    "is_query", "is_response")
@@ -111,28 +114,57 @@ def to_documents(ev: DataFrame) -> DataFrame:
     return ev.select("packet_id", utc_day(F.col("ts")).alias("day"), doc.alias("doc"))
 
 
+_ID_ROWS = "packet_id long, day date, batch string"
+
+
+def ids_path(path: str) -> str:
+    """Where a log keeps the packet_id and day of its documents by write: a folder beside its own."""
+    return f"{path.rstrip('/')}-ids"
+
+
+def _stored_ids(spark: SparkSession, path: str, label: str, days: list[date], first_id: int | None, last_id: int | None) -> DataFrame:
+    """The packet_ids in a range that other writes have stored in the given days.
+
+    They come from the table of ids, whose statistics skip writes of other ranges. Only the documents of a write that
+    has no ids there, as when it ended halfway, are read themselves.
+    """
+    touched = {str(day) for day in days}
+    folders = ([unquote(part.partition("=")[2]) for part in folder.split("/")[-2:]] for folder in partition_folders(spark, path))
+    stored = {f"{day}/{batch}" for day, batch in folders if day in touched and batch != label}
+    listed = {unquote(batch) for batch in batch_labels(spark, ids_path(path))}
+    folder = F.concat_ws("/", F.col("day").cast("string"), F.col("batch"))
+    ids = read_store(spark, ids_path(path), _ID_ROWS).filter(
+        F.col("packet_id").between(first_id, last_id) & folder.isin(sorted(stored))).select("packet_id")
+    unlisted = sorted(f for f in stored if f.partition("/")[2] not in listed)
+    if unlisted:
+        raw = spark.read.schema("value string, day date, batch string").text(path).filter(folder.isin(unlisted))
+        # packet_id is the second key of every written document, so a path lookup stops reading early.
+        ids = ids.union(raw.select(F.get_json_object("value", "$.packet_id").cast("long")))
+    return ids
+
+
 def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     """Append events to the day-partitioned JSON Lines log, one document per packet_id.
 
     Events already stored in the days the input touches are skipped, and a
     rewrite under the same batch label replaces that batch, so writing the
-    same input again changes nothing.
+    same input again changes nothing. The ids of the documents are stored
+    after them, so that later writes need not read the documents.
     """
     spark = ev.sparkSession
     src = ev.select(*EVENT_COLUMNS)
-    label, summary = label_and_summary(src, batch, F.collect_set(utc_day(F.col("ts"))).alias("days"))
+    label, summary = label_and_summary(src, batch, F.collect_set(utc_day(F.col("ts"))).alias("days"),
+                                       F.min("packet_id").alias("first_id"), F.max("packet_id").alias("last_id"))
     days = sorted(summary["days"])
     if not days:
         return
     docs = to_documents(distinct_events(src))
+    ids = src.select("packet_id", utc_day(F.col("ts")).alias("day")).filter("packet_id IS NOT NULL").distinct()
     if partition_values(spark, path, "day"):
-        raw = spark.read.schema("value string, day date, batch string").text(path)
-        # Only packet_id is needed to skip stored events; it is the second key of
-        # every written document, so a path lookup stops reading early.
-        seen = raw.filter(F.col("day").isin(days) & (F.col("batch") != label)).select(
-            F.get_json_object("value", "$.packet_id").cast("long").alias("packet_id"))
-        docs = docs.join(seen, "packet_id", "left_anti")
+        seen = _stored_ids(spark, path, label, days, summary["first_id"], summary["last_id"])
+        docs, ids = docs.join(seen, "packet_id", "left_anti"), ids.join(seen, "packet_id", "left_anti")
     write_batch(docs.select("doc", "day"), path, ["day"], label, "text")
+    write_batch(ids, ids_path(path), [], label, "parquet")
 
 
 def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:

@@ -223,3 +223,29 @@ def test_a_late_event_does_not_widen_the_search_for_copies():
     assert archive.touched_ranges([5, 900, 901, 902]) == [(5, 6), (900, 903)]
     assert archive.touched_ranges([1, 3, 10, 20], most=2) == [(1, 11), (20, 21)]
     assert archive.touched_ranges([7]) == [(7, 8)]
+
+
+def test_a_later_write_reads_the_ids_of_the_log_and_not_its_documents(spark, events, tmp_dir):
+    path = os.path.join(tmp_dir, "log")
+    event_log.write_event_log(events, path, "a:1")
+    days = [r.day for r in event_log.read_event_log_store(spark, path).select("day").distinct().collect()]
+    seen = event_log._stored_ids(spark, path, "b:2", days, 0, 1 << 62)
+    assert seen.count() == events.select("packet_id").distinct().count()
+    assert all(file.startswith(f"file://{event_log.ids_path(path)}/") for file in seen.inputFiles())
+
+
+def test_documents_of_a_write_that_ended_before_its_ids_are_not_stored_again(spark, events, tmp_dir, monkeypatch):
+    path = os.path.join(tmp_dir, "log")
+    write = event_log.write_batch
+
+    def stopped(df, folder, *args):
+        if folder != path:
+            raise OSError("no space left")
+        write(df, folder, *args)
+
+    monkeypatch.setattr(event_log, "write_batch", stopped)
+    with pytest.raises(OSError):
+        event_log.write_event_log(events.limit(50), path, "a")
+    monkeypatch.setattr(event_log, "write_batch", write)
+    event_log.write_event_log(events, path, "b")
+    assert event_log.read_event_log_store(spark, path).count() == events.select("packet_id").distinct().count()
