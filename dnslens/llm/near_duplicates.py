@@ -128,7 +128,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str = "do
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            grams = [ngrams(t, hashes) for t in batch["text"]]
+            # One text's n-grams at a time: those of a whole batch take as much memory as its texts.
+            grams = (ngrams(t, hashes) for t in batch["text"])
             yield pd.DataFrame({"text_key": batch["text_key"],
                                 "bands": [band_hashes(g, bands, rows) if len(g) else [] for g in grams]})
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ PIECE, REST, ACCOUNT = 0, 1, 2
 ROWS = ("kind int, source string, doc_id bigint, start bigint, length bigint, ids binary, ids_crc32 bigint, doc_tokens bigint, "
         "sequence_id bigint, offset bigint, credit double")
 COLUMNS = [c.split()[0] for c in ROWS.split(", ")]
+_ARROW = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}
+ARROW_ROWS = pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, ROWS.split(", "))])
+# Texts that a task has out of their Arrow batch at the same time.
+TEXTS_AT_ONCE = 256
 
 
 @dataclass
@@ -85,7 +90,7 @@ class Packer:
                 offset += len(ids) // 4
         self.next_id += 1
 
-    def run(self, last: bool, keep_ids: bool) -> Iterator[pd.DataFrame]:
+    def run(self, last: bool, keep_ids: bool) -> Iterator[list[tuple]]:
         """Packs all full windows; then the rest, if this is the last round, or hands it on."""
         rows, tokens, left = [], 0, sum(q.left for q in self.queues.values())
         sizes = [WINDOW] * (left // WINDOW)
@@ -95,13 +100,21 @@ class Packer:
             rows += [r if keep_ids else (*r[:5], None, *r[6:]) for r in self.sequence(size)]
             tokens += size
             if len(rows) > BATCH_ROWS or tokens > BATCH_TOKENS:
-                yield pd.DataFrame(rows, columns=COLUMNS)
+                yield rows
                 rows, tokens = [], 0
         if not last:
             for source, queue in self.queues.items():
                 rows += [(REST, source, d, s, len(i) // 4, i, None, t, None, None, None) for d, s, i, t in queue.take(queue.left)]
             rows += [(ACCOUNT, s, None, None, None, None, None, None, None, None, c) for s, c in self.credit.items()]
-        yield pd.DataFrame(rows, columns=COLUMNS)
+        yield rows
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """doc_id, source and text of each row. The texts of a batch are never all copied out of it, and no batch is held after its last."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(low, TEXTS_AT_ONCE)
+            yield from zip(*(part[c].to_pylist() for c in ("doc_id", "source", "text")), strict=True)
 
 
 def source_bytes(docs: DataFrame) -> dict[str | None, int]:
@@ -130,20 +143,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, shares: d
     total = sum(sizes.values())
     wanted = {source: n / total for source, n in sizes.items()} if shares is None else shares
 
-    def first_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared_word_ids(shared.value)
         packer = Packer(wanted, TaskContext.get().partitionId() << 32)
         end = np.array([END], "<u4").tobytes()
-        for batch in batches:
-            for doc_id, source, text in zip(batch["doc_id"], batch["source"], batch["text"], strict=True):
-                ids = words.encode(text or "") + end
-                packer.queues[source].add(None if pd.isna(doc_id) else int(doc_id), 0, ids, len(ids) // 4)
-        yield from packer.run(False, keep_ids)
+        for doc_id, source, text in _texts(batches):
+            ids = words.encode(text or "") + end
+            packer.queues[source].add(None if doc_id is None else int(doc_id), 0, ids, len(ids) // 4)
+        for rows in packer.run(False, keep_ids):
+            columns = zip(*rows) if rows else [()] * len(COLUMNS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW_ROWS, strict=True)], schema=ARROW_ROWS)
 
     # Dealt out by hash, every task has its part of each source.
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
     dealt = docs.select("doc_id", "source", "text").repartition(parts, F.xxhash64("doc_id", "text"))
-    rounds = [materialize(dealt.mapInPandas(first_round, ROWS).withColumn("task", F.spark_partition_id()))]
+    rounds = [materialize(dealt.mapInArrow(first_round, ROWS).withColumn("task", F.spark_partition_id()))]
     tasks, level = (rounds[0].agg(F.max("task")).first()[0] or 0) + 1, 0
     while True:
         lanes, level = -(-tasks // FAN_IN), level + 1
@@ -168,7 +182,7 @@ def _next_round(before: DataFrame, shares: dict[str | None, float], lanes: int,
                 packer.credit[source] += r.credit
             else:
                 packer.queues[source].add(None if pd.isna(r.doc_id) else int(r.doc_id), int(r.start), r.ids, int(r.doc_tokens))
-        out = pd.concat(packer.run(lanes == 1, keep_ids))
+        out = pd.concat([pd.DataFrame(rows, columns=COLUMNS) for rows in packer.run(lanes == 1, keep_ids)])
         return out.assign(task=int(key[0]))
 
     return (before.filter(F.col("kind") != PIECE).withColumn("lane", F.expr(f"task div {FAN_IN}").cast("int"))

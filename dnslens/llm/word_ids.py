@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN = re.compile("[\x21-\x7e\xa1-\xac\xae-ɏ]+")
-MOST_WORDS, MOST_RUNS = 600_000, 1_200_000
+# Words and runs remembered since the last time that many were; as many older ones are still at hand.
+MOST_WORDS = 400_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -24,26 +25,13 @@ def _byte_letters() -> dict[int, str]:
     return {**{b: chr(b) for b in printable}, **{b: chr(256 + i) for i, b in enumerate(others)}}
 
 
-class _Runs(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.model, self.letters = tokenizer.model, _byte_letters()
-        self.as_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= MOST_RUNS:
-            self.clear()
-        letters = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-        ids = self[run] = b"".join([self.as_bytes[t.id] for t in self.model.tokenize(letters)])
-        return ids
-
-
 class WordIds(dict):
     """The ids of a word, as little-endian 32-bit numbers, exactly as the tokenizer gives them.
 
     The tokenizer must drop white space and split at it, so that a text's ids are those of its words, one after another.
     Words of Latin letters are put together from runs of letters where the tokenizer is known to split them so; all other words, those
-    that may hold special tokens among them, go to the tokenizer as they are.
+    that may hold special tokens among them, go to the tokenizer as they are. A run has the same ids as the word that it would be alone, so both
+    share one memory. When it is full, words that have not come again since it was last full are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -56,22 +44,41 @@ class WordIds(dict):
             raise ValueError("this tokenizer does not drop white space")
         names = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
         known = split == _SPLIT and names == _NORMALIZERS and all("<|" in t["content"] for t in spec["added_tokens"])
-        self.runs = _Runs(self.tokenizer) if known else None
-        self.split = regex.compile(_SPLIT)
+        self.known, self.split = known, regex.compile(_SPLIT)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
+    def _remember(self, word: str, ids: bytes) -> bytes:
         if len(self) >= MOST_WORDS:
+            self.older = dict(self)
             self.clear()
-        if self.runs is not None and "<|" not in word and _LATIN.fullmatch(word):
+        self[word] = ids
+        return ids
+
+    def _run(self, run: str) -> bytes:
+        ids = self.get(run)
+        if ids is None:
+            ids = self.older.get(run)
+            if ids is None:
+                letters = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+                ids = b"".join([self.as_bytes[t.id] for t in self.model.tokenize(letters)])
+            self._remember(run, ids)
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is not None:
+            return self._remember(word, ids)
+        if self.known and "<|" not in word and _LATIN.fullmatch(word):
             low = word.lower()
             core = low.rstrip(punctuation)
             # Most words are letters with signs after them, if any: at most two runs, which need no pattern to be found.
             runs = [core, low[len(core):]] if core.isalpha() else self.split.findall(low)
-            ids = b"".join([self.runs[run] for run in runs if run])
+            ids = b"".join([self._run(run) for run in runs if run])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        return self._remember(word, ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

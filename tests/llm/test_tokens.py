@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -93,3 +94,19 @@ def test_windows_hold_the_wanted_proportions():
 def test_empty_tables(spark):
     assert packing.packing_report(documents(spark, [])).count() == 0
     assert token_counts.token_report(documents(spark, [])).count() == 0
+
+
+def test_remembered_words_are_bounded_with_their_parts(monkeypatch):
+    monkeypatch.setattr(word_ids, "MOST_WORDS", 20)
+    with open(in_folder("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = word_ids.WordIds(f.read())
+    for i in range(200):
+        words.encode(f"word{i}-part{i}, again")
+        assert len(words) + len(words.older) <= 40
+
+
+def test_texts_leave_their_arrow_batch_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing, "TEXTS_AT_ONCE", 2)
+    rows = [(1, "a", "x"), (None, None, None), (3, "b", "")]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("doc_id", "source", "text"), r)) for r in rows])
+    assert list(packing._texts(iter([batch, batch]))) == rows * 2
