@@ -168,12 +168,12 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
 
 
 def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
-    """Typed events from a log written by write_event_log, plus day; no rows when nothing is stored."""
+    """Typed events from a log written by write_event_log, plus day; no rows when nothing is stored.
+
+    Documents are parsed in a step of their own: Spark would otherwise parse the text again for every field taken from it.
+    """
     lines = "value string, day date, batch string"
     stored = partition_values(spark, path, "day")
     raw = spark.read.schema(lines).text(path) if stored else spark.createDataFrame([], lines)
-    parsed = F.from_json(F.col("value"), EVENT_DOC)
-    cols = _doc_fields(parsed) + [F.col("day")]
-    if with_batch:
-        cols.append(F.col("batch"))
-    return raw.select(*cols)
+    parsed = raw.select(F.from_json("value", EVENT_DOC).alias("p"), "day", "batch")
+    return parsed.select(*_doc_fields(F.col("p")), "day", *(["batch"] if with_batch else []))

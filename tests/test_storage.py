@@ -249,3 +249,21 @@ def test_documents_of_a_write_that_ended_before_its_ids_are_not_stored_again(spa
     monkeypatch.setattr(event_log, "write_batch", write)
     event_log.write_event_log(events, path, "b")
     assert event_log.read_event_log_store(spark, path).count() == events.select("packet_id").distinct().count()
+
+
+def test_each_stored_document_is_parsed_once(spark, events, tmp_dir):
+    path = os.path.join(tmp_dir, "log")
+    event_log.write_event_log(events, path)
+    plan = event_log.read_event_log_store(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_lines_that_are_no_documents_are_read_as_events_without_values(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "log", "day=2025-12-01", "batch=a")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w") as file:
+        # Made up for this test: one document without most fields, then damaged text and an empty line.
+        file.write('{"timestamp":"2025-12-01T10:00:00Z","packet_id":7,"rcode":null}\n{"packet_id":\n\n')
+    rows = event_log.read_event_log_store(spark, os.path.join(tmp_dir, "log")).collect()
+    assert sorted((str(r.day), r.packet_id or 0, r.ts is None, r.domain) for r in rows) == [
+        ("2025-12-01", 0, True, None), ("2025-12-01", 0, True, None), ("2025-12-01", 7, False, None)]
