@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,8 +67,9 @@ def write_reports(spark: SparkSession, tables: dict[str, DataFrame], out_root: s
     written = []
     for name, table in tables.items():
         path = f"{folder}/{name}"
-        table.write.mode("overwrite" if run else "errorifexists").parquet(path)
-        written.append((name, spark.read.parquet(path).count(), path))
+        seen = Observation()
+        table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite" if run else "errorifexists").parquet(path)
+        written.append((name, seen.get["rows"], path))
     return spark.createDataFrame(written, "report string, rows long, path string")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dnslens.functions.timecols import as_timestamp, pct, safe_ratio, utc_day
 from dnslens.operators import counters, recent, reports
 from dnslens.operators.reports import DIMENSIONS
+from dnslens.session import hold
 from dnslens.sources import archive
 from dnslens.sources.store import batch_label, read_store, write_batch
 
@@ -57,6 +58,9 @@ class SummarisedArchive:
         before = read_store(spark, f"{path}/days", SUMMARIES).filter(F.col("day") < F.lit(last_day)).drop("batch")
         today = archive.read_days(spark, archive_path, [last_day]).filter(F.col("ts") <= F.lit(self.as_of))
         self.days = before.unionByName(summarise(today))
+        # Every event counts once in each dimension, so the few rows of one tell the size and span of a day.
+        self.spans = self.days.filter(F.col("dimension") == "protocol").groupBy("day").agg(
+            F.sum("count").alias("n"), F.min("first_seen").alias("lo"), F.max("last_seen").alias("hi"))
 
     def events_since(self, start: datetime) -> DataFrame:
         """Archived events from start up to the instant."""
@@ -65,8 +69,7 @@ class SummarisedArchive:
 
     def newest_events(self, limit: int) -> DataFrame:
         """Events that hold the ``limit`` newest: those since the latest day that leaves enough."""
-        per_day = (self.days.filter(F.col("dimension") == "protocol").groupBy("day").agg(F.sum("count").alias("n"))
-                   .orderBy(F.desc("day")).limit(max(limit, 1)).collect())
+        per_day = self.spans.select("day", "n").orderBy(F.desc("day")).limit(max(limit, 1)).collect()
         found, start = 0, self.as_of
         for row in per_day:
             if found >= limit:
@@ -76,33 +79,41 @@ class SummarisedArchive:
 
     @contextmanager
     def reports(self) -> Iterator[dict[str, DataFrame]]:
-        """The tables of ``refresh.report_tables``, with the same rows; their common totals are held while in use."""
-        totals = self.days.groupBy("dimension", "key").agg(F.sum("count").alias("count"), F.max("last_seen").alias("last")).persist()
+        """The tables of ``refresh.report_tables``, with the same rows; the totals and days they share are held while in use."""
+        totals = hold(self.days.groupBy("dimension", "key").agg(F.sum("count").alias("count"), F.max("last_seen").alias("last")))
+        sums = hold(self._sums(totals))
+        hold(self.spans)
         try:
-            yield self._report_tables(totals)
+            yield self._report_tables(totals, sums)
         finally:
-            totals.unpersist()
+            for held in (self.spans, sums, totals):
+                held.unpersist()
 
-    def _report_tables(self, totals: DataFrame) -> dict[str, DataFrame]:
+    @staticmethod
+    def _sums(totals: DataFrame) -> DataFrame:
+        """One row: clients, domains, and the events in total and over TCP."""
         dimension, count = F.col("dimension"), F.col("count")
 
-        def counts(name: str) -> DataFrame:
-            return totals.filter(dimension == name).select(F.col("key").alias(DIMENSIONS[name][1]), "count")
-
         def members(name: str):
             return F.count_if((dimension == name) & F.col("key").isNotNull())
 
         def events(where=F.lit(True)):
             return F.coalesce(F.sum(F.when((dimension == "protocol") & where, count)), F.lit(0)).cast("long")
 
-        sums = totals.agg(members("client").alias("clients"), members("domain").alias("domains"), events().alias("total"),
+        return totals.agg(members("client").alias("clients"), members("domain").alias("domains"), events().alias("total"),
                           events(F.col("key") == "TCP").alias("tcp"))
-        total = F.col("total")
+
+    def _report_tables(self, totals: DataFrame, sums: DataFrame) -> dict[str, DataFrame]:
+        dimension, count, total = F.col("dimension"), F.col("count"), F.col("total")
+
+        def counts(name: str) -> DataFrame:
+            return totals.filter(dimension == name).select(F.col("key").alias(DIMENSIONS[name][1]), "count")
+
         split = sums.filter(total > 0).selectExpr("total", "stack(2, 'TCP', tcp, 'UDP', total - tcp) AS (protocol, count)")
         week = self.events_since(self.as_of - RECENT)
         latest = totals.filter(F.col("key").isNotNull()).select(dimension.alias("kind"), "key", "last").unionByName(
             week.select(F.lit("event").alias("kind"), F.col("packet_id").cast("string").alias("key"), F.col("ts").alias("last")))
-        generation = counters.spans_generation(self.days.groupBy("day").agg(F.min("first_seen").alias("lo"), F.max("last_seen").alias("hi")))
+        generation = counters.spans_generation(self.spans)
         return {
             "overview": sums.select(F.col("clients").alias("unique_clients"), F.col("domains").alias("unique_domains"),
                                     total.alias("total_queries"), pct(F.col("tcp"), total).alias("tcp_pct")),

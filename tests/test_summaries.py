@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from dnslens.operators.events import distinct_events
 from dnslens.plans import refresh, summaries
+from dnslens.schemas import EVENTS
+from dnslens.session import hold
 from dnslens.sources import archive
 from tests.compare import norm
 
@@ -71,3 +73,34 @@ def test_choices_extend_the_default_reports(spark, tmp_dir, odd_dir):
     first = refresh.recent.recent_report(events, 50).collect()
     assert [values["recent_events", str(r.position), "domain"] for r in first] == [r.domain for r in first]
     assert {k[1] for k in values if k[0] == "recent_events"} == {str(i) for i in range(1, 101)}
+
+
+def test_a_refresh_holds_what_its_reports_share(spark, store):
+    _, stored, path = store
+    snapshot = summaries.SummarisedArchive(spark, stored, path, datetime(2026, 1, 1, tzinfo=timezone.utc))
+    with snapshot.reports() as tables:
+        for name in ("overview", "protocol_split", "client_summary", "domain_summary"):
+            held = tables[name]._jdf.queryExecution().withCachedData().collectLeaves().mkString()
+            assert held.startswith("InMemoryRelation [clients"), name
+        assert snapshot.spans.storageLevel.useMemory
+    assert not snapshot.spans.storageLevel.useMemory
+
+
+def test_a_held_table_has_partitions_for_its_size(spark):
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key)
+    held = hold(spark.range(100).groupBy((F.col("id") % 10).alias("k")).count())
+    try:
+        assert held.count() == 10
+        assert held.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get(key) == before
+    finally:
+        held.unpersist()
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_written_reports_are_counted(spark, tmp_dir, odd_dir, empty):
+    events = spark.createDataFrame([], EVENTS) if empty else spark.read.parquet(os.path.join(odd_dir, "dns_events.parquet"))
+    written = refresh.refresh_reports(events, tmp_dir, datetime(2026, 1, 1, tzinfo=timezone.utc)).collect()
+    assert len(written) == 13
+    assert {r.report: r.rows for r in written} == {r.report: spark.read.parquet(r.path).count() for r in written}
