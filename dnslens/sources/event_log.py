@@ -13,6 +13,7 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from dnslens.functions.timecols import in_period, utc_day, utc_iso
 from dnslens.operators.events import distinct_events, lookback
@@ -57,10 +58,8 @@ def parse_documents(doc: Column) -> tuple[Column, Column]:
     return parsed, status
 
 
-def _doc_fields(parsed: Column) -> list[Column]:
-    return [parsed["packet_id"].alias("packet_id"),
-            parse_timestamp(parsed["timestamp"]).alias("ts")] + [
-        parsed[c].alias(c) for c in EVENT_COLUMNS if c not in ("packet_id", "ts")]
+def _doc_fields(parsed: Column, columns=EVENT_COLUMNS) -> list[Column]:
+    return [(parse_timestamp(parsed["timestamp"]) if c == "ts" else parsed[c]).alias(c) for c in columns]
 
 
 def current_documents(log: DataFrame, hours: float | None = None, as_of=None) -> DataFrame:
@@ -167,13 +166,15 @@ def write_event_log(ev: DataFrame, path: str, batch: str | None = None) -> None:
     write_batch(ids, ids_path(path), [], label, "parquet")
 
 
-def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
+def read_event_log_store(spark: SparkSession, path: str, with_batch: bool = False, columns=EVENT_COLUMNS) -> DataFrame:
     """Typed events from a log written by write_event_log, plus day; no rows when nothing is stored.
 
     Documents are parsed in a step of their own: Spark would otherwise parse the text again for every field taken from it.
+    Spark can't tell this step which fields are used, so a caller that needs few ``columns`` names them.
     """
     lines = "value string, day date, batch string"
     stored = partition_values(spark, path, "day")
     raw = spark.read.schema(lines).text(path) if stored else spark.createDataFrame([], lines)
-    parsed = raw.select(F.from_json("value", EVENT_DOC).alias("p"), "day", "batch")
-    return parsed.select(*_doc_fields(F.col("p")), "day", *(["batch"] if with_batch else []))
+    fields = T.StructType([EVENT_DOC["timestamp" if c == "ts" else c] for c in columns])
+    parsed = raw.select(F.from_json("value", fields).alias("p"), "day", "batch")
+    return parsed.select(*_doc_fields(F.col("p"), columns), "day", *(["batch"] if with_batch else []))

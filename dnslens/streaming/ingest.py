@@ -64,7 +64,7 @@ def fanout_contents(spark, root: str, sinks=SINKS) -> DataFrame:
         stored = archive.read_archive(spark, f"{root}/archive")
         parts.append(stored.select(F.lit("archive").alias("sink"), "packet_id", "ts", "domain"))
     if "event_log" in sinks:
-        logged = event_log.read_event_log_store(spark, f"{root}/event_log")
+        logged = event_log.read_event_log_store(spark, f"{root}/event_log", columns=["packet_id", "ts", "domain"])
         parts.append(logged.select(F.lit("event_log").alias("sink"), "packet_id", "ts", "domain"))
     out = parts[0]
     for p in parts[1:]:

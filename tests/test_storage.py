@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dnslens.operators.events import distinct_events, from_flat_rows, to_flat_rows
 from dnslens.schemas import EVENT_COLUMNS
 from dnslens.sources import archive, event_log, export, flat_archive, retention
+from dnslens.streaming import ingest
 from tests.conftest import data_root
 
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -267,3 +268,12 @@ def test_lines_that_are_no_documents_are_read_as_events_without_values(spark, tm
     rows = event_log.read_event_log_store(spark, os.path.join(tmp_dir, "log")).collect()
     assert sorted((str(r.day), r.packet_id or 0, r.ts is None, r.domain) for r in rows) == [
         ("2025-12-01", 0, True, None), ("2025-12-01", 0, True, None), ("2025-12-01", 7, False, None)]
+
+
+def test_contents_of_the_log_are_listed_from_three_fields(spark, events, tmp_dir):
+    event_log.write_event_log(events, os.path.join(tmp_dir, "event_log"))
+    listed = ingest.fanout_contents(spark, tmp_dir, ["event_log"])
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and "StructField(domain," in plan and "StructField(answers," not in plan
+    cols = ["packet_id", "ts", "domain"]
+    assert rows(listed, cols) == rows(distinct_events(events), cols)
